@@ -257,7 +257,7 @@ def illustrate(
     retries: int = 3,
 ) -> DataFrame:
     """One image call per non-empty summary; ``imageUrl`` and ``error`` per row."""
-    sendable = summaries.where(F.col("GeneratedText").isNotNull() & (F.col("GeneratedText") != ""))
+    sendable = summaries.drop("imageUrl", "error").where(F.col("GeneratedText").isNotNull() & (F.col("GeneratedText") != ""))
     keyed = sendable.withColumn("image_key", request_key(model, F.lit(size), F.col("GeneratedText")))
     out = persist_calls(
         keyed,

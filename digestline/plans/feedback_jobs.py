@@ -183,7 +183,6 @@ def republish_feedback(
         F.col("customerId").alias("key"), F.encode("_body", "UTF-8").alias("value"), "bytes"
     )
     events = assign_batches(events, key="key", size="bytes", order=["key", "value"], shards=shards, max_batch_bytes=max_batch_bytes)
-    sinks.publish_events(events, sinks.Topic(path=f"{root}/topic"), extra_columns=["bytes"])
-    published = spark.read.parquet(f"{root}/topic")
+    published = sinks.publish_then_read(events, sinks.Topic(path=f"{root}/topic"), extra_columns=["bytes"])
     decoded = decode_body(F.col("value"), schemas.FEEDBACK_BODY)
     return published.select("key", *[decoded[f].alias(f) for f in schemas.FEEDBACK_FIELDS], "shard", "batch_no")

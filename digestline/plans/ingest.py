@@ -36,8 +36,7 @@ def to_touchpoints(spark: SparkSession, data_dir: str, run_ts: datetime = DEFAUL
     """Linked activities of all three exports as touchpoint rows, written as the touchpoint table."""
     tp = act.to_touchpoints(read_exports(spark, data_dir), run_ts)
     out = run_folder(spark, "touchpoints")
-    sinks.write_table(tp, out)
-    return spark.read.parquet(out)
+    return sinks.write_then_read(tp, out)
 
 
 TO_TOUCHPOINTS_SQL = f"""
@@ -66,8 +65,7 @@ def reject_rows(
     """Export rows the ingest cannot publish, written to a quarantine with their reason."""
     classified = act.classify_activities(read_exports(spark, data_dir), run_ts, max_event_bytes)
     out = run_folder(spark, "ingest_quarantine")
-    sinks.write_quarantine(act.rejected_rows(classified), out)
-    return spark.read.parquet(out).select("activityid", "activity_type", "reject_reason")
+    return sinks.write_then_read(act.rejected_rows(classified), out).select("activityid", "activity_type", "reject_reason")
 
 
 REJECT_ROWS_SQL = f"""
@@ -131,7 +129,7 @@ def ingest_activities(
     """
     root = run_folder(spark, "ingest")
     classified = act.classify_activities(read_exports(spark, data_dir), run_ts, max_event_bytes)
-    sinks.write_quarantine(act.rejected_rows(classified), f"{root}/quarantine")
+    rejected = sinks.write_then_read(act.rejected_rows(classified), f"{root}/quarantine")
     events = assign_batches(
         act.published_events(classified),
         key="key",
@@ -140,9 +138,7 @@ def ingest_activities(
         shards=shards,
         max_batch_bytes=max_batch_bytes,
     )
-    sinks.publish_events(events, sinks.Topic(path=f"{root}/topic"), extra_columns=["activity_type", "bytes"])
-    published = spark.read.parquet(f"{root}/topic")
-    rejected = spark.read.parquet(f"{root}/quarantine")
+    published = sinks.publish_then_read(events, sinks.Topic(path=f"{root}/topic"), extra_columns=["activity_type", "bytes"])
     report = ingest_report(published, rejected)
     report.write.parquet(f"{root}/counts")
     body = decode_body(F.col("value"), schemas.TOUCHPOINT_BODY)
@@ -171,8 +167,7 @@ def latest_activity_versions(spark: SparkSession, data_dir: str, state_path: str
     if state_path:
         current = merge_versions(spark.read.parquet(state_path), current)
     out = run_folder(spark, "activity_state")
-    sinks.write_table(current, out)
-    return spark.read.parquet(out)
+    return sinks.write_then_read(current, out)
 
 
 def merge_versions(state: DataFrame, update: DataFrame) -> DataFrame:
@@ -221,8 +216,7 @@ def incremental_ingest_activities(
     sinks.write_quarantine(act.rejected_rows(classified), f"{root}/quarantine")
     events = act.published_events(classified, extra=("modifiedon",))
     events = assign_batches(events, key="key", size="bytes", order=["key", "activity_type"], shards=shards, max_batch_bytes=max_batch_bytes)
-    sinks.publish_events(events, sinks.Topic(path=f"{root}/topic"), extra_columns=["activity_type", "modifiedon"])
-    published = spark.read.parquet(f"{root}/topic")
+    published = sinks.publish_then_read(events, sinks.Topic(path=f"{root}/topic"), extra_columns=["activity_type", "modifiedon"])
     watermark = rows.agg(F.max("modifiedon").alias("next_since"))
     watermark.write.json(f"{root}/next_since")
     body = decode_body(F.col("value"), schemas.TOUCHPOINT_BODY)

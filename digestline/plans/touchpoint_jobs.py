@@ -14,7 +14,7 @@ from digestline.operators import merges, prompts
 from digestline.operators.identity import identity_groups
 from digestline.operators.profile import BLANK_PATTERN, null_profile
 from digestline.operators.sketches import heavy_hitters
-from digestline.plans.common import DEFAULT_SINCE
+from digestline.plans.common import DEFAULT_SINCE, sql_entry_ts
 from digestline.sources import sinks
 from digestline.sources.tables import read_table
 from digestline.sources.workspace import run_folder
@@ -36,15 +36,6 @@ def _sql_block(desc: str) -> str:
     return f"'Email:' || {_NL} || coalesce({desc}, '') || {_NL}"
 
 
-def _sql_entry_ts(col: str) -> str:
-    return (
-        f"coalesce(CASE WHEN regexp_full_match({col}, '\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}Z') "
-        f"THEN timezone('UTC', try_strptime({col}, '%Y-%m-%dT%H:%M:%SZ')) END, "
-        f"CASE WHEN regexp_full_match({col}, '\\d{{1,2}}/\\d{{1,2}}/\\d{{4}} \\d{{1,2}}:\\d{{2}}:\\d{{2}} (AM|PM)') "
-        f"THEN timezone('UTC', try_strptime({col}, '%m/%d/%Y %I:%M:%S %p')) END)"
-    )
-
-
 def touchpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, TOUCHPOINTS)
 
@@ -123,7 +114,7 @@ def build_prompts_capped(spark: SparkSession, data_dir: str, max_messages: int =
 
 
 BUILD_PROMPTS_CAPPED_SQL = f"""
-WITH t AS (SELECT *, {_sql_entry_ts('"entryTime"')} AS ts FROM activity_touchpoints),
+WITH t AS (SELECT *, {sql_entry_ts('"entryTime"')} AS ts FROM activity_touchpoints),
 r AS (SELECT *, row_number() OVER (PARTITION BY regarding ORDER BY ts DESC NULLS LAST, activityid ASC NULLS LAST,
                                    coalesce(description, '') ASC) AS rn
       FROM t WHERE regarding IS NOT NULL),
@@ -178,7 +169,7 @@ def customers_with_new_activity(spark: SparkSession, data_dir: str, since: datet
 
 
 CUSTOMERS_WITH_NEW_ACTIVITY_SQL = f"""
-WITH t AS (SELECT regarding, {_sql_entry_ts('"entryTime"')} AS ts FROM activity_touchpoints WHERE regarding IS NOT NULL)
+WITH t AS (SELECT regarding, {sql_entry_ts('"entryTime"')} AS ts FROM activity_touchpoints WHERE regarding IS NOT NULL)
 SELECT regarding, count(*) FILTER (WHERE ts >= TIMESTAMPTZ '2024-01-01 00:00:00+00')::BIGINT AS n_new,
        count(*)::BIGINT AS n_messages, max(ts) AS last_entry
 FROM t GROUP BY regarding
@@ -236,7 +227,7 @@ def parse_entry_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PARSE_ENTRY_TIME_SQL = f"""
-SELECT activityid, "entryTime", {_sql_entry_ts('"entryTime"')} AS entry_ts,
+SELECT activityid, "entryTime", {sql_entry_ts('"entryTime"')} AS entry_ts,
        CASE WHEN regexp_full_match("entryTime", '\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}Z')
                  AND try_strptime("entryTime", '%Y-%m-%dT%H:%M:%SZ') IS NOT NULL THEN 'iso'
             WHEN regexp_full_match("entryTime", '\\d{{1,2}}/\\d{{1,2}}/\\d{{4}} \\d{{1,2}}:\\d{{2}}:\\d{{2}} (AM|PM)')
@@ -249,12 +240,11 @@ FROM activity_touchpoints
 def dedupe_touchpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Touchpoint table with rerun duplicates collapsed, written as a new table."""
     out = run_folder(spark, "touchpoints_deduped")
-    sinks.write_table(merges.dedupe_touchpoints(touchpoints(spark, data_dir)), out)
-    return spark.read.parquet(out)
+    return sinks.write_then_read(merges.dedupe_touchpoints(touchpoints(spark, data_dir)), out)
 
 
 DEDUPE_TOUCHPOINTS_SQL = f"""
-WITH t AS (SELECT *, {_sql_entry_ts('"entryTime"')} AS ts FROM activity_touchpoints),
+WITH t AS (SELECT *, {sql_entry_ts('"entryTime"')} AS ts FROM activity_touchpoints),
 k AS (SELECT *, row_number() OVER (PARTITION BY activityid ORDER BY ts ASC NULLS LAST, "entryTime" ASC NULLS FIRST,
               "customerId" ASC NULLS FIRST, regarding ASC NULLS FIRST, subject ASC NULLS FIRST, description ASC NULLS FIRST) AS rn,
               count(*) OVER (PARTITION BY activityid) AS c

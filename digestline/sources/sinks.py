@@ -51,6 +51,13 @@ def publish_events(events: DataFrame, topic: Topic, extra_columns: list[str] | N
     events.select(*cols).write.mode("append").partitionBy("shard").parquet(topic.path)
 
 
+def publish_then_read(events: DataFrame, topic: Topic, extra_columns: list[str] | None = None) -> DataFrame:
+    """Publish to a folder topic and return the published rows as written."""
+    cols = EVENT_COLUMNS + list(extra_columns or [])
+    publish_events(events, topic, extra_columns)
+    return events.sparkSession.read.schema(events.select(*cols).schema).parquet(topic.path)
+
+
 def read_topic_folder(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     reader = spark.read
     if schema is not None:
@@ -73,3 +80,13 @@ def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
 
 def lit_null(dtype: str):
     return F.lit(None).cast(dtype)
+
+
+def write_then_read(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+    """Write ``df`` once and return the written rows, read with ``df``'s schema.
+
+    Later actions read the files instead of recomputing the lineage, and an
+    empty result still has its schema.
+    """
+    write_table(df, path, mode)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

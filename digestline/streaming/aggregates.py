@@ -67,3 +67,33 @@ def stream_customer_rollup(spark: SparkSession, data_dir: str, delay: str = DEFA
         spark, f"{root}/versions", ["regarding"], ["regarding", "n_events", "description", "customerId"]
     )
     return rows
+
+
+_POSITIONS = 'SELECT DISTINCT ON (partition, "offset") * FROM touchpoint_stream'
+
+TOUCHPOINT_VOLUME_WINDOWS_SQL = f"""
+SELECT time_bucket(INTERVAL 1 HOUR, enqueued_time, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS window_start,
+       count(*)::BIGINT AS n_events, count(key)::BIGINT AS n_keyed,
+       coalesce(sum(coalesce(octet_length(value), 0)), 0)::BIGINT AS n_bytes
+FROM ({_POSITIONS}) GROUP BY 1
+"""
+
+
+def _decoded() -> str:
+    from digestline.plans.common import sql_decoded_events
+
+    return sql_decoded_events("touchpoint_stream", ["entryTime", "customerId", "regarding", "subject", "description"])
+
+
+DAILY_CUSTOMER_ACTIVITY_STREAM_SQL = f"""
+WITH {_decoded()}
+SELECT (enqueued_time AT TIME ZONE 'UTC')::DATE AS day, "customerId", count(*)::BIGINT AS n_events,
+       count(key)::BIGINT AS n_keyed
+FROM ev WHERE ok AND "customerId" IS NOT NULL GROUP BY 1, 2
+"""
+
+STREAM_CUSTOMER_ROLLUP_SQL = f"""
+WITH {_decoded()}
+SELECT regarding, count(*)::BIGINT AS n_events, max(description) AS description, max("customerId") AS "customerId"
+FROM ev WHERE ok GROUP BY regarding
+"""

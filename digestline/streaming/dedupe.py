@@ -83,3 +83,11 @@ def dedupe_touchpoints_batch(spark: SparkSession, data_dir: str, horizon_days: i
     events = read_table(spark, data_dir, "touchpoint_stream")
     marked = ev.republished_copies(events, horizon_days * 86_400)
     return marked.where(~F.col("dropped")).select(*schemas.CAPTURED_EVENT.fieldNames())
+
+
+DEDUPE_TOUCHPOINT_STREAM_SQL = """
+WITH p AS (SELECT DISTINCT ON (partition, "offset") * FROM touchpoint_stream),
+o AS (SELECT *, lag(enqueued_time) OVER (PARTITION BY key, value ORDER BY enqueued_time, partition, "offset") AS prev FROM p)
+SELECT key, value, partition, "offset", enqueued_time FROM o
+WHERE key IS NULL OR value IS NULL OR prev IS NULL OR enqueued_time - prev > INTERVAL 30 DAY
+"""

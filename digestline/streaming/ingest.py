@@ -74,3 +74,13 @@ def stream_ingest_activities(
     topic = read_batches(spark, f"{root}/topic", ["key", "value", "activity_type"])
     body = decode_body(F.col("value"), schemas.TOUCHPOINT_BODY)
     return topic.select("key", "activity_type", *[body[f].alias(f) for f in schemas.TOUCHPOINT_BODY_FIELDS])
+
+
+def _ingest_sql() -> str:
+    from digestline.plans.ingest import TO_TOUCHPOINTS_SQL
+
+    return f"""SELECT activityid AS key, activity_type, "entryTime", "customerId", regarding, subject, description
+FROM ({TO_TOUCHPOINTS_SQL})"""
+
+
+STREAM_INGEST_ACTIVITIES_SQL = _ingest_sql()

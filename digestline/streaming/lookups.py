@@ -25,4 +25,13 @@ def stream_lookup_feedback(spark: SparkSession, data_dir: str, root: str | None
     requests = read_table_stream(spark, data_dir, "feedback_requests")
     answers = answer_requests(requests, read_table(spark, data_dir, "generated_text"))
     run_available_now(answers.writeStream.format("parquet").option("path", f"{root}/answers"), f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/answers").select(*ANSWER_COLUMNS)
+    return spark.read.schema(answers.schema).parquet(f"{root}/answers").select(*ANSWER_COLUMNS)
+
+
+def _lookup_sql() -> str:
+    from digestline.plans.feedback_jobs import LOOKUP_FEEDBACK_SQL
+
+    return LOOKUP_FEEDBACK_SQL
+
+
+STREAM_LOOKUP_FEEDBACK_SQL = _lookup_sql()
