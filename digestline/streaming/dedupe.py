@@ -3,9 +3,10 @@
 Events are ordered by (enqueued_time, partition, offset). An event is a
 copy when an earlier event has the same key and byte-identical body and
 arrived at most ``horizon`` before it; the earlier one may itself be a
-copy. Per (key, body) the state is the enqueue time of the latest event
-seen, and an event-time timeout removes it once the watermark is a horizon
-past it, when no later copy could still be within reach.
+copy. Bodies are compared by SHA-256. The state holds, per (key, body
+hash), the enqueue time of the latest event seen; a pair is forgotten once
+the watermark is a horizon past it, when no later copy could still be
+within reach, so the state is bounded by the horizon.
 
 The stream is assumed to deliver the copies of one event in order across
 micro-batches (within a micro-batch they are sorted); a copy arriving after
@@ -29,7 +30,18 @@ from digestline.sources.workspace import run_folder
 from digestline.streaming.common import DEFAULT_DELAY, distinct_positions_stream, run_available_now
 
 HORIZON_DAYS = 30
-STATE = T.StructType([T.StructField("last_us", T.LongType())])
+STATE_BUCKETS = 64
+
+# Per bucket: the (key, body hash) pairs seen within the horizon and the
+# enqueue time of the latest event of each.
+STATE = T.StructType(
+    [
+        T.StructField("keys", T.ArrayType(T.StringType())),
+        T.StructField("hashes", T.ArrayType(T.StringType())),
+        T.StructField("last_us", T.ArrayType(T.LongType())),
+    ]
+)
+OUTPUT = T.StructType(schemas.CAPTURED_EVENT.fields)
 
 
 def _keep_first_copies(horizon_us: int):
@@ -38,30 +50,52 @@ def _keep_first_copies(horizon_us: int):
             state.remove()
             return
         pdf = pd.concat(list(batches), ignore_index=True)
-        key, value = group
-        if key is None or value is None:
-            yield pdf
+        if pdf.empty:
             return
+        keyed = pdf["key"].notna() & pdf["_h"].notna()
         ts = pd.to_datetime(pdf["enqueued_time"], utc=True)
-        pdf = pdf.assign(_us=(ts.astype("int64") // 1000)).sort_values(["_us", "partition", "offset"])
-        before = pdf["_us"].shift(1)
+        pdf = pdf.assign(_us=ts.astype("int64") // 1000, _keyed=keyed).sort_values(["_us", "partition", "offset"])
+        seen: dict[tuple[str, str], int] = {}
         if state.exists:
-            before.iloc[0] = state.get[0]
-        keep = (before.isna() | (pdf["_us"] - before > horizon_us)).to_numpy()
-        last = int(pdf["_us"].iloc[-1])
-        state.update((last,))
-        state.setTimeoutTimestamp(int(last // 1000) + horizon_us // 1000)
-        yield pdf[keep].drop(columns=["_us"])
+            k, h, last = state.get
+            seen = dict(zip(zip(k, h), last))
+        grp = pdf[pdf["_keyed"]]
+        before = grp.groupby(["key", "_h"], sort=False)["_us"].shift(1)
+        carried = [seen.get((k, h)) for k, h in zip(grp["key"], grp["_h"])]
+        before = before.fillna(pd.Series(carried, index=grp.index, dtype="float64"))
+        keep = pd.Series(True, index=pdf.index)
+        keep[grp.index] = (before.isna() | (grp["_us"] - before > horizon_us)).to_numpy()
+        for (k, h), t in grp.groupby(["key", "_h"], sort=False)["_us"].max().items():
+            seen[(k, h)] = int(t)
+        # Forget pairs whose last event is more than a horizon behind the watermark.
+        floor_us = state.getCurrentWatermarkMs() * 1000 - horizon_us
+        seen = {kh: t for kh, t in seen.items() if t >= floor_us}
+        if seen:
+            items = list(seen.items())
+            state.update(([kh[0] for kh, _ in items], [kh[1] for kh, _ in items], [t for _, t in items]))
+            state.setTimeoutTimestamp(max(t for _, t in items) // 1000 + horizon_us // 1000)
+        elif state.exists:
+            state.remove()
+        yield pdf.loc[keep.to_numpy(), list(OUTPUT.fieldNames())]
 
     return fn
 
 
 def drop_republished(events: DataFrame, horizon_days: int = HORIZON_DAYS, delay: str = DEFAULT_DELAY) -> DataFrame:
-    """Streaming: keep the first copy of each event within the horizon."""
-    positions = distinct_positions_stream(events, delay)
-    return positions.groupBy("key", "value").applyInPandasWithState(
+    """Streaming: keep the first copy of each event within the horizon.
+
+    Events are grouped into ``STATE_BUCKETS`` buckets by (key, body hash),
+    so one Python call handles many keys; events without key or body are
+    only collapsed by position and pass through.
+    """
+    positions = distinct_positions_stream(events, delay).withColumn("_h", F.sha2(F.col("value"), 256))
+    bucket = F.when(
+        F.col("key").isNotNull() & F.col("value").isNotNull(),
+        F.pmod(F.xxhash64("key", "_h"), F.lit(STATE_BUCKETS)),
+    ).otherwise(F.lit(STATE_BUCKETS) + F.pmod(F.xxhash64("partition", "offset"), F.lit(STATE_BUCKETS)))
+    return positions.withColumn("_bucket", bucket.cast("int")).groupBy("_bucket").applyInPandasWithState(
         _keep_first_copies(horizon_days * 86_400 * 1_000_000),
-        outputStructType=schemas.CAPTURED_EVENT,
+        outputStructType=OUTPUT,
         stateStructType=STATE,
         outputMode="append",
         timeoutConf=GroupStateTimeout.EventTimeTimeout,

@@ -1,6 +1,6 @@
 import random
 
-from pyspark.sql import functions as F
+import pytest
 
 from digestline.operators.batching import assign_batches, greedy_single_batch
 
@@ -51,13 +51,14 @@ def _greedy(sizes, limit):
     return sent
 
 
-def test_greedy_single_batch_matches_sequential_scan(spark):
+@pytest.mark.parametrize("single_task_rows", [0, 10**6])
+def test_greedy_single_batch_matches_sequential_scan(spark, single_task_rows):
     rnd = random.Random(11)
     for limit, n in [(500, 120), (2000, 300), (10**6, 50)]:
         sizes = [None if rnd.random() < 0.05 else rnd.choice([1, 5, 30, 80, 200, 400]) for _ in range(n)]
         rows = [(i // 3, i % 3, s) for i, s in enumerate(sizes)]
         df = spark.createDataFrame(rows, "t long, p int, bytes int")
-        out = greedy_single_batch(df, size="bytes", order=["t", "p"], max_batch_bytes=limit, parts=4)
+        out = greedy_single_batch(df, size="bytes", order=["t", "p"], max_batch_bytes=limit, parts=4, single_task_rows=single_task_rows)
         got = [r.sent for r in out.orderBy("t", "p").collect()]
         assert got == _greedy(sizes, limit)
 
