@@ -77,50 +77,54 @@ def _chunk(activityid: Column) -> Column:
     return F.struct(activityid.isNull().alias("id_null"), F.substring(activityid, 1, CHUNK_PREFIX_CHARS).alias("p"))
 
 
-def assemble_blocks(rows: DataFrame, key: str, use: Column, label: str = BLOCK_LABEL) -> DataFrame:
+def assemble_blocks(
+    rows: DataFrame, key: str, use: Column, label: str = BLOCK_LABEL, greatest: str | None = None
+) -> DataFrame:
     """Per ``key``: the ordered concatenation of blocks of rows where ``use`` holds.
 
-    Returns ``key``, ``body`` (NULL when no blocks) and ``n_blocks``. Rows
-    where ``use`` is false still count for nothing but keep their group.
+    Returns ``key``, ``body`` (NULL when no blocks), ``n_blocks`` and, when
+    ``greatest`` names a column, its maximum over all rows of the group as
+    ``greatest`` (computed in the same two aggregation levels).
     """
     item = F.when(use, F.struct(_sort_key(F.col("activityid"), F.col("description")).alias("k"), block(F.col("description"), label).alias("b")))
+    extra1 = [F.max(greatest).alias("_g")] if greatest else []
     level1 = rows.groupBy(key, _chunk(F.col("activityid")).alias("chunk")).agg(
-        F.array_sort(F.collect_list(item)).alias("items"), F.count_if(use).alias("n")
+        F.array_sort(F.collect_list(item)).alias("items"), F.count_if(use).alias("n"), *extra1
     )
     level1 = level1.select(
         key,
         "chunk",
         F.array_join(F.transform("items", lambda x: x["b"]), "").alias("part"),
         "n",
+        *(["_g"] if greatest else []),
     )
+    extra2 = [F.max("_g").alias(greatest)] if greatest else []
     level2 = level1.groupBy(key).agg(
         F.array_sort(F.collect_list(F.when(F.col("n") > 0, F.struct("chunk", "part")))).alias("parts"),
         F.sum("n").alias("n_blocks"),
+        *extra2,
     )
     return level2.select(
         key,
         F.when(F.col("n_blocks") > 0, F.array_join(F.transform("parts", lambda x: x["part"]), "")).alias("body"),
         F.col("n_blocks").cast("long").alias("n_blocks"),
+        *([greatest] if greatest else []),
     )
 
 
 def build_prompts(touchpoints: DataFrame, label: str = BLOCK_LABEL) -> DataFrame:
     """Prompt per display name: header plus one block per row of that name.
 
-    The NULL-name group gets the header alone and ``n_messages`` 0.
+    The NULL-name group gets the header alone and ``n_messages`` 0. One
+    scan and two aggregation levels produce prompt, count and id together.
     """
     rows = touchpoints.select("regarding", "customerId", "activityid", "description")
-    named = F.col("regarding").isNotNull()
-    blocks = assemble_blocks(rows, "regarding", named, label)
-    ids = rows.groupBy("regarding").agg(F.max("customerId").alias("customerId"))
-    out = ids.join(blocks, ids["regarding"].eqNullSafe(blocks["regarding"]), "left").select(
-        ids["regarding"], F.coalesce(ids["regarding"], F.lit("")).alias("Customer"), "customerId", "n_blocks", "body"
-    )
-    return out.select(
+    blocks = assemble_blocks(rows, "regarding", F.col("regarding").isNotNull(), label, greatest="customerId")
+    return blocks.select(
         "regarding",
-        "Customer",
+        F.coalesce("regarding", F.lit("")).alias("Customer"),
         "customerId",
-        F.coalesce("n_blocks", F.lit(0)).cast("long").alias("n_messages"),
+        F.col("n_blocks").alias("n_messages"),
         F.concat(header(F.col("regarding")), F.coalesce("body", F.lit(""))).alias("prompt"),
     )
 
@@ -128,14 +132,12 @@ def build_prompts(touchpoints: DataFrame, label: str = BLOCK_LABEL) -> DataFrame
 def prompts_by_customer_id(touchpoints: DataFrame, label: str = BLOCK_LABEL) -> DataFrame:
     """Prompt per exact customer id, so namesakes stay apart; NULL ids left out."""
     rows = touchpoints.where(F.col("customerId").isNotNull()).select("regarding", "customerId", "activityid", "description")
-    blocks = assemble_blocks(rows, "customerId", F.lit(True), label)
-    names = rows.groupBy("customerId").agg(F.max("regarding").alias("name"))
-    out = names.join(blocks, "customerId", "inner")
-    return out.select(
+    blocks = assemble_blocks(rows, "customerId", F.lit(True), label, greatest="regarding")
+    return blocks.select(
         "customerId",
-        F.coalesce("name", F.lit("")).alias("Customer"),
+        F.coalesce("regarding", F.lit("")).alias("Customer"),
         F.col("n_blocks").alias("n_messages"),
-        F.concat(header(F.col("name")), F.coalesce("body", F.lit(""))).alias("prompt"),
+        F.concat(header(F.col("regarding")), F.coalesce("body", F.lit(""))).alias("prompt"),
     )
 
 

@@ -113,19 +113,18 @@ FROM activity_touchpoints
 """
 
 
-def ingest_activities(
+def run_ingest(
     spark: SparkSession,
     data_dir: str,
     run_ts: datetime = DEFAULT_RUN_TS,
     max_event_bytes: int = MAX_EVENT_BYTES,
     max_batch_bytes: int = MAX_BATCH_BYTES,
     shards: int = 8,
-) -> DataFrame:
-    """Publish linked activities as touchpoint events in size-limited batches.
+) -> tuple[DataFrame, DataFrame]:
+    """One ingest run: quarantine, topic and per-type counts, each written once.
 
-    Rejected rows go to a quarantine with their reason; per-type counts of
-    read, published and rejected rows are written beside the topic. Returns
-    one row per published event with its decoded body.
+    Returns the published topic rows and the counts, both read back from
+    what was written.
     """
     root = run_folder(spark, "ingest")
     classified = act.classify_activities(read_exports(spark, data_dir), run_ts, max_event_bytes)
@@ -139,20 +138,77 @@ def ingest_activities(
         max_batch_bytes=max_batch_bytes,
     )
     published = sinks.publish_then_read(events, sinks.Topic(path=f"{root}/topic"), extra_columns=["activity_type", "bytes"])
-    report = ingest_report(published, rejected)
-    report.write.parquet(f"{root}/counts")
+    report = sinks.write_then_read(ingest_report_rows(published, rejected), f"{root}/counts")
+    return published, report
+
+
+def ingest_activities(
+    spark: SparkSession,
+    data_dir: str,
+    run_ts: datetime = DEFAULT_RUN_TS,
+    max_event_bytes: int = MAX_EVENT_BYTES,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
+    shards: int = 8,
+) -> DataFrame:
+    """Publish linked activities as touchpoint events in size-limited batches.
+
+    Rejected rows go to a quarantine with their reason; per-type counts of
+    read, published and rejected rows are written beside the topic. Returns
+    one row per published event with its decoded body.
+    """
+    published, _ = run_ingest(spark, data_dir, run_ts, max_event_bytes, max_batch_bytes, shards)
     body = decode_body(F.col("value"), schemas.TOUCHPOINT_BODY)
     return published.select(
         "key", "activity_type", *[body[f].alias(f) for f in schemas.TOUCHPOINT_BODY_FIELDS], "shard", "batch_no"
     )
 
 
-def ingest_report(published: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Per type: read = published + rejected, from what was written."""
+def ingest_report(
+    spark: SparkSession,
+    data_dir: str,
+    run_ts: datetime = DEFAULT_RUN_TS,
+    max_event_bytes: int = MAX_EVENT_BYTES,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
+) -> DataFrame:
+    """Per activity type: rows read, published and rejected by one ingest run, from its outputs."""
+    _, report = run_ingest(spark, data_dir, run_ts, max_event_bytes, max_batch_bytes)
+    return report
+
+
+def ingest_report_rows(published: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Per type: read = published + rejected, counted from what was written."""
     pub = published.groupBy("activity_type").agg(F.count(F.lit(1)).alias("n_published"))
-    rej = rejected.groupBy("activity_type").agg(F.count(F.lit(1)).alias("n_rejected"))
-    both = pub.join(rej, "activity_type", "full_outer").na.fill(0, ["n_published", "n_rejected"])
-    return both.withColumn("n_read", F.col("n_published") + F.col("n_rejected"))
+    rej = rejected.groupBy("activity_type").agg(
+        F.count(F.lit(1)).alias("n_rejected"),
+        F.count_if(F.col("reject_reason") == schemas.UNLINKED).alias("n_unlinked"),
+        F.count_if(F.col("reject_reason") == schemas.OVERSIZED).alias("n_oversized"),
+    )
+    both = pub.join(rej, "activity_type", "full_outer").na.fill(0, ["n_published", "n_rejected", "n_unlinked", "n_oversized"])
+    return both.select(
+        "activity_type",
+        (F.col("n_published") + F.col("n_rejected")).alias("n_read"),
+        "n_published",
+        "n_rejected",
+        "n_unlinked",
+        "n_oversized",
+    )
+
+
+INGEST_REPORT_SQL = f"""
+WITH {_ACTIVITIES_CTE},
+b AS (SELECT activity_type, regardingobjectid IS NOT NULL AS linked,
+             CASE WHEN regardingobjectid IS NOT NULL THEN strlen(to_json(struct_pack(
+               "entryTime" := '2024-02-01T00:00:00Z', "customerId" := regardingobjectid.Id,
+               regarding := regardingobjectid.Name, subject := subject,
+               description := regexp_replace(coalesce(description, ''), {_TAG}, '', 'g')))) END AS n_bytes
+      FROM activities)
+SELECT activity_type, count(*)::BIGINT AS n_read,
+       count(*) FILTER (WHERE linked AND n_bytes <= 1048576)::BIGINT AS n_published,
+       count(*) FILTER (WHERE NOT linked OR n_bytes > 1048576)::BIGINT AS n_rejected,
+       count(*) FILTER (WHERE NOT linked)::BIGINT AS n_unlinked,
+       count(*) FILTER (WHERE linked AND n_bytes > 1048576)::BIGINT AS n_oversized
+FROM b GROUP BY activity_type
+"""
 
 
 def latest_activity_versions(spark: SparkSession, data_dir: str, state_path: str | None = None) -> DataFrame:

@@ -44,3 +44,33 @@ def read_table_stream(spark: SparkSession, data_dir: str, name: str, max_files_p
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(data_dir.rstrip("/"))
+
+
+def read_warehouse_table(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    *,
+    partition_column: str | None = None,
+    lower_bound: int | None = None,
+    upper_bound: int | None = None,
+    num_partitions: int | None = None,
+    properties: dict[str, str] | None = None,
+) -> DataFrame:
+    """Read a warehouse table over JDBC, split into ``num_partitions`` range reads.
+
+    Filters and projections placed on the result are pushed into the SQL
+    each partition sends. Credentials come in ``properties``.
+    """
+    props = dict(properties or {})
+    if partition_column is None:
+        return spark.read.jdbc(url, table, properties=props)
+    return spark.read.jdbc(
+        url,
+        table,
+        column=partition_column,
+        lowerBound=lower_bound,
+        upperBound=upper_bound,
+        numPartitions=num_partitions,
+        properties=props,
+    )
