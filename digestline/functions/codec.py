@@ -28,15 +28,31 @@ def body_text(value: Column) -> Column:
     return F.when(F.is_valid_utf8(value), strip_bom(value.cast("string")))
 
 
-def is_decodable(value: Column) -> Column:
-    """True when the body is non-NULL UTF-8 holding one JSON object.
+CORRUPT = "_corrupt"
+
 
-    ``json_object_keys`` is NULL for invalid JSON, arrays and scalars.
+def parse_body(value: Column, schema: T.StructType) -> Column:
+    """One JSON parse of the body into the schema plus a corrupt-record field.
+
+    The struct is NULL for NULL, empty or invalid UTF-8 bodies; ``_corrupt``
+    holds the text of bodies that are not a JSON object (invalid JSON,
+    arrays, scalars).
     """
+    fields = T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType())])
+    return F.from_json(body_text(value), fields, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
+
+
+def parsed_ok(parsed: Column) -> Column:
+    """True when a parsed body is one JSON object."""
+    return F.coalesce(parsed.isNotNull() & parsed[CORRUPT].isNull(), F.lit(False))
+
+
+def is_decodable(value: Column) -> Column:
+    """True when the body is non-NULL UTF-8 holding one JSON object."""
     return F.coalesce(F.json_object_keys(body_text(value)).isNotNull(), F.lit(False))
 
 
 def decode_body(value: Column, schema: T.StructType) -> Column:
     """Struct of the schema's string fields, NULL when not decodable."""
-    text = body_text(value)
-    return F.when(is_decodable(value), F.from_json(text, schema))
+    parsed = parse_body(value, schema)
+    return F.when(parsed_ok(parsed), F.struct(*[parsed[f.name].alias(f.name) for f in schema.fields]))

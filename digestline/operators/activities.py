@@ -205,9 +205,9 @@ def monthly_activity_trend(activities: DataFrame) -> DataFrame:
 def latest_versions(activities: DataFrame) -> DataFrame:
     """Current version of each (activity_type, activityid) and its version count.
 
-    Copies share (activityid, modifiedon), so versions are collapsed on that
-    key first; the latest is then picked with a partial aggregate, which a
-    heavily edited activity cannot skew.
+    The latest is picked with a partial aggregate (``max_by``), which a
+    heavily edited activity cannot skew; copies share (activityid,
+    modifiedon), so versions are counted on the key columns alone.
     """
     content = F.struct(
         F.col("modifiedon"),
@@ -217,11 +217,14 @@ def latest_versions(activities: DataFrame) -> DataFrame:
         F.col(f"{LINK}.Id").alias("customerId"),
         F.col(f"{LINK}.Name").alias("regarding"),
     )
-    versions = activities.groupBy("activity_type", "activityid", "modifiedon").agg(F.any_value(content).alias("v"))
-    latest = versions.groupBy("activity_type", "activityid").agg(
-        F.max_by("v", "modifiedon").alias("v"), F.count(F.lit(1)).alias("n_versions")
+    key = ["activity_type", "activityid"]
+    latest = activities.groupBy(*key).agg(F.max_by(content, "modifiedon").alias("v"))
+    # Version counts need only the key columns; both sides come out
+    # partitioned by the key, so the join adds no shuffle of the content.
+    n_versions = (
+        activities.select(*key, "modifiedon").distinct().groupBy(*key).agg(F.count(F.lit(1)).alias("n_versions"))
     )
-    return latest.select(
+    return latest.join(n_versions, key).select(
         "activity_type",
         "activityid",
         "v.modifiedon",

@@ -37,13 +37,17 @@ def assign_batches(
     order: Sequence[str],
     shards: int = 8,
     max_batch_bytes: int = 1_048_576,
-    sub_buckets: int = 16,
+    sub_buckets: int | None = None,
 ) -> DataFrame:
     """Add ``shard`` (int) and ``batch_no`` (bigint) to events of known size.
 
     Every event must be at most ``max_batch_bytes``; oversized events are
     rejected before this step. ``order`` must identify an event.
+    ``sub_buckets`` defaults to the session's shuffle partition count, so
+    the running sums split into more, smaller sorts as the cluster grows.
     """
+    if sub_buckets is None:
+        sub_buckets = max(1, int(events.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
     order_cols = [F.col(c) for c in order]
     shard = shard_of(F.col(key), shards, F.struct(*order_cols))
     sub = F.pmod(F.xxhash64(*order_cols, F.lit("sub")), F.lit(sub_buckets)).cast("int")

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from digestline import schemas
-from digestline.functions.codec import decode_body, is_decodable
+from digestline.functions.codec import is_decodable, parse_body, parsed_ok
 from digestline.functions.times import parse_entry_time, utc_day
 
 POSITION = ["partition", "offset"]
@@ -25,9 +25,12 @@ def distinct_positions(events: DataFrame) -> DataFrame:
 
 
 def decode_events(events: DataFrame, body: T.StructType) -> DataFrame:
-    """Events with ``ok`` (decodable) and the body's fields as columns."""
-    decoded = events.withColumn("ok", is_decodable(F.col("value"))).withColumn("_b", decode_body(F.col("value"), body))
-    return decoded.select(*events.columns, "ok", *[F.col(f"_b.{f.name}").alias(f.name) for f in body.fields])
+    """Events with ``ok`` (decodable) and the body's fields as columns (one JSON parse)."""
+    parsed = events.withColumn("_p", parse_body(F.col("value"), body))
+    ok = parsed_ok(F.col("_p"))
+    return parsed.select(
+        *events.columns, ok.alias("ok"), *[F.when(ok, F.col(f"_p.{f.name}")).alias(f.name) for f in body.fields]
+    )
 
 
 def landed_touchpoints(events: DataFrame) -> DataFrame:
@@ -44,9 +47,14 @@ def landed_feedback(events: DataFrame) -> DataFrame:
     return decoded.select("partition", "offset", "enqueued_time", *schemas.FEEDBACK_FIELDS)
 
 
-def malformed_events(events: DataFrame) -> DataFrame:
+def malformed_events(events: DataFrame, body: T.StructType = schemas.TOUCHPOINT_BODY) -> DataFrame:
     """Undecodable events for the quarantine."""
-    return events.where(~is_decodable(F.col("value"))).withColumn("reject_reason", F.lit(schemas.MALFORMED_JSON))
+    return (
+        decode_events(events, body)
+        .where(~F.col("ok"))
+        .select(*events.columns)
+        .withColumn("reject_reason", F.lit(schemas.MALFORMED_JSON))
+    )
 
 
 def event_status(events: DataFrame, topic: str) -> DataFrame:

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,44 +31,76 @@ from digestline.sources.workspace import run_folder
 from digestline.streaming.common import DEFAULT_DELAY, distinct_positions_stream, run_available_now
 
 HORIZON_DAYS = 30
-STATE_BUCKETS = 64
+PASS_THROUGH_BUCKETS = 64
 
-# Per bucket: the (key, body hash) pairs seen within the horizon and the
-# enqueue time of the latest event of each.
-STATE = T.StructType(
+OUTPUT = T.StructType(schemas.CAPTURED_EVENT.fields)
+OUTPUT_COLUMNS = OUTPUT.fieldNames()
+
+# Per (key, body hash): the enqueue time of the latest event seen.
+KEY_STATE = T.StructType([T.StructField("last_us", T.LongType())])
+
+# Per bucket of (key, body hash) pairs: the pairs seen within the horizon.
+BUCKET_STATE = T.StructType(
     [
         T.StructField("keys", T.ArrayType(T.StringType())),
         T.StructField("hashes", T.ArrayType(T.StringType())),
         T.StructField("last_us", T.ArrayType(T.LongType())),
     ]
 )
-OUTPUT = T.StructType(schemas.CAPTURED_EVENT.fields)
 
 
-def _keep_first_copies(horizon_us: int):
+def _micros(pdf: pd.DataFrame) -> np.ndarray:
+    return pd.to_datetime(pdf["enqueued_time"], utc=True).to_numpy(dtype="datetime64[us]").astype(np.int64)
+
+
+def _per_key(horizon_us: int):
+    """State per (key, body hash); groups without a key only pass through."""
+
     def fn(group: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
             state.remove()
             return
         pdf = pd.concat(list(batches), ignore_index=True)
-        if pdf.empty:
+        if group[0] is None:
+            yield pdf[OUTPUT_COLUMNS]
             return
-        keyed = pdf["key"].notna() & pdf["_h"].notna()
-        ts = pd.to_datetime(pdf["enqueued_time"], utc=True)
-        pdf = pdf.assign(_us=ts.astype("int64") // 1000, _keyed=keyed).sort_values(["_us", "partition", "offset"])
+        us = _micros(pdf)
+        order = np.lexsort((pdf["offset"].to_numpy(), pdf["partition"].to_numpy(), us))
+        us = us[order]
+        before = np.empty(len(us), dtype=np.float64)
+        before[0] = state.get[0] if state.exists else np.nan
+        before[1:] = us[:-1]
+        keep = np.isnan(before) | (us - before > horizon_us)
+        last = int(us[-1])
+        state.update((last,))
+        state.setTimeoutTimestamp(last // 1000 + horizon_us // 1000)
+        yield pdf.iloc[order[keep]][OUTPUT_COLUMNS]
+
+    return fn
+
+
+def _per_bucket(horizon_us: int):
+    """State per bucket of (key, body hash) pairs, pruned a horizon behind the watermark."""
+
+    def fn(group: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        pdf = pd.concat(list(batches), ignore_index=True)
+        if group[0] is None:
+            yield pdf[OUTPUT_COLUMNS]
+            return
+        pdf = pdf.assign(_us=_micros(pdf)).sort_values(["_us", "partition", "offset"])
         seen: dict[tuple[str, str], int] = {}
         if state.exists:
             k, h, last = state.get
             seen = dict(zip(zip(k, h), last))
-        grp = pdf[pdf["_keyed"]]
-        before = grp.groupby(["key", "_h"], sort=False)["_us"].shift(1)
-        carried = [seen.get((k, h)) for k, h in zip(grp["key"], grp["_h"])]
-        before = before.fillna(pd.Series(carried, index=grp.index, dtype="float64"))
-        keep = pd.Series(True, index=pdf.index)
-        keep[grp.index] = (before.isna() | (grp["_us"] - before > horizon_us)).to_numpy()
-        for (k, h), t in grp.groupby(["key", "_h"], sort=False)["_us"].max().items():
+        before = pdf.groupby(["key", "_h"], sort=False)["_us"].shift(1)
+        carried = pd.Series([seen.get((k, h)) for k, h in zip(pdf["key"], pdf["_h"])], index=pdf.index, dtype="float64")
+        before = before.fillna(carried)
+        keep = (before.isna() | (pdf["_us"] - before > horizon_us)).to_numpy()
+        for (k, h), t in pdf.groupby(["key", "_h"], sort=False)["_us"].max().items():
             seen[(k, h)] = int(t)
-        # Forget pairs whose last event is more than a horizon behind the watermark.
         floor_us = state.getCurrentWatermarkMs() * 1000 - horizon_us
         seen = {kh: t for kh, t in seen.items() if t >= floor_us}
         if seen:
@@ -76,38 +109,59 @@ def _keep_first_copies(horizon_us: int):
             state.setTimeoutTimestamp(max(t for _, t in items) // 1000 + horizon_us // 1000)
         elif state.exists:
             state.remove()
-        yield pdf.loc[keep.to_numpy(), list(OUTPUT.fieldNames())]
+        yield pdf.loc[keep, OUTPUT_COLUMNS]
 
     return fn
 
 
-def drop_republished(events: DataFrame, horizon_days: int = HORIZON_DAYS, delay: str = DEFAULT_DELAY) -> DataFrame:
+def drop_republished(
+    events: DataFrame, horizon_days: int = HORIZON_DAYS, delay: str = DEFAULT_DELAY, state_buckets: int | None = None
+) -> DataFrame:
     """Streaming: keep the first copy of each event within the horizon.
 
-    Events are grouped into ``STATE_BUCKETS`` buckets by (key, body hash),
-    so one Python call handles many keys; events without key or body are
-    only collapsed by position and pass through.
+    By default state is kept per (key, body hash), so a micro-batch touches
+    only the keys it carries and state stays in the state store, however
+    many keys there are. ``state_buckets`` instead groups pairs into that
+    many buckets (fewer Python calls, for small streams); it must stay the
+    same for the life of a checkpoint. Events without key or body are only
+    collapsed by position and pass through.
     """
+    horizon_us = horizon_days * 86_400 * 1_000_000
     positions = distinct_positions_stream(events, delay).withColumn("_h", F.sha2(F.col("value"), 256))
-    bucket = F.when(
-        F.col("key").isNotNull() & F.col("value").isNotNull(),
-        F.pmod(F.xxhash64("key", "_h"), F.lit(STATE_BUCKETS)),
-    ).otherwise(F.lit(STATE_BUCKETS) + F.pmod(F.xxhash64("partition", "offset"), F.lit(STATE_BUCKETS)))
-    return positions.withColumn("_bucket", bucket.cast("int")).groupBy("_bucket").applyInPandasWithState(
-        _keep_first_copies(horizon_days * 86_400 * 1_000_000),
-        outputStructType=OUTPUT,
-        stateStructType=STATE,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.EventTimeTimeout,
+    keyed = F.col("key").isNotNull() & F.col("value").isNotNull()
+    spread = F.concat(F.lit("~"), F.pmod(F.xxhash64("partition", "offset"), F.lit(PASS_THROUGH_BUCKETS)).cast("string"))
+    if state_buckets is None:
+        g1 = F.when(keyed, F.col("key"))
+        g2 = F.when(keyed, F.col("_h")).otherwise(spread)
+        fn, state = _per_key(horizon_us), KEY_STATE
+    else:
+        g1 = F.when(keyed, F.pmod(F.xxhash64("key", "_h"), F.lit(state_buckets)).cast("string"))
+        g2 = F.when(keyed, F.lit("")).otherwise(spread)
+        fn, state = _per_bucket(horizon_us), BUCKET_STATE
+    return (
+        positions.withColumn("_g1", g1)
+        .withColumn("_g2", g2)
+        .groupBy("_g1", "_g2")
+        .applyInPandasWithState(
+            fn,
+            outputStructType=OUTPUT,
+            stateStructType=state,
+            outputMode="append",
+            timeoutConf=GroupStateTimeout.EventTimeTimeout,
+        )
     )
 
 
 def dedupe_touchpoint_stream(
-    spark: SparkSession, data_dir: str, horizon_days: int = HORIZON_DAYS, root: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    horizon_days: int = HORIZON_DAYS,
+    root: str | None = None,
+    state_buckets: int | None = None,
 ) -> DataFrame:
     """Topic 1 with redelivered and republished copies dropped; written by a file sink."""
     root = root or run_folder(spark, "dedupe_touchpoint_stream")
-    kept = drop_republished(read_table_stream(spark, data_dir, "touchpoint_stream"), horizon_days)
+    kept = drop_republished(read_table_stream(spark, data_dir, "touchpoint_stream"), horizon_days, state_buckets=state_buckets)
     run_available_now(kept.writeStream.format("parquet").option("path", f"{root}/events"), f"{root}/checkpoint")
     return spark.read.schema(schemas.CAPTURED_EVENT).parquet(f"{root}/events")
 

@@ -2,6 +2,7 @@ import datetime as dt
 import os
 
 import pyarrow as pa
+import pytest
 import pyarrow.parquet as pq
 
 from digestline import schemas
@@ -53,15 +54,16 @@ def test_stream_dedupe_equals_batch(spark, sf001, scratch):
     assert streamed.count() <= positions
 
 
-def test_stream_dedupe_chains_across_micro_batches(spark, scratch):
+@pytest.mark.parametrize("state_buckets", [None, 4])
+def test_stream_dedupe_chains_across_micro_batches(spark, scratch, state_buckets):
     src = os.path.join(scratch, "topic")
     root = os.path.join(scratch, "dd")
     day = dt.timedelta(days=1)
     body = _body(1)
     _write_capture(src, [("k", body, 0, 1, T0), ("k", body, 0, 2, T0 + 20 * day), (None, body, 0, 3, T0)])
-    first = {r.offset for r in dedupe.dedupe_touchpoint_stream(spark, src, root=root).collect()}
+    first = {r.offset for r in dedupe.dedupe_touchpoint_stream(spark, src, root=root, state_buckets=state_buckets).collect()}
     assert first == {1, 3}
     # A later file: a copy 20 days after a dropped copy is still dropped; one 80 days later is kept.
     _write_capture(src, [("k", body, 0, 4, T0 + 40 * day), ("k", body, 1, 5, T0 + 80 * day)], name="touchpoint_stream-0002.parquet")
-    second = {r.offset for r in dedupe.dedupe_touchpoint_stream(spark, src, root=root).collect()}
+    second = {r.offset for r in dedupe.dedupe_touchpoint_stream(spark, src, root=root, state_buckets=state_buckets).collect()}
     assert second == {1, 3, 5}
