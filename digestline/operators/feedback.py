@@ -29,6 +29,14 @@ def feedback_with_reason(feedback: DataFrame) -> DataFrame:
     return feedback.withColumn("reject_reason", reason)
 
 
+def to_feedback(summaries: DataFrame) -> DataFrame:
+    """Summary rows in the published feedback shape: Customer, customerId, GeneratedText, imageUrl.
+
+    No row is filtered: a NULL name, id or URL stays NULL.
+    """
+    return summaries.select("Customer", "customerId", "GeneratedText", "imageUrl")
+
+
 def list_feedback(feedback: DataFrame) -> DataFrame:
     """Listable rows in the four published columns; NULL name or text as ''."""
     return feedback.where(F.col("customerId").isNotNull() & F.col("imageUrl").isNotNull()).select(

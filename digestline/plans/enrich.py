@@ -174,3 +174,16 @@ def enrich_feedback(
         built, root, chat_factory=chat_factory, image_factory=image_factory, store_root=store_root,
         max_event_bytes=max_event_bytes, max_batch_bytes=max_batch_bytes, partitions=partitions, threads=threads,
     )
+
+
+def feedback_pipeline(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    chat_factory: Callable[[], inference.ChatClient],
+    image_factory: Callable[[], inference.ImageClient],
+    store_root: str | None = None,
+) -> DataFrame:
+    """The whole enrichment: read the touchpoint table, roll up and build prompts,
+    summarise, illustrate, shape, encode, batch and publish the feedback events."""
+    return enrich_feedback(spark, data_dir, chat_factory=chat_factory, image_factory=image_factory, store_root=store_root)

@@ -364,3 +364,65 @@ FROM per GROUP BY 1, 2
 def description_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate p50/p90/p99 of raw description length per export."""
     return length_quantiles(read_exports(spark, data_dir), "activity_type", "description")
+
+
+def scan_activities(spark: SparkSession, data_dir: str, activity_type: str = "email") -> DataFrame:
+    """Every row and column of one activity export, read with its declared schema."""
+    from digestline.sources.tables import EXPORT_TABLES
+
+    return read_table(spark, data_dir, EXPORT_TABLES[activity_type]).withColumn("activity_type", F.lit(activity_type))
+
+
+SCAN_ACTIVITIES_SQL = "SELECT *, 'email' AS activity_type FROM crm_email"
+
+
+def union_activities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three exports unioned by name; columns an export lacks are NULL, repeats kept."""
+    return read_exports(spark, data_dir)
+
+
+UNION_ACTIVITIES_SQL = """
+SELECT * FROM (SELECT *, 'email' AS activity_type FROM crm_email)
+UNION ALL BY NAME SELECT * FROM (SELECT *, 'task' AS activity_type FROM crm_task)
+UNION ALL BY NAME SELECT * FROM (SELECT *, 'phonecall' AS activity_type FROM crm_phonecall)
+"""
+
+
+def linked_activities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Activity rows of all three exports that link to a customer record, all columns."""
+    return act.linked_activities(read_exports(spark, data_dir))
+
+
+LINKED_ACTIVITIES_SQL = f"SELECT * FROM ({UNION_ACTIVITIES_SQL}) WHERE regardingobjectid IS NOT NULL"
+
+
+def stamp_entry_time(spark: SparkSession, data_dir: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """The run stamp as each loader wrote it: ISO-8601 UTC and the US local style."""
+    from digestline.functions.times import format_run_ts
+
+    return read_exports(spark, data_dir).select(
+        "activityid",
+        "activity_type",
+        F.lit(format_run_ts(run_ts, "iso")).alias("entryTime"),
+        F.lit(format_run_ts(run_ts, "us")).alias("entryTime_us"),
+    )
+
+
+STAMP_ENTRY_TIME_SQL = f"""
+WITH {_ACTIVITIES_CTE}
+SELECT activityid, activity_type, strftime(TIMESTAMP '2024-02-01 00:00:00', '%Y-%m-%dT%H:%M:%SZ') AS "entryTime",
+       strftime(TIMESTAMP '2024-02-01 00:00:00', '%-m/%-d/%Y %-I:%M:%S %p') AS "entryTime_us"
+FROM activities
+"""
+
+
+def ingest_pipeline(
+    spark: SparkSession,
+    data_dir: str,
+    run_ts: datetime = DEFAULT_RUN_TS,
+    max_event_bytes: int = MAX_EVENT_BYTES,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
+) -> DataFrame:
+    """The whole ingest: scan, union, link filter and quarantine, touchpoint rows, encode,
+    batch and publish, with the run's counts; returns the published events decoded."""
+    return ingest_activities(spark, data_dir, run_ts, max_event_bytes, max_batch_bytes)

@@ -286,3 +286,35 @@ def heavy_hitter_customers_approx(spark: SparkSession, data_dir: str, phi: float
 def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected groups of customer ids and display names that co-occur."""
     return identity_groups(touchpoints(spark, data_dir))
+
+
+def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed touchpoint table with its declared schema, as the enrichment reads it."""
+    return touchpoints(spark, data_dir)
+
+
+SCAN_TABLE_SQL = "SELECT * FROM activity_touchpoints"
+
+
+def fill_missing_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Touchpoint text columns with NULL turned into ''."""
+    from digestline.functions.text import fill_missing_text as fill
+
+    tp = touchpoints(spark, data_dir)
+    return tp.select("activityid", *[fill(F.col(c)).alias(c) for c in ("regarding", "subject", "description")])
+
+
+FILL_MISSING_TEXT_SQL = """
+SELECT activityid, coalesce(regarding, '') AS regarding, coalesce(subject, '') AS subject,
+       coalesce(description, '') AS description
+FROM activity_touchpoints
+"""
+
+
+def prompt_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per display name, the header of its summarisation prompt ('' for the NULL group)."""
+    names = touchpoints(spark, data_dir).select("regarding").distinct()
+    return names.select("regarding", prompts.header(F.col("regarding")).alias("header"))
+
+
+PROMPT_HEADER_SQL = f"SELECT DISTINCT regarding, {_sql_header('regarding')} AS header FROM activity_touchpoints"
