@@ -23,8 +23,9 @@ from digestline.streaming.common import (
 )
 
 
-def _run_update(agg: DataFrame, root: str) -> None:
+def _run_update(agg: DataFrame, root: str):
     run_available_now(agg.writeStream.outputMode("update").foreachBatch(versioned_sink(f"{root}/versions")), f"{root}/checkpoint")
+    return agg.schema
 
 
 def touchpoint_volume_windows(spark: SparkSession, data_dir: str, delay: str = DEFAULT_DELAY, root: str | None = None) -> DataFrame:
@@ -36,8 +37,8 @@ def touchpoint_volume_windows(spark: SparkSession, data_dir: str, delay: str = D
         F.count_if(F.col("key").isNotNull()).alias("n_keyed"),
         F.sum(F.coalesce(F.octet_length("value"), F.lit(0))).cast("long").alias("n_bytes"),
     )
-    _run_update(agg.select(F.col("w.start").alias("window_start"), "n_events", "n_keyed", "n_bytes"), root)
-    return read_latest_versions(spark, f"{root}/versions", ["window_start"], ["window_start", "n_events", "n_keyed", "n_bytes"])
+    schema = _run_update(agg.select(F.col("w.start").alias("window_start"), "n_events", "n_keyed", "n_bytes"), root)
+    return read_latest_versions(spark, f"{root}/versions", ["window_start"], ["window_start", "n_events", "n_keyed", "n_bytes"], schema)
 
 
 def daily_customer_activity_stream(spark: SparkSession, data_dir: str, delay: str = DEFAULT_DELAY, root: str | None = None) -> DataFrame:
@@ -48,8 +49,8 @@ def daily_customer_activity_stream(spark: SparkSession, data_dir: str, delay: st
     agg = landed.groupBy(F.window("enqueued_time", "1 day").alias("w"), "customerId").agg(
         F.count(F.lit(1)).alias("n_events"), F.count_if(F.col("activityid").isNotNull()).alias("n_keyed")
     )
-    _run_update(agg.select(utc_day(F.col("w.start")).alias("day"), "customerId", "n_events", "n_keyed"), root)
-    return read_latest_versions(spark, f"{root}/versions", ["day", "customerId"], ["day", "customerId", "n_events", "n_keyed"])
+    schema = _run_update(agg.select(utc_day(F.col("w.start")).alias("day"), "customerId", "n_events", "n_keyed"), root)
+    return read_latest_versions(spark, f"{root}/versions", ["day", "customerId"], ["day", "customerId", "n_events", "n_keyed"], schema)
 
 
 def stream_customer_rollup(spark: SparkSession, data_dir: str, delay: str = DEFAULT_DELAY, root: str | None = None) -> DataFrame:
@@ -62,11 +63,10 @@ def stream_customer_rollup(spark: SparkSession, data_dir: str, delay: str = DEFA
         F.max("description").alias("description"),
         F.max("customerId").alias("customerId"),
     )
-    _run_update(agg, root)
-    rows = read_latest_versions(
-        spark, f"{root}/versions", ["regarding"], ["regarding", "n_events", "description", "customerId"]
+    schema = _run_update(agg, root)
+    return read_latest_versions(
+        spark, f"{root}/versions", ["regarding"], ["regarding", "n_events", "description", "customerId"], schema
     )
-    return rows
 
 
 _POSITIONS = 'SELECT DISTINCT ON (partition, "offset") * FROM touchpoint_stream'

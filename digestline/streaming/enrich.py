@@ -19,7 +19,14 @@ from digestline.operators import inference, prompts
 from digestline.plans.enrich import enrich_prompts
 from digestline.sources.tables import read_table, read_table_stream
 from digestline.sources.workspace import run_folder
-from digestline.streaming.common import batch_folder, distinct_positions_stream, read_batches, run_available_now, write_batch
+from digestline.streaming.common import (
+    batch_folder,
+    cached_rows,
+    distinct_positions_stream,
+    read_batches,
+    run_available_now,
+    write_batch,
+)
 
 TOUCHPOINT_COLUMNS = schemas.TOUCHPOINT_BODY_FIELDS + ["activityid"]
 
@@ -35,10 +42,14 @@ def stream_enrich(
     spark = table.sparkSession
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
+        cached, n = cached_rows(batch)
+        try:
+            if n:
+                write_batch(ev.landed_touchpoints(cached).select(*TOUCHPOINT_COLUMNS), f"{root}/landed", batch_id)
+        finally:
+            cached.unpersist()
+        if not n:
             return
-        landed = ev.landed_touchpoints(batch).select(*TOUCHPOINT_COLUMNS)
-        write_batch(landed, f"{root}/landed", batch_id)
         landed = spark.read.schema(schemas.TOUCHPOINT_TABLE).parquet(batch_folder(f"{root}/landed", batch_id))
         touched = landed.where(F.col("regarding").isNotNull()).select("regarding").distinct()
         so_far = spark.read.schema(schemas.TOUCHPOINT_TABLE).parquet(f"{root}/landed").select(*TOUCHPOINT_COLUMNS)

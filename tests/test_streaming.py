@@ -67,3 +67,14 @@ def test_stream_dedupe_chains_across_micro_batches(spark, scratch, state_buckets
     _write_capture(src, [("k", body, 0, 4, T0 + 40 * day), ("k", body, 1, 5, T0 + 80 * day)], name="touchpoint_stream-0002.parquet")
     second = {r.offset for r in dedupe.dedupe_touchpoint_stream(spark, src, root=root, state_buckets=state_buckets).collect()}
     assert second == {1, 3, 5}
+
+
+def test_empty_stream_gives_empty_typed_results(spark, scratch):
+    from digestline.streaming import aggregates
+
+    src = os.path.join(scratch, "empty")
+    _write_capture(src, [])
+    landed = landing.land_touchpoints(spark, src, root=os.path.join(scratch, "l"))
+    assert landed.count() == 0 and landed.columns == landing.TOUCHPOINT_LANDED
+    windows = aggregates.touchpoint_volume_windows(spark, src, root=os.path.join(scratch, "w"))
+    assert windows.count() == 0 and windows.columns == ["window_start", "n_events", "n_keyed", "n_bytes"]
