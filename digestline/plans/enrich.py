@@ -49,6 +49,13 @@ def summarize_prompts(
     )
 
 
+def name_prompts(touchpoints: DataFrame, max_messages: int | None = None) -> DataFrame:
+    """Per-name prompts: every activity, or only the ``max_messages`` latest ones."""
+    if max_messages is None:
+        return prompts.build_prompts(touchpoints)
+    return prompts.build_prompts_capped(touchpoints, max_messages).drop("n_used")
+
+
 def summarize(
     spark: SparkSession,
     data_dir: str,
@@ -57,12 +64,16 @@ def summarize(
     store_root: str | None = None,
     model: str = CHAT_MODEL,
     max_tokens: int = 100,
+    max_messages: int | None = None,
     partitions: int = 8,
     threads: int = 4,
 ) -> DataFrame:
-    """One chat call per display-name prompt; per-row ``error`` instead of job failure."""
+    """One chat call per display-name prompt; per-row ``error`` instead of job failure.
+
+    ``max_messages`` bounds each prompt to that many latest activities.
+    """
     store_root = store_root or run_folder(spark, "model_store")
-    built = prompts.build_prompts(read_table(spark, data_dir, "activity_touchpoints"))
+    built = name_prompts(read_table(spark, data_dir, "activity_touchpoints"), max_messages)
     out = summarize_prompts(
         built, chat_factory=chat_factory, store_root=store_root, model=model, max_tokens=max_tokens,
         partitions=partitions, threads=threads,
@@ -123,11 +134,21 @@ def enrich_prompts(
     max_tokens: int = 100,
     max_event_bytes: int = MAX_EVENT_BYTES,
     max_batch_bytes: int = MAX_BATCH_BYTES,
+    max_prompt_chars: int | None = None,
     partitions: int = 8,
     threads: int = 4,
 ) -> DataFrame:
-    """Summarise, illustrate and publish; failed or empty groups go to a quarantine."""
+    """Summarise, illustrate and publish; failed, empty or oversize groups go to a quarantine.
+
+    Prompts longer than ``max_prompt_chars`` are not sent; they are
+    quarantined as 'prompt_too_large'.
+    """
     spark = built.sparkSession
+    too_large = F.lit(False) if max_prompt_chars is None else F.char_length("prompt") > F.lit(max_prompt_chars)
+    oversize = built.where(too_large).select(
+        "regarding", "Customer", "customerId", "n_messages", F.lit("prompt_too_large").alias("reject_reason")
+    )
+    built = built.where(~too_large)
     summaries = summarize_prompts(
         built, chat_factory=chat_factory, store_root=store_root, model=chat_model, max_tokens=max_tokens,
         partitions=partitions, threads=threads,
@@ -147,7 +168,7 @@ def enrich_prompts(
     failed_image = images.where(F.col("error").isNotNull()).select(
         "regarding", "Customer", "customerId", "n_messages", F.col("error").alias("reject_reason")
     )
-    sinks.write_quarantine(failed_text.unionByName(failed_image), f"{root}/quarantine")
+    sinks.write_quarantine(failed_text.unionByName(failed_image).unionByName(oversize), f"{root}/quarantine")
     good = images.where(F.col("error").isNull()).select(
         F.coalesce("regarding", F.lit("")).alias("_group"), *schemas.FEEDBACK_FIELDS
     )
@@ -163,16 +184,22 @@ def enrich_feedback(
     store_root: str | None = None,
     max_event_bytes: int = MAX_EVENT_BYTES,
     max_batch_bytes: int = MAX_BATCH_BYTES,
+    max_messages: int | None = None,
+    max_prompt_chars: int | None = None,
     partitions: int = 8,
     threads: int = 4,
 ) -> DataFrame:
-    """Summaries and images for every display-name group, published as feedback events."""
+    """Summaries and images for every display-name group, published as feedback events.
+
+    ``max_messages`` and ``max_prompt_chars`` bound what one call may send.
+    """
     root = run_folder(spark, "enrich_feedback")
     store_root = store_root or f"{root}/store"
-    built = prompts.build_prompts(read_table(spark, data_dir, "activity_touchpoints"))
+    built = name_prompts(read_table(spark, data_dir, "activity_touchpoints"), max_messages)
     return enrich_prompts(
         built, root, chat_factory=chat_factory, image_factory=image_factory, store_root=store_root,
-        max_event_bytes=max_event_bytes, max_batch_bytes=max_batch_bytes, partitions=partitions, threads=threads,
+        max_event_bytes=max_event_bytes, max_batch_bytes=max_batch_bytes, max_prompt_chars=max_prompt_chars,
+        partitions=partitions, threads=threads,
     )
 
 
