@@ -3,8 +3,9 @@
 Ids and names are the two sides of a bipartite graph; each touchpoint row
 with both joins them by an edge. Components are found by min-label
 propagation with joins and aggregates: every iteration moves the least id
-one id-name-id hop further, and a checkpoint cuts the lineage so the plan
-stays flat however many hops the widest component needs.
+one id-name-id hop further and then lets each id adopt its label's label
+(pointer jumping), and a checkpoint cuts the lineage so the plan stays flat
+however many iterations the widest component needs.
 """
 
 from __future__ import annotations
@@ -28,8 +29,18 @@ def identity_groups(touchpoints: DataFrame, max_iterations: int = 100) -> DataFr
     labels = edges.select("customerId").distinct().withColumn("label", F.col("customerId"))
     for _ in range(max_iterations):
         name_label = edges.join(labels, "customerId").groupBy("regarding").agg(F.min("label").alias("label"))
+        hop = edges.join(name_label, "regarding").groupBy("customerId").agg(F.min("label").alias("label"))
+        # Pointer jumping: a label is itself an id of the same component, so
+        # each id may also take its label's label; long chains then close in
+        # a logarithmic number of iterations.
         new_labels = (
-            edges.join(name_label, "regarding").groupBy("customerId").agg(F.min("label").alias("label")).checkpoint()
+            hop.alias("a")
+            .join(hop.alias("b"), F.col("a.label") == F.col("b.customerId"), "left")
+            .select(
+                F.col("a.customerId").alias("customerId"),
+                F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"),
+            )
+            .checkpoint()
         )
         changed = (
             new_labels.alias("n")

@@ -89,3 +89,12 @@ def test_identity_groups_match_union_find(spark):
     edges = {(c, n) for c, n in rows if c is not None and n is not None}
     ids = {c for c, _ in rows if c is not None}
     assert got == _components(edges, ids)
+
+
+def test_identity_groups_close_long_chains_quickly(spark):
+    n = 64
+    rows = [(f"c{i:03d}", f"m{i:03d}") for i in range(n)] + [(f"c{i + 1:03d}", f"m{i:03d}") for i in range(n - 1)]
+    rows.reverse()
+    df = spark.createDataFrame(rows, "customerId string, regarding string")
+    got = {r.customerId: (r.group_id, r.group_ids, r.group_names) for r in identity_groups(df, max_iterations=20).collect()}
+    assert set(got.values()) == {("c000", n, n)}
