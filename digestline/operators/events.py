@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from digestline import schemas
-from digestline.functions.codec import is_decodable, parse_body, parsed_ok
+from digestline.functions.codec import parse_body, parsed_ok
 from digestline.functions.times import parse_entry_time, utc_day
 
 POSITION = ["partition", "offset"]

@@ -7,7 +7,6 @@ from datetime import datetime, timezone
 # Stamp used by the jobs when no run_ts is given, so that a rerun over the
 # same tables gives the same rows. Pass run_ts to stamp a live run.
 DEFAULT_RUN_TS = datetime(2024, 2, 1, tzinfo=timezone.utc)
-RUN_TS_TEXT = "2024-02-01T00:00:00Z"
 
 DEFAULT_SINCE = datetime(2024, 1, 1, tzinfo=timezone.utc)
 

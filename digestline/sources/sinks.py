@@ -5,7 +5,6 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -58,12 +57,6 @@ def publish_then_read(events: DataFrame, topic: Topic, extra_columns: list[str]
     return events.sparkSession.read.schema(events.select(*cols).schema).parquet(topic.path)
 
 
-def read_topic_folder(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
-
 
 def write_json_lines(df: DataFrame, path: str) -> None:
     """UTF-8 JSON lines with every field written, NULLs included."""
@@ -74,12 +67,6 @@ def read_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> Dat
     return spark.read.schema(schema).option("encoding", "UTF-8").json(path)
 
 
-def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
-def lit_null(dtype: str):
-    return F.lit(None).cast(dtype)
 
 
 def write_then_read(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:

@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from digestline import schemas
 from digestline.operators import feedback as fb
 from digestline.sources.tables import read_table, read_table_stream
 from digestline.sources.workspace import run_folder

@@ -1,7 +1,5 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from digestline import schemas
 from digestline.operators import events as ev
 from digestline.operators import merges

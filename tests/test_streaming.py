@@ -5,7 +5,6 @@ import pyarrow as pa
 import pytest
 import pyarrow.parquet as pq
 
-from digestline import schemas
 from digestline.operators import events as ev
 from digestline.sources.tables import read_table
 from digestline.streaming import dedupe, landing
