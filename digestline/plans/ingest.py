@@ -213,30 +213,31 @@ FROM b GROUP BY activity_type
 def latest_activity_versions(spark: SparkSession, data_dir: str, state_path: str | None = None) -> DataFrame:
     """Current version of every activity, merged into a current-state table.
 
-    ``state_path`` names an earlier state table to merge with (its rows are
-    taken as versions again, so merging the same input twice changes
-    nothing); the merged state is written to a new run folder.
+    The state is two tables: ``current`` (one row per activity) and
+    ``versions`` (the distinct (activity_type, activityid, modifiedon) keys
+    seen). ``state_path`` names an earlier state to merge with; the merged
+    state is written to a new run folder, and merging the same exports
+    again changes nothing.
     """
     rows = read_exports(spark, data_dir)
-    current = act.latest_versions(rows)
+    key = ["activity_type", "activityid"]
+    versions = rows.select(*key, "modifiedon").distinct()
+    current = act.latest_versions(rows).drop("n_versions")
     if state_path:
-        current = merge_versions(spark.read.parquet(state_path), current)
+        versions = versions.unionByName(spark.read.parquet(f"{state_path}/versions")).distinct()
+        current = merge_current(spark.read.parquet(f"{state_path}/current").drop("n_versions"), current)
     out = run_folder(spark, "activity_state")
-    return sinks.write_then_read(current, out)
+    versions = sinks.write_then_read(versions, f"{out}/versions")
+    counts = versions.groupBy(*key).agg(F.count(F.lit(1)).alias("n_versions"))
+    return sinks.write_then_read(current.join(counts, key), f"{out}/current")
 
 
-def merge_versions(state: DataFrame, update: DataFrame) -> DataFrame:
-    """Merge two current-state tables: the later ``modifiedon`` wins per key.
-
-    Version counts add only for keys whose versions differ; equal rows merge
-    to themselves, so a rerun on the same input is a no-op.
-    """
-    both = state.unionByName(update)
-    merged = both.groupBy("activity_type", "activityid").agg(
-        F.max_by(F.struct(*[c for c in state.columns if c not in ("activity_type", "activityid", "n_versions")]), "modifiedon").alias("v"),
-        F.max("n_versions").alias("n_versions"),
-    )
-    return merged.select("activity_type", "activityid", "v.*", "n_versions")
+def merge_current(state: DataFrame, update: DataFrame) -> DataFrame:
+    """Per activity, the row with the later ``modifiedon`` of the two tables."""
+    key = ["activity_type", "activityid"]
+    rest = [c for c in state.columns if c not in key]
+    merged = state.unionByName(update).groupBy(*key).agg(F.max_by(F.struct(*rest), "modifiedon").alias("v"))
+    return merged.select(*key, *[F.col(f"v.{c}").alias(c) for c in rest])
 
 
 LATEST_ACTIVITY_VERSIONS_SQL = f"""

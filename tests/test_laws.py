@@ -66,3 +66,13 @@ def test_approximate_jobs_on_tables(spark, sf001):
     landed = ev.landed_touchpoints(ev.distinct_positions(read_table(spark, sf001, "touchpoint_stream")))
     exact = {str(r.day): r.n for r in landed.groupBy(F.to_date("enqueued_time").alias("day")).agg(F.count_distinct("customerId").alias("n")).collect()}
     assert all(abs(r.est_customers - exact[str(r.day)]) <= 0.05 * exact[str(r.day)] for r in daily)
+
+
+def test_activity_state_merge_is_exact_and_idempotent(spark, sf001, scratch):
+    import os
+
+    first = ig.latest_activity_versions(spark, sf001)
+    state = os.path.dirname(first.inputFiles()[0].replace("file:", "")).rsplit("/current", 1)[0]
+    again = ig.latest_activity_versions(spark, sf001, state_path=state)
+    key = lambda r: (r.activity_type, r.activityid, r.n_versions, str(r.modifiedon))
+    assert sorted(map(key, again.collect())) == sorted(map(key, first.collect()))
