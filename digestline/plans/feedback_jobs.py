@@ -11,7 +11,7 @@ from digestline.operators import feedback as fb
 from digestline.operators.batching import assign_batches
 from digestline.operators.events import distinct_positions, landed_feedback
 from digestline.operators.prompts import name_groups
-from digestline.plans.common import MAX_BATCH_BYTES, MAX_EVENT_BYTES
+from digestline.plans.common import MAX_BATCH_BYTES, MAX_EVENT_BYTES, sql_decoded_events, sql_entry_ts
 from digestline.sources import sinks
 from digestline.sources.tables import read_table
 from digestline.sources.workspace import run_folder
@@ -140,6 +140,17 @@ def customer_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     return fb.customer_digest(read_table(spark, data_dir, "activity_touchpoints"), feedback_table(spark, data_dir))
 
 
+CUSTOMER_DIGEST_SQL = """
+WITH a AS (SELECT "customerId", count(*)::BIGINT AS n_messages, max(ENTRY_TS) AS last_entry
+           FROM activity_touchpoints WHERE "customerId" IS NOT NULL GROUP BY 1),
+f AS (SELECT "customerId", "GeneratedText", "imageUrl" FROM (
+        SELECT *, row_number() OVER (PARTITION BY "customerId" ORDER BY "GeneratedText" ASC NULLS LAST, "imageUrl" ASC NULLS LAST) AS rn
+        FROM generated_text WHERE "customerId" IS NOT NULL AND coalesce("GeneratedText", '') <> '') WHERE rn = 1)
+SELECT a."customerId", n_messages, last_entry, f."customerId" IS NOT NULL AS has_feedback, f."GeneratedText", f."imageUrl"
+FROM a LEFT JOIN f ON a."customerId" = f."customerId"
+""".replace("ENTRY_TS", sql_entry_ts('"entryTime"'))
+
+
 def export_feedback_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listable feedback rows written as JSON lines, returned as read back."""
     out = run_folder(spark, "feedback_json")
@@ -157,6 +168,18 @@ def feedback_as_of_request(spark: SparkSession, data_dir: str) -> DataFrame:
     return fb.feedback_as_of(requests_table(spark, data_dir), events)
 
 
+FEEDBACK_AS_OF_REQUEST_SQL = f"""
+WITH {sql_decoded_events("feedback_stream", schemas.FEEDBACK_FIELDS)},
+e AS (SELECT * FROM ev WHERE ok AND "customerId" IS NOT NULL),
+r AS (SELECT * FROM feedback_requests WHERE route = 'feedback/{{id}}'),
+m AS (SELECT r.request_id, e."GeneratedText", e."imageUrl", e.enqueued_time,
+             row_number() OVER (PARTITION BY r.request_id ORDER BY e.enqueued_time DESC, e.partition DESC, e."offset" DESC) AS rn
+      FROM r JOIN e ON e."customerId" = r."customerId" AND e.enqueued_time <= r.requested_at)
+SELECT r.request_id, r."customerId", m."GeneratedText", m."imageUrl", m.enqueued_time AS feedback_at
+FROM r LEFT JOIN (SELECT * FROM m WHERE rn = 1) m ON m.request_id = r.request_id
+"""
+
+
 def republish_feedback(
     spark: SparkSession,
     data_dir: str,

@@ -288,6 +288,23 @@ def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity_groups(touchpoints(spark, data_dir))
 
 
+CUSTOMER_IDENTITY_GROUPS_SQL = """
+WITH RECURSIVE e AS (SELECT DISTINCT "customerId" AS i, regarding AS n FROM activity_touchpoints
+                     WHERE "customerId" IS NOT NULL AND regarding IS NOT NULL),
+reach(i, j) AS (
+  SELECT DISTINCT i, i FROM e
+  UNION
+  SELECT r.i, e2.i FROM reach r JOIN e e1 ON e1.i = r.j JOIN e e2 ON e2.n = e1.n),
+lab AS (SELECT i, min(j) AS g FROM reach GROUP BY i),
+ids AS (SELECT DISTINCT "customerId" AS i FROM activity_touchpoints WHERE "customerId" IS NOT NULL),
+sizes AS (SELECT g, count(*) AS k FROM lab GROUP BY g),
+names AS (SELECT l.g, count(DISTINCT e.n) AS k FROM lab l JOIN e ON e.i = l.i GROUP BY l.g)
+SELECT ids.i AS "customerId", coalesce(lab.g, ids.i) AS group_id, coalesce(sizes.k, 1)::BIGINT AS group_ids,
+       coalesce(names.k, 0)::BIGINT AS group_names
+FROM ids LEFT JOIN lab ON lab.i = ids.i LEFT JOIN sizes ON sizes.g = lab.g LEFT JOIN names ON names.g = lab.g
+"""
+
+
 def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed touchpoint table with its declared schema, as the enrichment reads it."""
     return touchpoints(spark, data_dir)
