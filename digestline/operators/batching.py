@@ -41,8 +41,9 @@ def assign_batches(
 ) -> DataFrame:
     """Add ``shard`` (int) and ``batch_no`` (bigint) to events of known size.
 
-    Every event must be at most ``max_batch_bytes``; oversized events are
-    rejected before this step. ``order`` must identify an event.
+    Events larger than ``max_batch_bytes`` fit no batch and get NULL shard
+    and batch number; callers reject them before this step. ``order`` must
+    identify an event.
     ``sub_buckets`` defaults to the session's shuffle partition count, so
     the running sums split into more, smaller sorts as the cluster grows.
     """
@@ -54,10 +55,15 @@ def assign_batches(
     with_group = events.withColumn("shard", shard).withColumn("_sub", sub)
     group = Window.partitionBy("shard", "_sub")
     running = group.orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    start = F.sum(F.col(size)).over(running) - F.col(size)
-    width = F.lit(max_batch_bytes) - F.max(F.col(size)).over(group) + F.lit(1)
+    # An event larger than a whole batch fits nowhere: it stays unbatched and
+    # takes no room in its group's running sum or width.
+    fits = F.col(size) <= F.lit(max_batch_bytes)
+    fitting = F.when(fits, F.col(size))
+    start = F.coalesce(F.sum(fitting).over(running), F.lit(0)) - F.coalesce(fitting, F.lit(0))
+    width = F.lit(max_batch_bytes) - F.max(fitting).over(group) + F.lit(1)
     local = F.floor(start / width)
-    return with_group.withColumn("batch_no", (local * F.lit(sub_buckets) + F.col("_sub")).cast("long")).drop("_sub")
+    numbered = with_group.withColumn("batch_no", (local * F.lit(sub_buckets) + F.col("_sub")).cast("long")).drop("_sub")
+    return numbered.withColumn("shard", F.when(fits, F.col("shard"))).withColumn("batch_no", F.when(fits, F.col("batch_no")))
 
 
 def _running_sums(frame: DataFrame, order: Sequence[str], size: str, parts: int) -> DataFrame:

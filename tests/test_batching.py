@@ -68,3 +68,12 @@ def test_greedy_counts_identical_copies_separately(spark):
     df = spark.createDataFrame(rows, "t long, p int, bytes int")
     out = greedy_single_batch(df, size="bytes", order=["t", "p"], max_batch_bytes=100, parts=2)
     assert sorted(r.sent for r in out.collect()) == [False, True, True]
+
+
+def test_events_larger_than_a_batch_stay_unbatched(spark):
+    ev = _events(spark, [10, 500, 20, 60, 30], keys=["k"] * 5)
+    rows = assign_batches(ev, key="key", size="bytes", order=["pos"], shards=1, max_batch_bytes=100, sub_buckets=1).collect()
+    out = {r.pos: (r.shard, r.batch_no) for r in rows}
+    assert out[1] == (None, None)
+    assert all(b is not None and b >= 0 for p, (_, b) in out.items() if p != 1)
+    _check_laws([r for r in rows if r.batch_no is not None], 100)

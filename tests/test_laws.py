@@ -76,3 +76,31 @@ def test_activity_state_merge_is_exact_and_idempotent(spark, sf001, scratch):
     again = ig.latest_activity_versions(spark, sf001, state_path=state)
     key = lambda r: (r.activity_type, r.activityid, r.n_versions, str(r.modifiedon))
     assert sorted(map(key, again.collect())) == sorted(map(key, first.collect()))
+
+
+def test_publish_events_round_trip_and_limit(spark, sf001):
+    from digestline import schemas
+    from digestline.functions.codec import decode_body, encode_body
+
+    out = tj.publish_events(spark, sf001, max_batch_bytes=8192)
+    back = out.select(decode_body(F.encode("body", "UTF-8"), schemas.TOUCHPOINT_BODY).alias("b"), F.col("key").alias("activityid")).select("b.*", "activityid")
+    table = read_table(spark, sf001, "activity_touchpoints")
+    fitting = table.where(F.octet_length(encode_body(*schemas.TOUCHPOINT_BODY_FIELDS)) <= 8192)
+    assert fitting.count() < table.count()
+    assert back.exceptAll(fitting).count() == 0 and fitting.exceptAll(back).count() == 0
+    assert out.groupBy("shard", "batch_no").agg(F.sum("bytes").alias("s")).agg(F.max("s")).first()[0] <= 8192
+
+
+def test_description_quantiles_on_exports(spark, sf001):
+    rows = read_exports(spark, sf001).where("description IS NOT NULL").select("activity_type", F.char_length("description").alias("n")).collect()
+    by_type = {}
+    for r in rows:
+        by_type.setdefault(r.activity_type, []).append(r.n)
+    for r in ig.description_length_quantiles(spark, sf001).collect():
+        lens = sorted(by_type[r.activity_type])
+        n = len(lens)
+        assert r.n == n
+        for q, v in [(0.5, r.p50), (0.9, r.p90), (0.99, r.p99)]:
+            assert v in lens
+            lo, hi = sum(1 for x in lens if x < v), sum(1 for x in lens if x <= v)
+            assert lo - 0.01 * n <= q * n <= hi + 0.01 * n
