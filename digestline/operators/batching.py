@@ -10,7 +10,7 @@ being the group's largest event. The last event of a window ends at most
 Equal keys share a shard. Sub-buckets hash the event position, so a key
 holding a large share of events still spreads over many tasks.
 
-``greedy_single_batch`` reproduces the original one-batch publishing, an
+``greedy_single_batch`` reproduces the legacy one-batch publishing, an
 inherently order-dependent scan, with a few distributed passes: each pass
 takes the longest prefix that fits, then drops every remaining event too
 large for the room left.

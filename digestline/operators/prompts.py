@@ -1,7 +1,7 @@
 """Per-customer rollups and summarisation prompts over the touchpoint table.
 
-Groups are display names (``regarding``) by default, as the enrichment has
-always grouped; all NULL names form one group that matches no rows. Strings
+Groups are display names (``regarding``) by default, so namesakes share a
+summary; all NULL names form one group that matches no rows. Strings
 compare by code point, so case, accents and trailing spaces matter.
 
 Prompts are concatenated in two levels: first per (group, order chunk),
@@ -19,7 +19,7 @@ from pyspark.sql.window import Window
 from digestline.functions.keys import request_key
 from digestline.functions.times import parse_entry_time
 
-# Header and block of the summarisation prompt, as the enrichment sends them.
+# Header and block label of the summarisation prompt (the text the model is sent).
 HEADER_PREFIX = "This is the email which the customer "
 HEADER_SUFFIX = 'has sent:\n".\n Please very briefly summarize this customer emails in a paragraph of 30 words or less.\n'
 BLOCK_LABEL = "Email:\n"
@@ -142,7 +142,7 @@ def prompts_by_customer_id(touchpoints: DataFrame, label: str = BLOCK_LABEL) ->
 
 
 def build_prompts_max_only(touchpoints: DataFrame, label: str = BLOCK_LABEL) -> DataFrame:
-    """Prompts as the original loop built them: the group's largest description
+    """Prompts as the legacy builder made them: the group's largest description
     repeated once per row whose name equals the group's Customer text.
 
     The NULL group's Customer is '', so it counts the rows named ''.

@@ -81,7 +81,7 @@ BUILD_PROMPTS_SQL = f"WITH {_PROMPTS_CTE} SELECT * FROM p"
 
 
 def build_prompts_max_only(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prompts exactly as the original loop built them."""
+    """Prompts as the legacy prompt builder made them."""
     return prompts.build_prompts_max_only(touchpoints(spark, data_dir))
 
 

@@ -23,7 +23,7 @@ STRIP_CASES = [
 ]
 
 
-def _strip_reference(s):
+def _strip_by_scan(s):
     """Left-to-right scan: '<' opens a tag closed by the first later '>' with no line feed between."""
     if s is None:
         return None
@@ -53,7 +53,7 @@ def test_strip_html_matches_scan_on_random_text(spark):
     samples = ["".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 30))) for _ in range(2000)]
     df = spark.createDataFrame([(s,) for s in samples], "s string")
     got = [r[0] for r in df.select(text.strip_html(F.col("s"))).collect()]
-    assert got == [_strip_reference(s) for s in samples]
+    assert got == [_strip_by_scan(s) for s in samples]
     # Laws: never longer; no '<' followed by '>' on the same line remains.
     for g in got:
         assert not any(c == "<" and ">" in g[k:].split("\n", 1)[0] for k, c in enumerate(g))
