@@ -38,7 +38,9 @@ def stream_enrich(
     *,
     chat_factory: Callable[[], inference.ChatClient],
     image_factory: Callable[[], inference.ImageClient],
-) -> None:
+    processing_time: str | None = None,
+):
+    """Run the re-enrichment over a topic-1 stream; see the module docstring."""
     spark = table.sparkSession
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -62,7 +64,7 @@ def stream_enrich(
         write_batch(published, f"{root}/feedback", batch_id)
 
     positions = distinct_positions_stream(events)
-    run_available_now(positions.writeStream.foreachBatch(sink), f"{root}/checkpoint")
+    return run_available_now(positions.writeStream.foreachBatch(sink), f"{root}/checkpoint", processing_time)
 
 
 def stream_enrich_feedback(

@@ -27,7 +27,8 @@ def ingest_stream(
     max_event_bytes: int = MAX_EVENT_BYTES,
     max_batch_bytes: int = MAX_BATCH_BYTES,
     shards: int = 8,
-) -> None:
+    processing_time: str | None = None,
+):
     """Publish each micro-batch of new export rows; quarantine and count per batch.
 
     Topic, quarantine and counts are written per micro-batch id, so a
@@ -57,7 +58,7 @@ def ingest_stream(
         finally:
             classified.unpersist()
 
-    run_available_now(activities.writeStream.foreachBatch(sink), f"{root}/checkpoint")
+    return run_available_now(activities.writeStream.foreachBatch(sink), f"{root}/checkpoint", processing_time)
 
 
 def stream_ingest_activities(

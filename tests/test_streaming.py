@@ -77,3 +77,19 @@ def test_empty_stream_gives_empty_typed_results(spark, scratch):
     assert landed.count() == 0 and landed.columns == landing.TOUCHPOINT_LANDED
     windows = aggregates.touchpoint_volume_windows(spark, src, root=os.path.join(scratch, "w"))
     assert windows.count() == 0 and windows.columns == ["window_start", "n_events", "n_keyed", "n_bytes"]
+
+
+def test_landing_runs_continuously(spark, scratch):
+    from digestline.sources.tables import read_table_stream
+
+    src = os.path.join(scratch, "live")
+    root = os.path.join(scratch, "live_out")
+    _write_capture(src, [(f"a{i}", _body(i), 0, i, T0) for i in range(3)])
+    query = landing.land_stream(read_table_stream(spark, src, "touchpoint_stream"), root, "touchpoints", processing_time="1 second")
+    try:
+        query.processAllAvailable()
+        _write_capture(src, [(f"b{i}", _body(i), 1, i, T0) for i in range(2)], name="touchpoint_stream-0002.parquet")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert spark.read.parquet(os.path.join(root, "table")).count() == 5
