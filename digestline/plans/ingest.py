@@ -252,6 +252,10 @@ FROM ranked WHERE rn = 1
 """
 
 
+# Microseconds kept, so the next run starts exactly after the last change seen.
+SINCE_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 def incremental_ingest_activities(
     spark: SparkSession,
     data_dir: str,
@@ -259,12 +263,18 @@ def incremental_ingest_activities(
     run_ts: datetime = DEFAULT_RUN_TS,
     max_batch_bytes: int = MAX_BATCH_BYTES,
     shards: int = 8,
+    since_path: str | None = None,
 ) -> DataFrame:
     """Publish one event per activity changed since ``since``, its latest version only.
 
     Unlinked latest versions go to the quarantine; the greatest
-    ``modifiedon`` seen is written as the next run's ``since``.
+    ``modifiedon`` seen is written to ``<run>/next_since``. Passing that
+    folder as ``since_path`` starts the next run where this one ended.
     """
+    if since_path:
+        recorded = spark.read.schema("next_since timestamp").option("timestampFormat", SINCE_FORMAT).json(since_path).first()
+        if recorded is not None and recorded.next_since is not None:
+            since = recorded.next_since
     root = run_folder(spark, "incremental_ingest")
     rows = read_exports(spark, data_dir).where(F.col("modifiedon") > F.lit(since))
     latest = rows.groupBy("activity_type", "activityid").agg(F.max_by(F.struct("*"), "modifiedon").alias("r")).select("r.*")
@@ -273,8 +283,8 @@ def incremental_ingest_activities(
     events = act.published_events(classified, extra=("modifiedon",))
     events = assign_batches(events, key="key", size="bytes", order=["key", "activity_type"], shards=shards, max_batch_bytes=max_batch_bytes)
     published = sinks.publish_then_read(events, sinks.Topic(path=f"{root}/topic"), extra_columns=["activity_type", "modifiedon"])
-    watermark = rows.agg(F.max("modifiedon").alias("next_since"))
-    watermark.write.json(f"{root}/next_since")
+    watermark = rows.agg(F.coalesce(F.max("modifiedon"), F.lit(since).cast("timestamp")).alias("next_since"))
+    watermark.write.option("timestampFormat", SINCE_FORMAT).json(f"{root}/next_since")
     body = decode_body(F.col("value"), schemas.TOUCHPOINT_BODY)
     return published.select(
         "key", "activity_type", "modifiedon", *[body[f].alias(f) for f in schemas.TOUCHPOINT_BODY_FIELDS]

@@ -104,3 +104,15 @@ def test_description_quantiles_on_exports(spark, sf001):
             assert v in lens
             lo, hi = sum(1 for x in lens if x < v), sum(1 for x in lens if x <= v)
             assert lo - 0.01 * n <= q * n <= hi + 0.01 * n
+
+
+def test_incremental_ingest_resumes_from_recorded_since(spark, sf001):
+    import glob
+
+    first = ig.incremental_ingest_activities(spark, sf001)
+    assert first.count() > 0
+    root = spark.conf.get("spark.checkpoint.dir").replace("file:", "")
+    recorded = sorted(glob.glob(f"{root}/digestline/incremental_ingest/*/next_since"), key=lambda p: __import__("os").path.getmtime(p))[-1]
+    again = ig.incremental_ingest_activities(spark, sf001, since_path=recorded)
+    assert again.count() == 0
+    assert first.groupBy("activity_type", "key").count().where("count > 1").count() == 0
