@@ -122,36 +122,38 @@ def activity_counts(activities: DataFrame) -> DataFrame:
 
 
 def validate_exports(activities: DataFrame) -> DataFrame:
-    """Per type: repeats, extra versions, missing links and missing text.
+    """Per type: repeats, extra versions, missing links and text, bad dates.
 
     Rows equal in (activityid, modifiedon) are copies of one another, so
     whole-row repeats are counted on those two columns instead of hashing
-    every column of every row.
+    every column. One scan feeds one aggregation per version key that
+    carries only counts and flags, never the text itself.
     """
-    versions = activities.groupBy("activity_type", "activityid", "modifiedon").agg(F.count(F.lit(1)).alias("copies"))
-    per_type_versions = versions.groupBy("activity_type").agg(
-        F.count(F.lit(1)).alias("n_distinct_versions"),
+    per_version = activities.groupBy("activity_type", "activityid", "modifiedon").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(~is_linked()).alias("unlinked"),
+        F.count_if(is_linked() & F.col(f"{LINK}.Name").isNull()).alias("unnamed"),
+        F.count_if(F.col("subject").isNull()).alias("null_subject"),
+        F.count_if(F.col("description").isNull()).alias("null_description"),
+        F.count_if(F.col("modifiedon") < F.col("createdon")).alias("bad_dates"),
+    )
+    per_type = per_version.groupBy("activity_type").agg(
+        F.sum("rows").alias("n_rows"),
+        F.count(F.lit(1)).alias("n_versions"),
         F.count_distinct("activityid").alias("n_activities"),
+        F.sum("unlinked").alias("n_unlinked"),
+        F.sum("unnamed").alias("n_unnamed"),
+        F.sum("null_subject").alias("n_null_subject"),
+        F.sum("null_description").alias("n_null_description"),
+        F.sum("bad_dates").alias("n_bad_dates"),
     )
-    per_type = activities.groupBy("activity_type").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(~is_linked()).alias("n_unlinked"),
-        F.count_if(is_linked() & F.col(f"{LINK}.Name").isNull()).alias("n_unnamed"),
-        F.count_if(F.col("subject").isNull()).alias("n_null_subject"),
-        F.count_if(F.col("description").isNull()).alias("n_null_description"),
-        F.count_if(F.col("modifiedon") < F.col("createdon")).alias("n_bad_dates"),
-    )
-    return per_type.join(per_type_versions, "activity_type").select(
+    return per_type.select(
         "activity_type",
-        "n_rows",
+        F.col("n_rows").cast("long").alias("n_rows"),
         "n_activities",
-        (F.col("n_rows") - F.col("n_distinct_versions")).alias("n_exact_repeats"),
-        (F.col("n_distinct_versions") - F.col("n_activities")).alias("n_versions_extra"),
-        "n_unlinked",
-        "n_unnamed",
-        "n_null_subject",
-        "n_null_description",
-        "n_bad_dates",
+        (F.col("n_rows") - F.col("n_versions")).cast("long").alias("n_exact_repeats"),
+        (F.col("n_versions") - F.col("n_activities")).cast("long").alias("n_versions_extra"),
+        *[F.col(c).cast("long").alias(c) for c in ("n_unlinked", "n_unnamed", "n_null_subject", "n_null_description", "n_bad_dates")],
     )
 
 

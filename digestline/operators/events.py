@@ -80,11 +80,16 @@ def _redelivery(events: DataFrame, topic: str) -> DataFrame:
     per_partition = events.groupBy("partition").agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_distinct("offset").alias("n_events")
     )
-    keyed = distinct_positions(events).where(F.col("key").isNotNull() & F.col("value").isNotNull())
-    # Copies of one republished event share key and body; all but the
-    # earliest are extra. Groups are the copies of a single event, so the
-    # window partitions stay small whatever the key distribution.
-    first = Window.partitionBy("key", "value").orderBy("enqueued_time", "partition", "offset")
+    keyed = (
+        distinct_positions(events)
+        .where(F.col("key").isNotNull() & F.col("value").isNotNull())
+        .select("key", F.sha2(F.col("value"), 256).alias("body_hash"), "enqueued_time", "partition", "offset")
+    )
+    # Copies of one republished event share key and body (compared by
+    # SHA-256, so only narrow columns are shuffled); all but the earliest
+    # are extra. Groups are the copies of a single event, so the window
+    # partitions stay small whatever the key distribution.
+    first = Window.partitionBy("key", "body_hash").orderBy("enqueued_time", "partition", "offset")
     extra = (
         keyed.withColumn("_rn", F.row_number().over(first))
         .where(F.col("_rn") > 1)
