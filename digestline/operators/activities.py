@@ -58,14 +58,14 @@ def with_event_body(touchpoints: DataFrame) -> DataFrame:
 
 
 def classify_activities(
-    activities: DataFrame, run_ts: datetime | None = None, max_event_bytes: int = 1_048_576
+    activities: DataFrame, run_ts: datetime | None = None, max_event_bytes: int = 1_048_576, style: str = "iso"
 ) -> DataFrame:
     """Every activity row with its event body and a ``reject_reason``.
 
     The reason is 'unlinked' without a link, 'oversized' when the body is
     larger than ``max_event_bytes``, else NULL (the row is published).
     """
-    fields = touchpoint_columns(run_ts)
+    fields = touchpoint_columns(run_ts, style)
     out = activities.select(
         "*",
         *[f.alias(f"_tp_{name}") for f, name in zip(fields, schemas.TOUCHPOINT_BODY_FIELDS)],

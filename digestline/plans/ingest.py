@@ -31,9 +31,14 @@ activities AS (
 _TAG = "'<[^>\\n]*>'"
 
 
-def to_touchpoints(spark: SparkSession, data_dir: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
-    """Linked activities of all three exports as touchpoint rows, written as the touchpoint table."""
-    tp = act.to_touchpoints(read_exports(spark, data_dir), run_ts)
+def to_touchpoints(
+    spark: SparkSession, data_dir: str, run_ts: datetime = DEFAULT_RUN_TS, entry_style: str = "iso"
+) -> DataFrame:
+    """Linked activities of all three exports as touchpoint rows, written as the touchpoint table.
+
+    ``entry_style`` 'us' stamps entryTime in the older loader's US local style.
+    """
+    tp = act.to_touchpoints(read_exports(spark, data_dir), run_ts, entry_style)
     out = run_folder(spark, "touchpoints")
     return sinks.write_then_read(tp, out)
 

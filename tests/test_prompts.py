@@ -108,3 +108,10 @@ def test_empty_input_keeps_schema(spark):
     out = prompts.build_prompts(tp)
     assert out.count() == 0
     assert out.columns == ["regarding", "Customer", "customerId", "n_messages", "prompt"]
+
+
+def test_entry_style_us(spark):
+    from datetime import datetime, timezone
+
+    tp = act.to_touchpoints(_activities(spark), datetime(2024, 2, 1, 13, 5, 9, tzinfo=timezone.utc), "us")
+    assert {r.entryTime for r in tp.collect()} == {"2/1/2024 1:05:09 PM"}
