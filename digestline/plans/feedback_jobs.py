@@ -161,11 +161,15 @@ def export_feedback_json(spark: SparkSession, data_dir: str) -> DataFrame:
 EXPORT_FEEDBACK_JSON_SQL = LIST_FEEDBACK_SQL
 
 
-def feedback_as_of_request(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each by-id request, the feedback published for that id by request time."""
+def feedback_as_of_request(spark: SparkSession, data_dir: str, bucket_seconds: int = 86_400) -> DataFrame:
+    """For each by-id request, the feedback published for that id by request time.
+
+    ``bucket_seconds`` sets the time buckets of the as-of search; smaller
+    buckets spread a customer with very many events over more tasks.
+    """
     events = landed_feedback(distinct_positions(read_table(spark, data_dir, "feedback_stream")))
     events = events.where(F.col("customerId").isNotNull())
-    return fb.feedback_as_of(requests_table(spark, data_dir), events)
+    return fb.feedback_as_of(requests_table(spark, data_dir), events, bucket_seconds)
 
 
 FEEDBACK_AS_OF_REQUEST_SQL = f"""

@@ -40,9 +40,12 @@ def touchpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, TOUCHPOINTS)
 
 
-def customer_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per display name with its greatest description and customer id."""
-    return prompts.customer_rollup(touchpoints(spark, data_dir))
+def customer_rollup(spark: SparkSession, data_dir: str, key: str = "regarding") -> DataFrame:
+    """One row per display name with its greatest description and customer id.
+
+    ``key="customerId"`` rolls up per id instead, keeping namesakes apart.
+    """
+    return prompts.customer_rollup(touchpoints(spark, data_dir), key)
 
 
 CUSTOMER_ROLLUP_SQL = """

@@ -116,3 +116,14 @@ def test_incremental_ingest_resumes_from_recorded_since(spark, sf001):
     again = ig.incremental_ingest_activities(spark, sf001, since_path=recorded)
     assert again.count() == 0
     assert first.groupBy("activity_type", "key").count().where("count > 1").count() == 0
+
+
+def test_rollup_by_id_and_as_of_bucket_size(spark, sf001):
+    from digestline.plans import touchpoint_jobs as tp
+
+    by_id = tp.customer_rollup(spark, sf001, key="customerId")
+    assert by_id.columns == ["customerId", "description", "regarding"]
+    assert by_id.count() == read_table(spark, sf001, "activity_touchpoints").select("customerId").distinct().count()
+    hourly = fj.feedback_as_of_request(spark, sf001, bucket_seconds=3600)
+    daily = fj.feedback_as_of_request(spark, sf001)
+    assert hourly.exceptAll(daily).count() == 0 and daily.exceptAll(hourly).count() == 0
