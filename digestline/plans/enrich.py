@@ -74,6 +74,7 @@ def summarize(
     """
     store_root = store_root or run_folder(spark, "model_store")
     built = name_prompts(read_table(spark, data_dir, "activity_touchpoints"), max_messages)
+    built = sinks.write_then_read(built, f"{run_folder(spark, 'summarize')}/prompts")
     out = summarize_prompts(
         built, chat_factory=chat_factory, store_root=store_root, model=model, max_tokens=max_tokens,
         partitions=partitions, threads=threads,
@@ -144,6 +145,8 @@ def enrich_prompts(
     quarantined as 'prompt_too_large'.
     """
     spark = built.sparkSession
+    # The prompts are built once; every later step reads the written rows.
+    built = sinks.write_then_read(built, f"{root}/prompts")
     too_large = F.lit(False) if max_prompt_chars is None else F.char_length("prompt") > F.lit(max_prompt_chars)
     oversize = built.where(too_large).select(
         "regarding", "Customer", "customerId", "n_messages", F.lit("prompt_too_large").alias("reject_reason")
