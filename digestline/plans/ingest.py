@@ -131,17 +131,18 @@ def run_ingest(
     what was written.
     """
     root = run_folder(spark, "ingest")
-    classified = act.classify_activities(read_exports(spark, data_dir), run_ts, max_event_bytes)
-    rejected = sinks.write_then_read(act.rejected_rows(classified), f"{root}/quarantine")
-    events = assign_batches(
-        act.published_events(classified),
-        key="key",
-        size="bytes",
-        order=["key", "activity_type", "value"],
-        shards=shards,
-        max_batch_bytes=max_batch_bytes,
-    )
-    published = sinks.publish_then_read(events, sinks.Topic(path=f"{root}/topic"), extra_columns=["activity_type", "bytes"])
+    # One scan and one JSON encoding feed both the quarantine and the topic.
+    with sinks.cached(act.classify_activities(read_exports(spark, data_dir), run_ts, max_event_bytes)) as classified:
+        rejected = sinks.write_then_read(act.rejected_rows(classified), f"{root}/quarantine")
+        events = assign_batches(
+            act.published_events(classified),
+            key="key",
+            size="bytes",
+            order=["key", "activity_type", "value"],
+            shards=shards,
+            max_batch_bytes=max_batch_bytes,
+        )
+        published = sinks.publish_then_read(events, sinks.Topic(path=f"{root}/topic"), extra_columns=["activity_type", "bytes"])
     report = sinks.write_then_read(ingest_report_rows(published, rejected), f"{root}/counts")
     return published, report
 
@@ -283,11 +284,11 @@ def incremental_ingest_activities(
     root = run_folder(spark, "incremental_ingest")
     rows = read_exports(spark, data_dir).where(F.col("modifiedon") > F.lit(since))
     latest = rows.groupBy("activity_type", "activityid").agg(F.max_by(F.struct("*"), "modifiedon").alias("r")).select("r.*")
-    classified = act.classify_activities(latest, run_ts, max_event_bytes=2**31 - 1)
-    sinks.write_quarantine(act.rejected_rows(classified), f"{root}/quarantine")
-    events = act.published_events(classified, extra=("modifiedon",))
-    events = assign_batches(events, key="key", size="bytes", order=["key", "activity_type"], shards=shards, max_batch_bytes=max_batch_bytes)
-    published = sinks.publish_then_read(events, sinks.Topic(path=f"{root}/topic"), extra_columns=["activity_type", "modifiedon"])
+    with sinks.cached(act.classify_activities(latest, run_ts, max_event_bytes=2**31 - 1)) as classified:
+        sinks.write_quarantine(act.rejected_rows(classified), f"{root}/quarantine")
+        events = act.published_events(classified, extra=("modifiedon",))
+        events = assign_batches(events, key="key", size="bytes", order=["key", "activity_type"], shards=shards, max_batch_bytes=max_batch_bytes)
+        published = sinks.publish_then_read(events, sinks.Topic(path=f"{root}/topic"), extra_columns=["activity_type", "modifiedon"])
     watermark = rows.agg(F.coalesce(F.max("modifiedon"), F.lit(since).cast("timestamp")).alias("next_since"))
     watermark.write.option("timestampFormat", SINCE_FORMAT).json(f"{root}/next_since")
     body = decode_body(F.col("value"), schemas.TOUCHPOINT_BODY)

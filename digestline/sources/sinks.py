@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -77,3 +80,17 @@ def write_then_read(df: DataFrame, path: str, mode: str = "errorifexists") -> Da
     """
     write_table(df, path, mode)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def cached(df: DataFrame):
+    """Keep ``df`` in memory and on local disk while two outputs read it.
+
+    A lost block is recomputed from the lineage, so this is a cache, not a
+    source of truth.
+    """
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield kept
+    finally:
+        kept.unpersist()
