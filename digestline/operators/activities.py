@@ -237,3 +237,44 @@ def latest_versions(activities: DataFrame) -> DataFrame:
         "v.regarding",
         "n_versions",
     )
+
+
+def latest_export_rows(export: DataFrame) -> DataFrame:
+    """The latest version (greatest ``modifiedon``) of each activity of one export, all columns."""
+    return export.groupBy("activityid").agg(F.max_by(F.struct("*"), "modifiedon").alias("_r")).select("_r.*")
+
+
+UNKNOWN_DURATION = -1
+
+
+def call_duration_stats(phonecalls: DataFrame) -> DataFrame:
+    """Per linked customer id: calls, unknown durations, minutes and direction, latest versions only.
+
+    A duration of -1 (or NULL) means unknown and is left out of the minutes.
+    """
+    calls = latest_export_rows(phonecalls).where(is_linked() & F.col(f"{LINK}.Id").isNotNull())
+    minutes = F.col("actualdurationminutes")
+    known = minutes.isNotNull() & (minutes != F.lit(UNKNOWN_DURATION))
+    return calls.groupBy(F.col(f"{LINK}.Id").alias("customerId")).agg(
+        F.count(F.lit(1)).alias("n_calls"),
+        F.count_if(~known).alias("n_unknown_duration"),
+        F.sum(F.when(known, minutes)).cast("long").alias("total_minutes"),
+        F.avg(F.when(known, minutes)).alias("avg_minutes"),
+        F.max(F.when(known, minutes)).alias("max_minutes"),
+        F.count_if(F.col("directioncode") == F.lit(False)).alias("n_inbound"),
+        F.count_if(F.col("directioncode") == F.lit(True)).alias("n_outbound"),
+    )
+
+
+def task_completion_report(tasks: DataFrame, as_of) -> DataFrame:
+    """Per task priority: completed, cancelled and open tasks, and open tasks past due at ``as_of``."""
+    latest = latest_export_rows(tasks)
+    as_of_c = F.lit(as_of).cast("timestamp")
+    return latest.groupBy("prioritycode").agg(
+        F.count(F.lit(1)).alias("n_tasks"),
+        F.count_if(F.col("statecode") == 1).alias("n_completed"),
+        F.count_if(F.col("statecode") == 2).alias("n_cancelled"),
+        F.count_if(F.col("statecode") == 0).alias("n_open"),
+        F.count_if((F.col("statecode") == 0) & (F.col("scheduledend") < as_of_c)).alias("n_overdue"),
+        F.avg("percentcomplete").alias("avg_percent_complete"),
+    )

@@ -442,3 +442,41 @@ def ingest_pipeline(
     """The whole ingest: scan, union, link filter and quarantine, touchpoint rows, encode,
     batch and publish, with the run's counts; returns the published events decoded."""
     return ingest_activities(spark, data_dir, run_ts, max_event_bytes, max_batch_bytes)
+
+
+def call_duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Phone-call volume, minutes and direction per customer id, one row per current call."""
+    return act.call_duration_stats(read_table(spark, data_dir, "crm_phonecall"))
+
+
+_LATEST_CALLS = """(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY activityid ORDER BY modifiedon DESC) AS rn
+                  FROM crm_phonecall) WHERE rn = 1)"""
+
+CALL_DURATION_STATS_SQL = f"""
+SELECT regardingobjectid.Id AS "customerId", count(*)::BIGINT AS n_calls,
+       count(*) FILTER (WHERE actualdurationminutes IS NULL OR actualdurationminutes = -1)::BIGINT AS n_unknown_duration,
+       sum(actualdurationminutes) FILTER (WHERE actualdurationminutes <> -1)::BIGINT AS total_minutes,
+       avg(actualdurationminutes) FILTER (WHERE actualdurationminutes <> -1) AS avg_minutes,
+       max(actualdurationminutes) FILTER (WHERE actualdurationminutes <> -1) AS max_minutes,
+       count(*) FILTER (WHERE directioncode = false)::BIGINT AS n_inbound,
+       count(*) FILTER (WHERE directioncode = true)::BIGINT AS n_outbound
+FROM {_LATEST_CALLS} WHERE regardingobjectid IS NOT NULL AND regardingobjectid.Id IS NOT NULL
+GROUP BY 1
+"""
+
+
+def task_completion_report(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Task outcomes per priority over the current version of every task, overdue as of ``as_of``."""
+    return act.task_completion_report(read_table(spark, data_dir, "crm_task"), as_of)
+
+
+TASK_COMPLETION_REPORT_SQL = """
+SELECT prioritycode, count(*)::BIGINT AS n_tasks,
+       count(*) FILTER (WHERE statecode = 1)::BIGINT AS n_completed,
+       count(*) FILTER (WHERE statecode = 2)::BIGINT AS n_cancelled,
+       count(*) FILTER (WHERE statecode = 0)::BIGINT AS n_open,
+       count(*) FILTER (WHERE statecode = 0 AND scheduledend < TIMESTAMPTZ '2024-02-01 00:00:00+00')::BIGINT AS n_overdue,
+       avg(percentcomplete) AS avg_percent_complete
+FROM (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY activityid ORDER BY modifiedon DESC) AS rn FROM crm_task) WHERE rn = 1)
+GROUP BY prioritycode
+"""
