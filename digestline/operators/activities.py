@@ -278,3 +278,25 @@ def task_completion_report(tasks: DataFrame, as_of) -> DataFrame:
         F.count_if((F.col("statecode") == 0) & (F.col("scheduledend") < as_of_c)).alias("n_overdue"),
         F.avg("percentcomplete").alias("avg_percent_complete"),
     )
+
+
+def email_response_times(emails: DataFrame, bucket_seconds: int = 86_400) -> DataFrame:
+    """Per incoming email (current version, linked): the first outgoing email to the same customer after it."""
+    from digestline.operators.timelines import first_after
+
+    latest = latest_export_rows(emails).where(is_linked() & F.col(f"{LINK}.Id").isNotNull()).select(
+        "activityid", F.col(f"{LINK}.Id").alias("customerId"), "createdon", "directioncode"
+    )
+    incoming = latest.where(F.col("directioncode") == F.lit(False)).select("activityid", "customerId", F.col("createdon").alias("received_at"))
+    outgoing = latest.where(F.col("directioncode") == F.lit(True)).select("customerId", F.col("createdon").alias("sent_at"))
+    answered = first_after(
+        incoming, outgoing, key="customerId", row_id="activityid", row_time="received_at", event_time="sent_at",
+        bucket_seconds=bucket_seconds,
+    )
+    return answered.select(
+        "activityid",
+        "customerId",
+        "received_at",
+        F.col("first_after").alias("first_reply_at"),
+        ((F.unix_micros("first_after") - F.unix_micros("received_at")) / F.lit(60_000_000)).alias("response_minutes"),
+    )

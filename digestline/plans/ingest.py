@@ -480,3 +480,20 @@ SELECT prioritycode, count(*)::BIGINT AS n_tasks,
 FROM (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY activityid ORDER BY modifiedon DESC) AS rn FROM crm_task) WHERE rn = 1)
 GROUP BY prioritycode
 """
+
+
+def email_response_times(spark: SparkSession, data_dir: str, bucket_seconds: int = 86_400) -> DataFrame:
+    """For every incoming customer email, when the first outgoing email to that customer followed it."""
+    return act.email_response_times(read_table(spark, data_dir, "crm_email"), bucket_seconds)
+
+
+EMAIL_RESPONSE_TIMES_SQL = """
+WITH l AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY activityid ORDER BY modifiedon DESC) AS rn FROM crm_email)
+           WHERE rn = 1 AND regardingobjectid IS NOT NULL AND regardingobjectid.Id IS NOT NULL),
+i AS (SELECT activityid, regardingobjectid.Id AS cid, createdon AS received_at FROM l WHERE directioncode = false),
+o AS (SELECT regardingobjectid.Id AS cid, createdon AS sent_at FROM l WHERE directioncode = true),
+m AS (SELECT i.activityid, min(o.sent_at) AS first_reply_at FROM i JOIN o ON o.cid = i.cid AND o.sent_at > i.received_at GROUP BY 1)
+SELECT i.activityid, i.cid AS "customerId", i.received_at, m.first_reply_at,
+       (epoch_us(m.first_reply_at) - epoch_us(i.received_at)) / 60000000.0 AS response_minutes
+FROM i LEFT JOIN m ON m.activityid = i.activityid
+"""
