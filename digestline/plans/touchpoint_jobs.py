@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from digestline import schemas
+from digestline.functions.text import fill_missing_text as fill
 from digestline.functions.times import entry_format, parse_entry_time
 from digestline.operators import merges, prompts
 from digestline.operators.identity import identity_groups
@@ -263,12 +264,13 @@ def top_customers_by_activity(spark: SparkSession, data_dir: str, k: int = 10) -
     """The k customer ids with the most touchpoints and their share of all rows."""
     tp = touchpoints(spark, data_dir)
     counts = tp.where(F.col("customerId").isNotNull()).groupBy("customerId").agg(F.count(F.lit(1)).alias("n_rows"))
-    total = tp.agg(F.count(F.lit(1)).alias("_all"))
     top = counts.orderBy(F.col("n_rows").desc(), F.col("customerId").asc()).limit(k)
     # The numbering runs over the k rows left after the distributed top-k.
     w = Window.orderBy(F.col("n_rows").desc(), F.col("customerId").asc())
-    return top.crossJoin(F.broadcast(total)).select(
-        F.row_number().over(w).alias("rank"), "customerId", "n_rows", (F.col("n_rows") / F.col("_all")).alias("share")
+    # The table's row count is one number, computed first and used as a literal.
+    total = tp.count()
+    return top.select(
+        F.row_number().over(w).alias("rank"), "customerId", "n_rows", (F.col("n_rows") / F.lit(total)).alias("share")
     )
 
 
@@ -318,8 +320,6 @@ SCAN_TABLE_SQL = "SELECT * FROM activity_touchpoints"
 
 def fill_missing_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Touchpoint text columns with NULL turned into ''."""
-    from digestline.functions.text import fill_missing_text as fill
-
     tp = touchpoints(spark, data_dir)
     return tp.select("activityid", *[fill(F.col(c)).alias(c) for c in ("regarding", "subject", "description")])
 
