@@ -33,18 +33,31 @@ def decode_events(events: DataFrame, body: T.StructType) -> DataFrame:
     )
 
 
+def landed_from_decoded(decoded: DataFrame, topic: str) -> DataFrame:
+    """Landed rows from events already decoded with ``decode_events``."""
+    ok = decoded.where("ok")
+    if topic == "feedback":
+        return ok.select("partition", "offset", "enqueued_time", *schemas.FEEDBACK_FIELDS)
+    return ok.select(F.col("key").alias("activityid"), "partition", "offset", "enqueued_time", *schemas.TOUCHPOINT_BODY_FIELDS)
+
+
+def malformed_from_decoded(decoded: DataFrame) -> DataFrame:
+    """Quarantine rows (the captured columns and ``reject_reason``) from decoded events."""
+    return (
+        decoded.where(~F.col("ok"))
+        .select(*schemas.CAPTURED_EVENT.fieldNames())
+        .withColumn("reject_reason", F.lit(schemas.MALFORMED_JSON))
+    )
+
+
 def landed_touchpoints(events: DataFrame) -> DataFrame:
     """Decodable topic-1 events as landed rows; ``activityid`` is the event key."""
-    decoded = decode_events(events, schemas.TOUCHPOINT_BODY).where("ok")
-    return decoded.select(
-        F.col("key").alias("activityid"), "partition", "offset", "enqueued_time", *schemas.TOUCHPOINT_BODY_FIELDS
-    )
+    return landed_from_decoded(decode_events(events, schemas.TOUCHPOINT_BODY), "touchpoints")
 
 
 def landed_feedback(events: DataFrame) -> DataFrame:
     """Decodable topic-2 events as landed rows."""
-    decoded = decode_events(events, schemas.FEEDBACK_BODY).where("ok")
-    return decoded.select("partition", "offset", "enqueued_time", *schemas.FEEDBACK_FIELDS)
+    return landed_from_decoded(decode_events(events, schemas.FEEDBACK_BODY), "feedback")
 
 
 def malformed_events(events: DataFrame, body: T.StructType = schemas.TOUCHPOINT_BODY) -> DataFrame:
