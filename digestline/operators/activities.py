@@ -52,12 +52,6 @@ def to_touchpoints(activities: DataFrame, run_ts: datetime | None = None, style:
     )
 
 
-def with_event_body(touchpoints: DataFrame) -> DataFrame:
-    """Add the compact JSON body and its UTF-8 size."""
-    body = encode_body(*schemas.TOUCHPOINT_BODY_FIELDS)
-    return touchpoints.withColumn("body", body).withColumn("body_bytes", F.octet_length("body"))
-
-
 def classify_activities(
     activities: DataFrame, run_ts: datetime | None = None, max_event_bytes: int = 1_048_576, style: str = "iso"
 ) -> DataFrame:
@@ -66,28 +60,17 @@ def classify_activities(
     The reason is 'unlinked' without a link, 'oversized' when the body is
     larger than ``max_event_bytes``, else NULL (the row is published).
     """
-    fields = touchpoint_columns(run_ts, style)
-    out = activities.select(
-        "*",
-        *[f.alias(f"_tp_{name}") for f, name in zip(fields, schemas.TOUCHPOINT_BODY_FIELDS)],
-    )
-    body = F.to_json(
-        F.struct(*[F.col(f"_tp_{n}").alias(n) for n in schemas.TOUCHPOINT_BODY_FIELDS]),
-        {"ignoreNullFields": "false"},
-    )
-    out = out.withColumn("body", F.when(is_linked(), body))
-    out = out.withColumn("body_bytes", F.octet_length("body"))
-    reason = (
-        F.when(~is_linked(), F.lit(schemas.UNLINKED))
-        .when(F.col("body_bytes") > F.lit(max_event_bytes), F.lit(schemas.OVERSIZED))
+    body = encode_body(*touchpoint_columns(run_ts, style))
+    out = activities.withColumn("body", F.when(is_linked(), body)).withColumn("body_bytes", F.octet_length("body"))
+    reason = F.when(~is_linked(), F.lit(schemas.UNLINKED)).when(
+        F.col("body_bytes") > F.lit(max_event_bytes), F.lit(schemas.OVERSIZED)
     )
     return out.withColumn("reject_reason", reason)
 
 
 def rejected_rows(classified: DataFrame) -> DataFrame:
     """Quarantine rows: the input columns plus ``reject_reason``."""
-    drop = [c for c in classified.columns if c.startswith("_tp_")] + ["body", "body_bytes"]
-    return classified.where(F.col("reject_reason").isNotNull()).drop(*drop)
+    return classified.where(F.col("reject_reason").isNotNull()).drop("body", "body_bytes")
 
 
 def published_events(classified: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
