@@ -86,7 +86,9 @@ def assemble_blocks(
     ``greatest`` names a column, its maximum over all rows of the group as
     ``greatest`` (computed in the same two aggregation levels).
     """
-    item = F.when(use, F.struct(_sort_key(F.col("activityid"), F.col("description")).alias("k"), block(F.col("description"), label).alias("b")))
+    # Items carry the description once, inside the sort key; blocks are
+    # built after sorting.
+    item = F.when(use, _sort_key(F.col("activityid"), F.col("description")))
     extra1 = [F.max(greatest).alias("_g")] if greatest else []
     level1 = rows.groupBy(key, _chunk(F.col("activityid")).alias("chunk")).agg(
         F.array_sort(F.collect_list(item)).alias("items"), F.count_if(use).alias("n"), *extra1
@@ -94,7 +96,7 @@ def assemble_blocks(
     level1 = level1.select(
         key,
         "chunk",
-        F.array_join(F.transform("items", lambda x: x["b"]), "").alias("part"),
+        F.array_join(F.transform("items", lambda x: block(x["desc"], label)), "").alias("part"),
         "n",
         *(["_g"] if greatest else []),
     )
@@ -182,17 +184,14 @@ def build_prompts_capped(touchpoints: DataFrame, max_messages: int = 50, label:
     )
     kept = named.withColumn("_rn", F.row_number().over(latest_first)).where(F.col("_rn") <= max_messages)
     item = F.struct(
-        F.struct(
-            F.col("ts").isNotNull().alias("parsed"),
-            F.col("ts").alias("ts"),
-            F.col("activityid").isNull().alias("id_null"),
-            F.col("activityid").alias("id"),
-            F.coalesce(F.col("description"), F.lit("")).alias("desc"),
-        ).alias("k"),
-        block(F.col("description"), label).alias("b"),
+        F.col("ts").isNotNull().alias("parsed"),
+        F.col("ts").alias("ts"),
+        F.col("activityid").isNull().alias("id_null"),
+        F.col("activityid").alias("id"),
+        F.coalesce(F.col("description"), F.lit("")).alias("desc"),
     )
     bodies = kept.groupBy("regarding").agg(
-        F.array_join(F.transform(F.array_sort(F.collect_list(item)), lambda x: x["b"]), "").alias("body"),
+        F.array_join(F.transform(F.array_sort(F.collect_list(item)), lambda x: block(x["desc"], label)), "").alias("body"),
         F.count(F.lit(1)).alias("n_used"),
     )
     totals = rows.groupBy("regarding").agg(F.max("customerId").alias("customerId"), F.count_if(F.col("regarding").isNotNull()).alias("n_messages"))
