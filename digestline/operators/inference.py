@@ -43,7 +43,7 @@ class HttpChatClient:
     """Chat-completions client for an OpenAI-compatible HTTP endpoint.
 
     ``url`` is the full completions URL and ``headers`` carries the
-    caller's credentials. Untested here: no endpoint is reachable.
+    caller's credentials.
     """
 
     def __init__(self, url: str, headers: dict[str, str], timeout: float = 60.0):
