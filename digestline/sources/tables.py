@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from digestline import schemas
@@ -74,3 +75,21 @@ def read_warehouse_table(
         numPartitions=num_partitions,
         properties=props,
     )
+
+
+def read_topic_stream(spark: SparkSession, kafka_options: dict[str, str]) -> DataFrame:
+    """A Kafka topic as a stream of captured events ``(key, value, partition, offset, enqueued_time)``.
+
+    ``kafka_options`` carries ``kafka.bootstrap.servers``, ``subscribe`` and
+    any security settings. The result has the shape of the topic captures,
+    so the landing, dedupe and windowed jobs' building blocks accept it.
+    Needs the Kafka connector on the classpath.
+    """
+    raw = spark.readStream.format("kafka").options(**kafka_options).load()
+    return raw.select(
+        F.col("key").cast("string").alias("key"),
+        F.col("value"),
+        F.col("partition").cast("int").alias("partition"),
+        F.col("offset").cast("long").alias("offset"),
+        F.col("timestamp").alias("enqueued_time"),
+    )
