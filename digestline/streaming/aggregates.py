@@ -24,52 +24,69 @@ from digestline.streaming.common import (
 )
 
 
-def _run_update(agg: DataFrame, root: str):
-    run_available_now(agg.writeStream.outputMode("update").foreachBatch(versioned_sink(f"{root}/versions")), f"{root}/checkpoint")
-    return agg.schema
-
-
-def touchpoint_volume_windows(spark: SparkSession, data_dir: str, delay: str = DEFAULT_DELAY, root: str | None = None) -> DataFrame:
-    """Topic-1 events and bytes per tumbling UTC hour of enqueue time."""
-    root = root or run_folder(spark, "touchpoint_volume_windows")
-    positions = distinct_positions_stream(read_table_stream(spark, data_dir, "touchpoint_stream"), delay)
+def volume_windows(events: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
+    """Streaming transform: events and bytes per tumbling UTC hour of enqueue time."""
+    positions = distinct_positions_stream(events, delay)
     agg = positions.groupBy(F.window("enqueued_time", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("n_events"),
         F.count_if(F.col("key").isNotNull()).alias("n_keyed"),
         F.sum(F.coalesce(F.octet_length("value"), F.lit(0))).cast("long").alias("n_bytes"),
     )
-    schema = _run_update(agg.select(F.col("w.start").alias("window_start"), "n_events", "n_keyed", "n_bytes"), root)
-    return read_latest_versions(spark, f"{root}/versions", ["window_start"], ["window_start", "n_events", "n_keyed", "n_bytes"], schema)
+    return agg.select(F.col("w.start").alias("window_start"), "n_events", "n_keyed", "n_bytes")
 
 
-def daily_customer_activity_stream(spark: SparkSession, data_dir: str, delay: str = DEFAULT_DELAY, root: str | None = None) -> DataFrame:
-    """Topic-1 events per body customer id and UTC day of arrival."""
-    root = root or run_folder(spark, "daily_customer_activity")
-    positions = distinct_positions_stream(read_table_stream(spark, data_dir, "touchpoint_stream"), delay)
-    landed = ev.landed_touchpoints(positions).where(F.col("customerId").isNotNull())
+def daily_customer_activity(events: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
+    """Streaming transform: topic-1 events per body customer id and UTC day of arrival."""
+    landed = ev.landed_touchpoints(distinct_positions_stream(events, delay)).where(F.col("customerId").isNotNull())
     agg = landed.groupBy(F.window("enqueued_time", "1 day").alias("w"), "customerId").agg(
         F.count(F.lit(1)).alias("n_events"), F.count_if(F.col("activityid").isNotNull()).alias("n_keyed")
     )
-    schema = _run_update(agg.select(utc_day(F.col("w.start")).alias("day"), "customerId", "n_events", "n_keyed"), root)
-    return read_latest_versions(spark, f"{root}/versions", ["day", "customerId"], ["day", "customerId", "n_events", "n_keyed"], schema)
+    return agg.select(utc_day(F.col("w.start")).alias("day"), "customerId", "n_events", "n_keyed")
 
 
-def stream_customer_rollup(spark: SparkSession, data_dir: str, delay: str = DEFAULT_DELAY, root: str | None = None) -> DataFrame:
-    """Per-name rollup of topic-1 events, kept current instead of recomputed."""
-    root = root or run_folder(spark, "stream_customer_rollup")
-    positions = distinct_positions_stream(read_table_stream(spark, data_dir, "touchpoint_stream"), delay)
-    landed = ev.landed_touchpoints(positions)
-    agg = landed.groupBy("regarding").agg(
+def rollup_stream(events: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
+    """Streaming transform: the per-name rollup of topic-1 events."""
+    landed = ev.landed_touchpoints(distinct_positions_stream(events, delay))
+    return landed.groupBy("regarding").agg(
         F.count(F.lit(1)).alias("n_events"),
         F.max("description").alias("description"),
         F.max("customerId").alias("customerId"),
     )
-    schema = _run_update(agg, root)
-    return read_latest_versions(
-        spark, f"{root}/versions", ["regarding"], ["regarding", "n_events", "description", "customerId"], schema
+
+
+def run_versioned(agg: DataFrame, root: str, processing_time: str | None = None):
+    """Write a streaming aggregate in update mode to ``root/versions``; see ``read_latest_versions``."""
+    return run_available_now(
+        agg.writeStream.outputMode("update").foreachBatch(versioned_sink(f"{root}/versions")),
+        f"{root}/checkpoint",
+        processing_time,
     )
 
 
+def touchpoint_volume_windows(spark: SparkSession, data_dir: str, delay: str = DEFAULT_DELAY, root: str | None = None) -> DataFrame:
+    """Topic-1 events and bytes per tumbling UTC hour of enqueue time."""
+    root = root or run_folder(spark, "touchpoint_volume_windows")
+    agg = volume_windows(read_table_stream(spark, data_dir, "touchpoint_stream"), delay)
+    run_versioned(agg, root)
+    return read_latest_versions(spark, f"{root}/versions", ["window_start"], agg.columns, agg.schema)
+
+
+def daily_customer_activity_stream(spark: SparkSession, data_dir: str, delay: str = DEFAULT_DELAY, root: str | None = None) -> DataFrame:
+    """Topic-1 events per body customer id and UTC day of arrival."""
+    root = root or run_folder(spark, "daily_customer_activity")
+    agg = daily_customer_activity(read_table_stream(spark, data_dir, "touchpoint_stream"), delay)
+    run_versioned(agg, root)
+    return read_latest_versions(spark, f"{root}/versions", ["day", "customerId"], agg.columns, agg.schema)
+
+
+def stream_customer_rollup(spark: SparkSession, data_dir: str, delay: str = DEFAULT_DELAY, root: str | None = None) -> DataFrame:
+    """Per-name rollup of topic-1 events, kept current instead of recomputed."""
+    root = root or run_folder(spark, "stream_customer_rollup")
+    agg = rollup_stream(read_table_stream(spark, data_dir, "touchpoint_stream"), delay)
+    run_versioned(agg, root)
+    return read_latest_versions(spark, f"{root}/versions", ["regarding"], agg.columns, agg.schema)
+
+
 _POSITIONS = 'SELECT DISTINCT ON (partition, "offset") * FROM touchpoint_stream'
 
 TOUCHPOINT_VOLUME_WINDOWS_SQL = f"""
