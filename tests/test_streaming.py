@@ -93,3 +93,24 @@ def test_landing_runs_continuously(spark, scratch):
     finally:
         query.stop()
     assert spark.read.parquet(os.path.join(root, "table")).count() == 5
+
+
+def test_stream_ingest_restart_publishes_nothing_twice(spark, sf0001, scratch):
+    import shutil
+
+    from digestline.streaming import ingest as stream_ingest
+
+    src = os.path.join(scratch, "exports")
+    os.makedirs(src)
+    for name in ("crm_email", "crm_task", "crm_phonecall"):
+        shutil.copy(os.path.join(sf0001, f"{name}.parquet"), os.path.join(src, f"{name}.parquet"))
+    root = os.path.join(scratch, "ingest")
+    first = stream_ingest.stream_ingest_activities(spark, src, root=root).count()
+    again = stream_ingest.stream_ingest_activities(spark, src, root=root).count()
+    assert first == again > 0
+    # A later export file of one type arrives; only its rows are added.
+    shutil.copy(os.path.join(sf0001, "crm_task.parquet"), os.path.join(src, "crm_task-0002.parquet"))
+    linked_tasks = spark.read.parquet(os.path.join(sf0001, "crm_task.parquet")).where("regardingobjectid IS NOT NULL").count()
+    assert stream_ingest.stream_ingest_activities(spark, src, root=root).count() == first + linked_tasks
+    counts = spark.read.parquet(os.path.join(root, "counts")).collect()
+    assert all(r.n_read == r.n_published + r.n_rejected for r in counts)
