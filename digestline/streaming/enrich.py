@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from digestline import schemas
 from digestline.operators import events as ev
-from digestline.operators import inference, prompts
-from digestline.plans.enrich import enrich_prompts
+from digestline.operators import inference
+from digestline.plans.enrich import enrich_prompts, name_prompts
 from digestline.sources.tables import read_table, read_table_stream
 from digestline.sources.workspace import run_folder
 from digestline.streaming.common import (
@@ -39,8 +39,14 @@ def stream_enrich(
     chat_factory: Callable[[], inference.ChatClient],
     image_factory: Callable[[], inference.ImageClient],
     processing_time: str | None = None,
+    max_messages: int | None = None,
+    max_prompt_chars: int | None = None,
 ):
-    """Run the re-enrichment over a topic-1 stream; see the module docstring."""
+    """Run the re-enrichment over a topic-1 stream; see the module docstring.
+
+    ``max_messages`` and ``max_prompt_chars`` bound what one call may send,
+    as in the batch enrichment.
+    """
     spark = table.sparkSession
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -56,10 +62,10 @@ def stream_enrich(
         touched = landed.where(F.col("regarding").isNotNull()).select("regarding").distinct()
         so_far = spark.read.schema(schemas.TOUCHPOINT_TABLE).parquet(f"{root}/landed").select(*TOUCHPOINT_COLUMNS)
         history = table.select(*TOUCHPOINT_COLUMNS).unionByName(so_far).join(touched, "regarding", "left_semi")
-        built = prompts.build_prompts(history)
+        built = name_prompts(history, max_messages)
         published = enrich_prompts(
             built, batch_folder(f"{root}/runs", batch_id), chat_factory=chat_factory, image_factory=image_factory,
-            store_root=f"{root}/store",
+            store_root=f"{root}/store", max_prompt_chars=max_prompt_chars,
         )
         write_batch(published, f"{root}/feedback", batch_id)
 
