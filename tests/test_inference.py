@@ -35,7 +35,9 @@ def test_failures_stay_per_row_and_reruns_call_only_missing(spark, scratch):
     os.makedirs(log)
     store = os.path.join(scratch, "store")
     rows = [("A", "A", "1", 1, "h\nalpha"), ("B", "B", "2", 1, "h\nFAIL"), (None, "", "3", 0, "h\n"), ("C", "C", "4", 2, "h\ngamma")]
-    factory = lambda: CountingChat(log)
+    def factory():
+        return CountingChat(log)
+
     out = {r.Customer: r for r in inference.summarize(_prompts(spark, rows), store_path=store, client_factory=factory, model="m", retries=1, threads=2, partitions=2).collect()}
     assert out["A"].GeneratedText == "alpha" and out["A"].error is None
     assert out["B"].GeneratedText is None and "refused" in out["B"].error

@@ -74,7 +74,9 @@ def test_activity_state_merge_is_exact_and_idempotent(spark, sf001, scratch):
     first = ig.latest_activity_versions(spark, sf001)
     state = os.path.dirname(first.inputFiles()[0].replace("file:", "")).rsplit("/current", 1)[0]
     again = ig.latest_activity_versions(spark, sf001, state_path=state)
-    key = lambda r: (r.activity_type, r.activityid, r.n_versions, str(r.modifiedon))
+    def key(r):
+        return (r.activity_type, r.activityid, r.n_versions, str(r.modifiedon))
+
     assert sorted(map(key, again.collect())) == sorted(map(key, first.collect()))
 
 

@@ -47,7 +47,9 @@ def test_landing_restart_adds_nothing_and_new_files_land(spark, scratch):
 def test_stream_dedupe_equals_batch(spark, sf001, scratch):
     streamed = dedupe.dedupe_touchpoint_stream(spark, sf001, root=os.path.join(scratch, "dd"))
     batch = dedupe.dedupe_touchpoints_batch(spark, sf001)
-    key = lambda r: (r.partition, r.offset)
+    def key(r):
+        return (r.partition, r.offset)
+
     assert sorted(map(key, streamed.collect())) == sorted(map(key, batch.collect()))
     positions = ev.distinct_positions(read_table(spark, sf001, "touchpoint_stream")).count()
     assert streamed.count() <= positions
