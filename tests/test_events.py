@@ -81,6 +81,7 @@ def test_dedupe_touchpoints_counts_copies(spark):
 
 
 def test_validation_report_statuses(spark):
+    # Made-up feedback events; the last body is truncated on purpose.
     fb = [
         (None, b'{"Customer":"A","customerId":"1","GeneratedText":"t","imageUrl":"u"}', 0, 1, T0),
         (None, b'{"Customer":"A","customerId":"1","GeneratedText":"t","imageUrl":""}', 0, 2, T0),
