@@ -33,7 +33,7 @@ def ingest_stream(
     """Publish each micro-batch of new export rows; quarantine and count per batch.
 
     Topic, quarantine and counts are written per micro-batch id, so a
-    restart that replays the last batch replaces its own output and
+    restart that replays the last batch finds its output committed and
     publishes nothing twice.
     """
 
