@@ -25,3 +25,9 @@ def words(text: Column) -> Column:
 
 def lower_ascii(text: Column) -> Column:
     return F.translate(text, UPPER, LOWER)
+
+
+def run_hashes(text_words: Column, length: int) -> Column:
+    """A hash of the ``length`` words from each word on; fewer words in all give one hash."""
+    starts = F.sequence(F.lit(0), F.greatest(F.size(text_words) - length, F.lit(0)))
+    return F.transform(starts, lambda i: F.xxhash64(*[F.get(text_words, i + j) for j in range(length)]))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from digestline.llm.columns import SPACES, let, words
+from digestline.llm.columns import SPACES, let, run_hashes, words
 from digestline.sources.sinks import write_then_read
 from digestline.sources.workspace import run_folder
 
@@ -25,7 +25,7 @@ MAX_HOST_RATE = 0.5
 
 
 def repeated_words(text_words: Column) -> Column:
-    """How many words lie in a window of WINDOW words that the text holds more than once."""
+    """How many of the words lie in a window of WINDOW words that the text holds more than once."""
 
     def covered(windows: Column) -> Column:
         # Equal windows are neighbours once sorted by hash; their positions, in text order, give the covered words.
@@ -40,29 +40,30 @@ def repeated_words(text_words: Column) -> Column:
         start = F.struct(F.lit(-WINDOW).alias("last"), F.lit(0).alias("n"))
         return F.aggregate(F.array_sort(F.array_compact(found)), start, step, lambda seen: seen.n)
 
-    def counted(w: Column) -> Column:
-        windows = F.transform(F.sequence(F.lit(1), F.size(w) - (WINDOW - 1)), lambda i: F.xxhash64(F.slice(w, i, WINDOW)))
-        repeats = let(windows, lambda h: F.when(F.size(F.array_distinct(h)) == F.size(h), 0).otherwise(covered(h)))
-        return F.when(F.size(w) <= WINDOW, 0).otherwise(repeats)
-
-    return let(text_words, counted)
+    return let(
+        run_hashes(text_words, WINDOW),
+        lambda windows: F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(covered(windows)),
+    )
 
 
 def text_failed(n_words: Column, n_repeated: Column) -> Column:
     return (n_words < MIN_WORDS) | (100 * n_repeated > MAX_REPEATED * n_words)
 
 
-def measures(text: Column) -> dict[str, Column]:
-    """What the rules look at, each a whole number; a null text has no words."""
+def word_measures(text: Column) -> Column:
+    """``n_words`` and ``n_repeat_words`` of a text; a null text has no words."""
+    return let(words(text), lambda w: F.struct(F.size(w).alias("n_words"), repeated_words(w).alias("n_repeat_words")))
+
+
+def text_measures(text: Column) -> dict[str, Column]:
+    """The other measures, each a whole number."""
     text = F.coalesce(text, F.lit(""))
     without = lambda chars: F.length(F.translate(text, chars, ""))
     lines = F.filter(F.split(text, "\n", -1), lambda line: F.translate(line, SPACES, "") != "")
     found = {
-        "n_words": F.size(words(text)),
         "word_chars": without(SPACES),
         "n_symbols": F.length(text) - without(SYMBOLS),
         "n_dup_lines": let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))),
-        "n_repeat_words": repeated_words(words(text)),
     }
     return {name: value.cast("long") for name, value in found.items()}
 
@@ -97,19 +98,23 @@ def judge_documents(
     and ``kept``. Repeated rows each get their verdict, an empty table gives no
     rows, and other columns of ``docs`` are left out.
     """
+    text = F.col(text_col)
     measured = docs.select(
-        F.col(id_col).alias("id"), F.col(host_col).alias("host"), *[v.alias(k) for k, v in measures(F.col(text_col)).items()]
+        F.col(id_col).alias("id"),
+        F.col(host_col).alias("host"),
+        F.explode(F.array(word_measures(text))).alias("words"),  # computed once for all that use it below
+        *[v.alias(k) for k, v in text_measures(text).items()],
     )
-    judged = measured.withColumn("failed", text_failed(F.col("n_words"), F.col("n_repeat_words")))
+    judged = measured.select("*", "words.*", text_failed(F.col("words.n_words"), F.col("words.n_repeat_words")).alias("failed"))
     judged = write_then_read(judged, run_folder(docs.sparkSession, "host_rules"))
     hosts = host_verdicts(judged, max_rate).select(F.col("host").alias("of"), "host_kept")
     return judged.join(hosts, F.col("host").eqNullSafe(F.col("of"))).select(
         F.col("id").alias(id_col),
-        "n_words",
+        F.col("n_words").cast("long").alias("n_words"),
         "word_chars",
         "n_symbols",
         "n_dup_lines",
-        "n_repeat_words",
+        F.col("n_repeat_words").cast("long").alias("n_repeat_words"),
         F.col("failed").alias("base_failed"),
         (~F.col("failed") & F.col("host_kept")).alias("kept"),
     )
@@ -120,7 +125,7 @@ def keep_good_documents(
 ) -> DataFrame:
     """The rows of ``docs`` that pass both the text's and the host's verdict, with all their columns."""
     text = F.col(text_col)
-    failed = let(words(text), lambda w: text_failed(F.size(w), repeated_words(w)))
+    failed = let(word_measures(text), lambda m: text_failed(m.n_words, m.n_repeat_words))
     judged = docs.select(F.struct("*").alias("row"), F.col(host_col).alias("host"), failed.alias("failed"))
     hosts = host_verdicts(judged.select("host", "failed"), max_rate)
     good = hosts.where("host_kept").select(F.col("host").alias("of"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from digestline.llm.columns import let, words
+from digestline.llm.columns import let, run_hashes, words
 
 PHRASE = 3
 #: A power of two.
@@ -55,8 +55,7 @@ def signature(text: Column) -> Column:
     """
 
     def runs(w: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(w) - (PHRASE - 1), F.lit(1)))
-        return F.array_sort(F.transform(starts, lambda i: _placed(F.xxhash64(F.slice(w, i, PHRASE)), i)))
+        return F.array_sort(F.transform(run_hashes(w, PHRASE), _placed))
 
     bin_of = lambda x: F.shiftrightunsigned(x, 64 - BIN_BITS)
     place = lambda x: x.bitwiseAND((1 << PLACE_BITS) - 1)

@@ -132,7 +132,8 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
     """
     text = F.col(text_col)
     rows = docs.select(F.struct("*").alias("row"), text.alias("text"))
-    personal = F.coalesce(F.regexp_like("text", F.lit(ANY)), F.lit(False))
+    likely = text.rlike("[@0-9]") | text.rlike(PATTERNS["name"])  # cheap, and every kind has one of these
+    personal = F.coalesce(likely & text.rlike(ANY), F.lit(False))
     clean = rows.where(~personal).select("row", "text", F.lit(0).cast("long").alias("n_replaced"))
     rows = rows.where(personal).withColumn("text_key", F.md5("text"))
 
