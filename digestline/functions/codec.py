@@ -29,30 +29,43 @@ def body_text(value: Column) -> Column:
 
 
 CORRUPT = "_corrupt"
+STRICT = {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_body(value: Column, schema: T.StructType) -> Column:
-    """One JSON parse of the body into the schema plus a corrupt-record field.
+    """One strict JSON parse of the body; read it with ``parsed_ok`` and ``parsed_fields``.
 
-    The struct is NULL for NULL, empty or invalid UTF-8 bodies; ``_corrupt``
-    holds the text of bodies that are not a JSON object (invalid JSON,
-    arrays, scalars).
+    The body is parsed as the only element of a list that a closing field
+    follows, so text after the object, or a second object, is an error.
     """
-    fields = T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType())])
-    return F.from_json(body_text(value), fields, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
+    around = T.StructType(
+        [
+            T.StructField("body", T.ArrayType(schema)),
+            T.StructField("end", T.IntegerType()),
+            T.StructField(CORRUPT, T.StringType()),
+        ]
+    )
+    return F.from_json(F.concat(F.lit('{"body":['), body_text(value), F.lit('],"end":1}')), around, STRICT)
 
 
 def parsed_ok(parsed: Column) -> Column:
     """True when a parsed body is one JSON object."""
-    return F.coalesce(parsed.isNotNull() & parsed[CORRUPT].isNull(), F.lit(False))
+    one = (F.size(parsed["body"]) == 1) & F.get(parsed["body"], F.lit(0)).isNotNull() & (parsed["end"] == 1)
+    return F.coalesce(parsed[CORRUPT].isNull() & one, F.lit(False))
+
+
+def parsed_fields(parsed: Column) -> Column:
+    """The fields of a parsed body as a struct."""
+    return F.get(parsed["body"], F.lit(0))
 
 
 def is_decodable(value: Column) -> Column:
     """True when the body is non-NULL UTF-8 holding one JSON object."""
-    return F.coalesce(F.json_object_keys(body_text(value)).isNotNull(), F.lit(False))
+    return parsed_ok(parse_body(value, T.StructType([T.StructField("entryTime", T.StringType())])))
 
 
 def decode_body(value: Column, schema: T.StructType) -> Column:
     """Struct of the schema's string fields, NULL when not decodable."""
     parsed = parse_body(value, schema)
-    return F.when(parsed_ok(parsed), F.struct(*[parsed[f.name].alias(f.name) for f in schema.fields]))
+    fields = parsed_fields(parsed)
+    return F.when(parsed_ok(parsed), F.struct(*[fields[f.name].alias(f.name) for f in schema.fields]))

@@ -91,18 +91,14 @@ def strip_descriptions(activities: DataFrame) -> DataFrame:
 
 def activity_counts(activities: DataFrame) -> DataFrame:
     """Rows read per type, linked and unlinked, plus an 'all' total row."""
-    counted = activities.rollup("activity_type").agg(
+    per_type = activities.groupBy("activity_type").agg(
         F.count(F.lit(1)).alias("n_read"),
         F.count_if(is_linked()).alias("n_linked"),
         F.count_if(~is_linked()).alias("n_unlinked"),
-        F.grouping("activity_type").alias("_total"),
-    )
-    return counted.select(
-        F.when(F.col("_total") == 1, F.lit("all")).otherwise(F.col("activity_type")).alias("activity_type"),
-        "n_read",
-        "n_linked",
-        "n_unlinked",
     )
+    numbers = ["n_read", "n_linked", "n_unlinked"]
+    total = per_type.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in numbers])  # one row, also without activities
+    return per_type.unionByName(total.select(F.lit("all").alias("activity_type"), *numbers))
 
 
 def validate_exports(activities: DataFrame) -> DataFrame:
@@ -131,7 +127,8 @@ def validate_exports(activities: DataFrame) -> DataFrame:
         F.sum("null_description").alias("n_null_description"),
         F.sum("bad_dates").alias("n_bad_dates"),
     )
-    return per_type.select(
+    types = activities.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, schemas.ACTIVITY_TYPES))).alias("activity_type"))
+    return types.join(per_type, "activity_type", "left").na.fill(0).select(
         "activity_type",
         F.col("n_rows").cast("long").alias("n_rows"),
         "n_activities",

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from digestline import schemas
-from digestline.functions.codec import parse_body, parsed_ok
+from digestline.functions.codec import parse_body, parsed_fields, parsed_ok
 from digestline.functions.times import parse_entry_time, utc_day
 
 POSITION = ["partition", "offset"]
@@ -29,7 +29,7 @@ def decode_events(events: DataFrame, body: T.StructType) -> DataFrame:
     parsed = events.withColumn("_p", parse_body(F.col("value"), body))
     ok = parsed_ok(F.col("_p"))
     return parsed.select(
-        *events.columns, ok.alias("ok"), *[F.when(ok, F.col(f"_p.{f.name}")).alias(f.name) for f in body.fields]
+        *events.columns, ok.alias("ok"), *[F.when(ok, parsed_fields(F.col("_p"))[f.name]).alias(f.name) for f in body.fields]
     )
 
 

@@ -1,11 +1,8 @@
 """Identity groups: connected components of customer ids and display names.
 
 Ids and names are the two sides of a bipartite graph; each touchpoint row
-with both joins them by an edge. Components are found by min-label
-propagation with joins and aggregates: every iteration moves the least id
-one id-name-id hop further and then lets each id adopt its label's label
-(pointer jumping), and a checkpoint cuts the lineage so the plan stays flat
-however many iterations the widest component needs.
+with both joins them by an edge. Node texts start with their side, ids
+before names, so the least node of a component is its least id.
 """
 
 from __future__ import annotations
@@ -13,61 +10,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from digestline.sources.workspace import checkpoint_root
+from digestline.operators.components import component_labels
 
+ID, NAME = "i:", "n:"
 
-def identity_groups(touchpoints: DataFrame, max_iterations: int = 100) -> DataFrame:
+
+def identity_groups(touchpoints: DataFrame) -> DataFrame:
     """One row per non-NULL customer id: least id of its component, ids and names in it."""
-    spark = touchpoints.sparkSession
-    checkpoint_root(spark)
-    edges = (
-        touchpoints.where(F.col("customerId").isNotNull() & F.col("regarding").isNotNull())
-        .select("customerId", "regarding")
-        .distinct()
-        .checkpoint()
+    edges = touchpoints.select(
+        F.concat(F.lit(ID), "customerId").alias("a"), F.concat(F.lit(NAME), "regarding").alias("b")
     )
-    labels = edges.select("customerId").distinct().withColumn("label", F.col("customerId"))
-    for _ in range(max_iterations):
-        name_label = edges.join(labels, "customerId").groupBy("regarding").agg(F.min("label").alias("label"))
-        hop = edges.join(name_label, "regarding").groupBy("customerId").agg(F.min("label").alias("label"))
-        # Pointer jumping: a label is itself an id of the same component, so
-        # each id may also take its label's label; long chains then close in
-        # a logarithmic number of iterations.
-        new_labels = (
-            hop.alias("a")
-            .join(hop.alias("b"), F.col("a.label") == F.col("b.customerId"), "left")
-            .select(
-                F.col("a.customerId").alias("customerId"),
-                F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"),
-            )
-            .checkpoint()
-        )
-        changed = (
-            new_labels.alias("n")
-            .join(labels.alias("o"), "customerId")
-            .where(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        labels = new_labels
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"identity groups did not converge in {max_iterations} iterations")
-    name_label = edges.join(labels, "customerId").groupBy("regarding").agg(F.min("label").alias("label"))
-    sizes_ids = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_ids"))
-    sizes_names = name_label.groupBy("label").agg(F.count(F.lit(1)).alias("group_names"))
-    all_ids = touchpoints.where(F.col("customerId").isNotNull()).select("customerId").distinct()
-    out = (
-        all_ids.join(labels, "customerId", "left")
-        .withColumn("group_id", F.coalesce("label", "customerId"))
-        .drop("label")
-        .join(sizes_ids.withColumnRenamed("label", "group_id"), "group_id", "left")
-        .join(sizes_names.withColumnRenamed("label", "group_id"), "group_id", "left")
+    labels = component_labels(edges)
+    sizes = labels.groupBy("component").agg(
+        F.count_if(F.col("node").startswith(ID)).alias("group_ids"), F.count_if(F.col("node").startswith(NAME)).alias("group_names")
     )
-    return out.select(
+    text = lambda node: F.substr(F.col(node), F.lit(len(ID) + 1))
+    groups = labels.where(F.col("node").startswith(ID)).join(sizes, "component")
+    groups = groups.select(text("node").alias("customerId"), text("component").alias("group_id"), "group_ids", "group_names")
+    ids = touchpoints.where(F.col("customerId").isNotNull()).select("customerId").distinct()
+    return ids.join(groups, "customerId", "left").select(
         "customerId",
-        "group_id",
+        F.coalesce("group_id", "customerId").alias("group_id"),
         F.coalesce("group_ids", F.lit(1)).cast("long").alias("group_ids"),
         F.coalesce("group_names", F.lit(0)).cast("long").alias("group_names"),
     )

@@ -24,7 +24,7 @@ HEADER_PREFIX = "This is the email which the customer "
 HEADER_SUFFIX = 'has sent:\n".\n Please very briefly summarize this customer emails in a paragraph of 30 words or less.\n'
 BLOCK_LABEL = "Email:\n"
 
-CHUNK_PREFIX_CHARS = 2
+CHUNK_PREFIX_CHARS, CHUNK_TEXT_CHARS = 2, 12
 
 
 def header(name: Column, prefix: str = HEADER_PREFIX, suffix: str = HEADER_SUFFIX) -> Column:
@@ -72,9 +72,12 @@ def _sort_key(activityid: Column, description: Column) -> Column:
     )
 
 
-def _chunk(activityid: Column) -> Column:
-    """Order-preserving chunk of the sort key: NULL flag and an id prefix."""
-    return F.struct(activityid.isNull().alias("id_null"), F.substring(activityid, 1, CHUNK_PREFIX_CHARS).alias("p"))
+def _chunk(activityid: Column, description: Column) -> Column:
+    """Order-preserving chunk of the sort key: NULL flag, then a prefix of the id, or of the text without one."""
+    text = F.substring(F.coalesce(description, F.lit("")), 1, CHUNK_TEXT_CHARS)
+    return F.struct(
+        activityid.isNull().alias("id_null"), F.coalesce(F.substring(activityid, 1, CHUNK_PREFIX_CHARS), text).alias("p")
+    )
 
 
 def assemble_blocks(
@@ -90,7 +93,7 @@ def assemble_blocks(
     # built after sorting.
     item = F.when(use, _sort_key(F.col("activityid"), F.col("description")))
     extra1 = [F.max(greatest).alias("_g")] if greatest else []
-    level1 = rows.groupBy(key, _chunk(F.col("activityid")).alias("chunk")).agg(
+    level1 = rows.groupBy(key, _chunk(F.col("activityid"), F.col("description")).alias("chunk")).agg(
         F.array_sort(F.collect_list(item)).alias("items"), F.count_if(use).alias("n"), *extra1
     )
     level1 = level1.select(

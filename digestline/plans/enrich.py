@@ -21,13 +21,18 @@ from digestline.operators.batching import assign_batches
 from digestline.plans.common import MAX_BATCH_BYTES, MAX_EVENT_BYTES
 from digestline.sources import sinks
 from digestline.sources.tables import read_table
-from digestline.sources.workspace import run_folder
+from digestline.sources.workspace import checkpoint_root, run_folder
 
 CHAT_MODEL = "gpt-35-turbo"
 IMAGE_MODEL = "dall-e-3"
 SUMMARY_COLUMNS = ["regarding", "Customer", "customerId", "n_messages", "GeneratedText", "error"]
 
 
+def model_store(spark: SparkSession) -> str:
+    """Where answers are kept by default: one folder for all runs, so that none is asked for twice."""
+    return f"{checkpoint_root(spark)}/digestline/model_store"
+
+
 def summarize_prompts(
     prompt_rows: DataFrame,
     *,
@@ -49,13 +54,6 @@ def summarize_prompts(
     )
 
 
-def name_prompts(touchpoints: DataFrame, max_messages: int | None = None) -> DataFrame:
-    """Per-name prompts: every activity, or only the ``max_messages`` latest ones."""
-    if max_messages is None:
-        return prompts.build_prompts(touchpoints)
-    return prompts.build_prompts_capped(touchpoints, max_messages).drop("n_used")
-
-
 def summarize(
     spark: SparkSession,
     data_dir: str,
@@ -64,16 +62,12 @@ def summarize(
     store_root: str | None = None,
     model: str = CHAT_MODEL,
     max_tokens: int = 100,
-    max_messages: int | None = None,
     partitions: int = 8,
     threads: int = 4,
 ) -> DataFrame:
-    """One chat call per display-name prompt; per-row ``error`` instead of job failure.
-
-    ``max_messages`` bounds each prompt to that many latest activities.
-    """
-    store_root = store_root or run_folder(spark, "model_store")
-    built = name_prompts(read_table(spark, data_dir, "activity_touchpoints"), max_messages)
+    """One chat call per display-name prompt; per-row ``error`` instead of job failure."""
+    store_root = store_root or model_store(spark)
+    built = prompts.build_prompts(read_table(spark, data_dir, "activity_touchpoints"))
     built = sinks.write_then_read(built, f"{run_folder(spark, 'summarize')}/prompts")
     out = summarize_prompts(
         built, chat_factory=chat_factory, store_root=store_root, model=model, max_tokens=max_tokens,
@@ -94,7 +88,7 @@ def illustrate(
     threads: int = 4,
 ) -> DataFrame:
     """One image per stored summary with text; the first URL or a per-row error."""
-    store_root = store_root or run_folder(spark, "model_store")
+    store_root = store_root or model_store(spark)
     table = read_table(spark, data_dir, "generated_text")
     out = inference.illustrate(
         table, store_path=f"{store_root}/images", client_factory=image_factory, model=model, size=size,
@@ -107,18 +101,21 @@ def feedback_events(
     summaries_with_images: DataFrame, root: str, max_event_bytes: int, max_batch_bytes: int, shards: int = 8
 ) -> DataFrame:
     """Encode feedback rows as topic-2 events, batch and publish them; returns what was published."""
-    spark = summaries_with_images.sparkSession
+    limit = min(max_event_bytes, max_batch_bytes)  # an event must also fit into a batch of its own
     body = encode_body(*schemas.FEEDBACK_FIELDS)
     rows = summaries_with_images.withColumn("_body", body).withColumn("bytes", F.octet_length("_body"))
-    oversized = rows.where(F.col("bytes") > max_event_bytes).drop("_body", "bytes").withColumn(
+    oversized = rows.where(F.col("bytes") > limit).drop("_body", "bytes").withColumn(
         "reject_reason", F.lit(schemas.OVERSIZED)
     )
-    sinks.write_quarantine(oversized, f"{root}/oversized")
-    events = rows.where(F.col("bytes") <= max_event_bytes).select(
+    sinks.write_once(oversized, f"{root}/oversized")
+    events = rows.where(F.col("bytes") <= limit).select(
         F.col("_group").alias("key"), F.encode("_body", "UTF-8").alias("value"), "bytes"
     )
     events = assign_batches(events, key="key", size="bytes", order=["key", "value"], shards=shards, max_batch_bytes=max_batch_bytes)
-    published = sinks.publish_then_read(events, sinks.Topic(path=f"{root}/topic"))
+    topic = f"{root}/topic"
+    if not sinks.committed(events.sparkSession, topic):
+        sinks.publish_events(events, sinks.Topic(path=topic))
+    published = events.sparkSession.read.schema(events.select(*sinks.EVENT_COLUMNS).schema).parquet(topic)
     decoded = decode_body(F.col("value"), schemas.FEEDBACK_BODY)
     return published.select(*[decoded[f].alias(f) for f in schemas.FEEDBACK_FIELDS])
 
@@ -135,30 +132,23 @@ def enrich_prompts(
     max_tokens: int = 100,
     max_event_bytes: int = MAX_EVENT_BYTES,
     max_batch_bytes: int = MAX_BATCH_BYTES,
-    max_prompt_chars: int | None = None,
     partitions: int = 8,
     threads: int = 4,
 ) -> DataFrame:
-    """Summarise, illustrate and publish; failed, empty or oversize groups go to a quarantine.
+    """Summarise, illustrate and publish; failed or empty groups go to a quarantine.
 
-    Prompts longer than ``max_prompt_chars`` are not sent; they are
-    quarantined as 'prompt_too_large'.
+    Every stage is written once below ``root``: a second run with the same
+    ``root`` goes on after the last stage that was finished.
     """
-    spark = built.sparkSession
     # The prompts are built once; every later step reads the written rows.
-    built = sinks.write_then_read(built, f"{root}/prompts")
-    too_large = F.lit(False) if max_prompt_chars is None else F.char_length("prompt") > F.lit(max_prompt_chars)
-    oversize = built.where(too_large).select(
-        "regarding", "Customer", "customerId", "n_messages", F.lit("prompt_too_large").alias("reject_reason")
-    )
-    built = built.where(~too_large)
+    built = sinks.write_once(built, f"{root}/prompts")
     summaries = summarize_prompts(
         built, chat_factory=chat_factory, store_root=store_root, model=chat_model, max_tokens=max_tokens,
         partitions=partitions, threads=threads,
     )
     # Each stage is read back from what it wrote, so later actions never
     # repeat a model call.
-    summaries = sinks.write_then_read(summaries, f"{root}/summaries")
+    summaries = sinks.write_once(summaries, f"{root}/summaries")
     failed_text = summaries.where(F.col("error").isNotNull()).select(
         "regarding", "Customer", "customerId", "n_messages", F.col("error").alias("reject_reason")
     )
@@ -167,11 +157,11 @@ def enrich_prompts(
         ok, store_path=f"{store_root}/images", client_factory=image_factory, model=image_model,
         partitions=partitions, threads=threads,
     )
-    images = sinks.write_then_read(images, f"{root}/images")
+    images = sinks.write_once(images, f"{root}/images")
     failed_image = images.where(F.col("error").isNotNull()).select(
         "regarding", "Customer", "customerId", "n_messages", F.col("error").alias("reject_reason")
     )
-    sinks.write_quarantine(failed_text.unionByName(failed_image).unionByName(oversize), f"{root}/quarantine")
+    sinks.write_once(failed_text.unionByName(failed_image), f"{root}/quarantine")
     good = images.where(F.col("error").isNull()).select(
         F.coalesce("regarding", F.lit("")).alias("_group"), *schemas.FEEDBACK_FIELDS
     )
@@ -187,21 +177,16 @@ def enrich_feedback(
     store_root: str | None = None,
     max_event_bytes: int = MAX_EVENT_BYTES,
     max_batch_bytes: int = MAX_BATCH_BYTES,
-    max_messages: int | None = None,
-    max_prompt_chars: int | None = None,
     partitions: int = 8,
     threads: int = 4,
 ) -> DataFrame:
-    """Summaries and images for every display-name group, published as feedback events.
-
-    ``max_messages`` and ``max_prompt_chars`` bound what one call may send.
-    """
+    """Summaries and images for every display-name group, published as feedback events."""
     root = run_folder(spark, "enrich_feedback")
-    store_root = store_root or f"{root}/store"
-    built = name_prompts(read_table(spark, data_dir, "activity_touchpoints"), max_messages)
+    store_root = store_root or model_store(spark)
+    built = prompts.build_prompts(read_table(spark, data_dir, "activity_touchpoints"))
     return enrich_prompts(
         built, root, chat_factory=chat_factory, image_factory=image_factory, store_root=store_root,
-        max_event_bytes=max_event_bytes, max_batch_bytes=max_batch_bytes, max_prompt_chars=max_prompt_chars,
+        max_event_bytes=max_event_bytes, max_batch_bytes=max_batch_bytes,
         partitions=partitions, threads=threads,
     )
 

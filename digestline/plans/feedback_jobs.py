@@ -203,7 +203,7 @@ def republish_feedback(
     rows = fb.feedback_with_reason(table).withColumn("_body", body).withColumn("bytes", F.octet_length("_body"))
     rows = rows.withColumn(
         "reject_reason",
-        F.coalesce(F.col("reject_reason"), F.when(F.col("bytes") > max_event_bytes, F.lit(schemas.OVERSIZED))),
+        F.coalesce(F.col("reject_reason"), F.when(F.col("bytes") > min(max_event_bytes, max_batch_bytes), F.lit(schemas.OVERSIZED))),
     )
     with sinks.cached(rows) as rows:
         sinks.write_quarantine(rows.where(F.col("reject_reason").isNotNull()).drop("_body", "bytes"), f"{root}/quarantine")

@@ -134,7 +134,10 @@ def run_ingest(
     """
     root = run_folder(spark, "ingest")
     # One scan and one JSON encoding feed both the quarantine and the topic.
-    with sinks.cached(act.classify_activities(read_exports(spark, data_dir), run_ts, max_event_bytes)) as classified:
+    # An event must also fit into a batch of its own.
+    largest = min(max_event_bytes, max_batch_bytes)
+    with sinks.cached(act.classify_activities(read_exports(spark, data_dir), run_ts, largest)) as classified:
+        read = sinks.write_then_read(classified.groupBy("activity_type").agg(F.count(F.lit(1)).alias("n_read")), f"{root}/read")
         rejected = sinks.write_then_read(act.rejected_rows(classified), f"{root}/quarantine")
         events = assign_batches(
             act.published_events(classified),
@@ -145,7 +148,7 @@ def run_ingest(
             max_batch_bytes=max_batch_bytes,
         )
         published = sinks.publish_then_read(events, sinks.Topic(path=f"{root}/topic"), extra_columns=["activity_type", "bytes"])
-    report = sinks.write_then_read(ingest_report_rows(published, rejected), f"{root}/counts")
+    report = sinks.write_then_read(ingest_report_rows(read, published, rejected), f"{root}/counts")
     return published, report
 
 
@@ -182,18 +185,18 @@ def ingest_report(
     return report
 
 
-def ingest_report_rows(published: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Per type: read = published + rejected, counted from what was written."""
+def ingest_report_rows(read: DataFrame, published: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Per type: rows read, and rows published and rejected as counted from what was written."""
     pub = published.groupBy("activity_type").agg(F.count(F.lit(1)).alias("n_published"))
     rej = rejected.groupBy("activity_type").agg(
         F.count(F.lit(1)).alias("n_rejected"),
         F.count_if(F.col("reject_reason") == schemas.UNLINKED).alias("n_unlinked"),
         F.count_if(F.col("reject_reason") == schemas.OVERSIZED).alias("n_oversized"),
     )
-    both = pub.join(rej, "activity_type", "full_outer").na.fill(0, ["n_published", "n_rejected", "n_unlinked", "n_oversized"])
+    both = read.join(pub, "activity_type", "left").join(rej, "activity_type", "left").na.fill(0, ["n_published", "n_rejected", "n_unlinked", "n_oversized"])
     return both.select(
         "activity_type",
-        (F.col("n_published") + F.col("n_rejected")).alias("n_read"),
+        "n_read",
         "n_published",
         "n_rejected",
         "n_unlinked",

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -72,6 +72,25 @@ def read_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> Dat
 
 
 
+def committed(spark: SparkSession, path: str) -> bool:
+    """True when a write to ``path`` committed (its ``_SUCCESS`` marker exists)."""
+    try:
+        spark.read.text(f"{path}/_SUCCESS")
+        return True
+    except AnalysisException:
+        return False
+
+
+def write_once(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` unless an earlier attempt committed, and return the written rows.
+
+    A failed attempt leaves no visible files, so a later one can use the same path.
+    """
+    if not committed(df.sparkSession, path):
+        df.write.mode("append").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_then_read(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """Write ``df`` once and return the written rows, read with ``df``'s schema.
 

@@ -36,15 +36,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """File-stream read of a named table: ``<name>*.parquet`` files of the folder.
+    """File-stream read of a named table: files and folders named ``<name>*.parquet``.
 
     Files that arrive later (``<name>-0002.parquet``, ...) become new
     micro-batches; each file is processed once per checkpoint.
     """
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir.rstrip("/"))
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}*.parquet")
 
 
 def read_warehouse_table(

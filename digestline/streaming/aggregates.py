@@ -1,33 +1,30 @@
-"""Streaming aggregates kept current with update mode and a versioned sink.
+"""Streaming aggregates: partial results per micro-batch, merged when read.
 
-Windowed counts use event-time windows on the enqueue time with a
-watermark, so finished windows leave the state store. The result of the
-whole stream is the latest written version of every key.
+Each micro-batch aggregates only the events at positions not seen before.
+Counts add up and maxima combine in any order, so an event that arrives
+weeks late still reaches its window, day or name, and no state has to stay
+in memory between micro-batches.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from digestline import schemas
 from digestline.functions.times import utc_day
 from digestline.operators import events as ev
 from digestline.plans.common import sql_decoded_events
 from digestline.sources.tables import read_table_stream
 from digestline.sources.workspace import run_folder
-from digestline.streaming.common import (
-    DEFAULT_DELAY,
-    distinct_positions_stream,
-    read_latest_versions,
-    run_available_now,
-    versioned_sink,
-)
-
-
-def volume_windows(events: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
-    """Streaming transform: events and bytes per tumbling UTC hour of enqueue time."""
-    positions = distinct_positions_stream(events, delay)
-    agg = positions.groupBy(F.window("enqueued_time", "1 hour").alias("w")).agg(
+from digestline.streaming.common import read_batches, run_on_new_events, write_batch
+
+
+def volume_windows(events: DataFrame) -> DataFrame:
+    """Events and bytes per tumbling UTC hour of enqueue time."""
+    agg = events.groupBy(F.window("enqueued_time", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("n_events"),
         F.count_if(F.col("key").isNotNull()).alias("n_keyed"),
         F.sum(F.coalesce(F.octet_length("value"), F.lit(0))).cast("long").alias("n_bytes"),
@@ -35,56 +32,61 @@ def volume_windows(events: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
     return agg.select(F.col("w.start").alias("window_start"), "n_events", "n_keyed", "n_bytes")
 
 
-def daily_customer_activity(events: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
-    """Streaming transform: topic-1 events per body customer id and UTC day of arrival."""
-    landed = ev.landed_touchpoints(distinct_positions_stream(events, delay)).where(F.col("customerId").isNotNull())
-    agg = landed.groupBy(F.window("enqueued_time", "1 day").alias("w"), "customerId").agg(
+def daily_customer_activity(events: DataFrame) -> DataFrame:
+    """Topic-1 events per body customer id and UTC day of arrival."""
+    landed = ev.landed_touchpoints(events).where(F.col("customerId").isNotNull())
+    return landed.groupBy(utc_day(F.col("enqueued_time")).alias("day"), "customerId").agg(
         F.count(F.lit(1)).alias("n_events"), F.count_if(F.col("activityid").isNotNull()).alias("n_keyed")
     )
-    return agg.select(utc_day(F.col("w.start")).alias("day"), "customerId", "n_events", "n_keyed")
 
 
-def rollup_stream(events: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
-    """Streaming transform: the per-name rollup of topic-1 events."""
-    landed = ev.landed_touchpoints(distinct_positions_stream(events, delay))
-    return landed.groupBy("regarding").agg(
+def rollup(events: DataFrame) -> DataFrame:
+    """The per-name rollup of topic-1 events."""
+    return ev.landed_touchpoints(events).groupBy("regarding").agg(
         F.count(F.lit(1)).alias("n_events"),
         F.max("description").alias("description"),
         F.max("customerId").alias("customerId"),
     )
 
 
-def run_versioned(agg: DataFrame, root: str, processing_time: str | None = None):
-    """Write a streaming aggregate in update mode to ``root/versions``; see ``read_latest_versions``."""
-    return run_available_now(
-        agg.writeStream.outputMode("update").foreachBatch(versioned_sink(f"{root}/versions")),
-        f"{root}/checkpoint",
-        processing_time,
-    )
+def keep_aggregate(
+    events: DataFrame, root: str, aggregate: Callable[[DataFrame], DataFrame], processing_time: str | None = None
+):
+    """Write ``aggregate`` of each micro-batch's new events to ``root/partials``."""
+    write = lambda new, batch_id: write_batch(aggregate(new), f"{root}/partials", batch_id)
+    return run_on_new_events(events, root, write, processing_time)
+
+
+def read_aggregate(
+    spark: SparkSession, root: str, aggregate: Callable[[DataFrame], DataFrame], keys: list[str]
+) -> DataFrame:
+    """The aggregate over all events so far: whole numbers add up, of texts the greatest stays."""
+    schema = aggregate(spark.createDataFrame([], schemas.CAPTURED_EVENT)).schema
+    partials = read_batches(spark, f"{root}/partials", schema.names, schema)
+    merge = lambda f: F.max(f.name) if f.dataType.typeName() == "string" else F.sum(f.name)
+    merged = partials.groupBy(*keys).agg(*[merge(f).alias(f.name) for f in schema if f.name not in keys])
+    return merged.select(*schema.names)
+
+
+def _run(spark: SparkSession, data_dir: str, root: str, aggregate, keys: list[str]) -> DataFrame:
+    keep_aggregate(read_table_stream(spark, data_dir, "touchpoint_stream"), root, aggregate)
+    return read_aggregate(spark, root, aggregate, keys)
 
 
-def touchpoint_volume_windows(spark: SparkSession, data_dir: str, delay: str = DEFAULT_DELAY, root: str | None = None) -> DataFrame:
+def touchpoint_volume_windows(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Topic-1 events and bytes per tumbling UTC hour of enqueue time."""
-    root = root or run_folder(spark, "touchpoint_volume_windows")
-    agg = volume_windows(read_table_stream(spark, data_dir, "touchpoint_stream"), delay)
-    run_versioned(agg, root)
-    return read_latest_versions(spark, f"{root}/versions", ["window_start"], agg.columns, agg.schema)
+    return _run(spark, data_dir, root or run_folder(spark, "touchpoint_volume_windows"), volume_windows, ["window_start"])
 
 
-def daily_customer_activity_stream(spark: SparkSession, data_dir: str, delay: str = DEFAULT_DELAY, root: str | None = None) -> DataFrame:
+def daily_customer_activity_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Topic-1 events per body customer id and UTC day of arrival."""
     root = root or run_folder(spark, "daily_customer_activity")
-    agg = daily_customer_activity(read_table_stream(spark, data_dir, "touchpoint_stream"), delay)
-    run_versioned(agg, root)
-    return read_latest_versions(spark, f"{root}/versions", ["day", "customerId"], agg.columns, agg.schema)
+    return _run(spark, data_dir, root, daily_customer_activity, ["day", "customerId"])
 
 
-def stream_customer_rollup(spark: SparkSession, data_dir: str, delay: str = DEFAULT_DELAY, root: str | None = None) -> DataFrame:
+def stream_customer_rollup(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Per-name rollup of topic-1 events, kept current instead of recomputed."""
-    root = root or run_folder(spark, "stream_customer_rollup")
-    agg = rollup_stream(read_table_stream(spark, data_dir, "touchpoint_stream"), delay)
-    run_versioned(agg, root)
-    return read_latest_versions(spark, f"{root}/versions", ["regarding"], agg.columns, agg.schema)
+    return _run(spark, data_dir, root or run_folder(spark, "stream_customer_rollup"), rollup, ["regarding"])
 
 
 _POSITIONS = 'SELECT DISTINCT ON (partition, "offset") * FROM touchpoint_stream'

@@ -1,169 +1,70 @@
-"""Dropping republished copies from topic 1 with state bounded by a horizon.
+"""Dropping republished copies from topic 1, however late or out of order they arrive.
 
 Events are ordered by (enqueued_time, partition, offset). An event is a
 copy when an earlier event has the same key and byte-identical body and
 arrived at most ``horizon`` before it; the earlier one may itself be a
-copy. Bodies are compared by SHA-256. The state holds, per (key, body
-hash), the enqueue time of the latest event seen; a pair is forgotten once
-the watermark is a horizon past it, when no later copy could still be
-within reach, so the state is bounded by the horizon.
-
-The stream is assumed to deliver the copies of one event in order across
-micro-batches (within a micro-batch they are sorted); a copy arriving after
-a later copy was already emitted cannot retract it.
+copy. Bodies are compared by SHA-256.
+
+Every micro-batch judges all events of the (key, body) pairs it touches anew,
+from a narrow log of keys, hashes and times, and writes a new version of their
+verdicts. A late event can thus correct an earlier verdict.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from digestline import schemas
 from digestline.operators import events as ev
 from digestline.sources.tables import read_table, read_table_stream
 from digestline.sources.workspace import run_folder
-from digestline.streaming.common import DEFAULT_DELAY, distinct_positions_stream, run_available_now
+from digestline.streaming.common import read_batches, run_on_new_events, write_batch
 
 HORIZON_DAYS = 30
-PASS_THROUGH_BUCKETS = 64
-
-OUTPUT = T.StructType(schemas.CAPTURED_EVENT.fields)
-OUTPUT_COLUMNS = OUTPUT.fieldNames()
-
-# Per (key, body hash): the enqueue time of the latest event seen.
-KEY_STATE = T.StructType([T.StructField("last_us", T.LongType())])
-
-# Per bucket of (key, body hash) pairs: the pairs seen within the horizon.
-BUCKET_STATE = T.StructType(
+LOG_COLUMNS = ["key", "value", "partition", "offset", "enqueued_time"]  # the value's hash in place of the value
+VERDICTS = T.StructType(
     [
-        T.StructField("keys", T.ArrayType(T.StringType())),
-        T.StructField("hashes", T.ArrayType(T.StringType())),
-        T.StructField("last_us", T.ArrayType(T.LongType())),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("dropped", T.BooleanType()),
+        T.StructField("batch_id", T.LongType()),
     ]
 )
 
 
-def _micros(pdf: pd.DataFrame) -> np.ndarray:
-    return pd.to_datetime(pdf["enqueued_time"], utc=True).to_numpy(dtype="datetime64[us]").astype(np.int64)
-
-
-def _per_key(horizon_us: int):
-    """State per (key, body hash); groups without a key only pass through."""
-
-    def fn(group: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        pdf = pd.concat(list(batches), ignore_index=True)
-        if group[0] is None:
-            yield pdf[OUTPUT_COLUMNS]
-            return
-        us = _micros(pdf)
-        order = np.lexsort((pdf["offset"].to_numpy(), pdf["partition"].to_numpy(), us))
-        us = us[order]
-        before = np.empty(len(us), dtype=np.float64)
-        before[0] = state.get[0] if state.exists else np.nan
-        before[1:] = us[:-1]
-        keep = np.isnan(before) | (us - before > horizon_us)
-        last = int(us[-1])
-        state.update((last,))
-        state.setTimeoutTimestamp(last // 1000 + horizon_us // 1000)
-        yield pdf.iloc[order[keep]][OUTPUT_COLUMNS]
-
-    return fn
-
-
-def _per_bucket(horizon_us: int):
-    """State per bucket of (key, body hash) pairs, pruned a horizon behind the watermark."""
-
-    def fn(group: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        pdf = pd.concat(list(batches), ignore_index=True)
-        if group[0] is None:
-            yield pdf[OUTPUT_COLUMNS]
-            return
-        pdf = pdf.assign(_us=_micros(pdf)).sort_values(["_us", "partition", "offset"])
-        seen: dict[tuple[str, str], int] = {}
-        if state.exists:
-            k, h, last = state.get
-            seen = dict(zip(zip(k, h), last))
-        before = pdf.groupby(["key", "_h"], sort=False)["_us"].shift(1)
-        carried = pd.Series([seen.get((k, h)) for k, h in zip(pdf["key"], pdf["_h"])], index=pdf.index, dtype="float64")
-        before = before.fillna(carried)
-        keep = (before.isna() | (pdf["_us"] - before > horizon_us)).to_numpy()
-        for (k, h), t in pdf.groupby(["key", "_h"], sort=False)["_us"].max().items():
-            seen[(k, h)] = int(t)
-        floor_us = state.getCurrentWatermarkMs() * 1000 - horizon_us
-        seen = {kh: t for kh, t in seen.items() if t >= floor_us}
-        if seen:
-            items = list(seen.items())
-            state.update(([kh[0] for kh, _ in items], [kh[1] for kh, _ in items], [t for _, t in items]))
-            state.setTimeoutTimestamp(max(t for _, t in items) // 1000 + horizon_us // 1000)
-        elif state.exists:
-            state.remove()
-        yield pdf.loc[keep, OUTPUT_COLUMNS]
-
-    return fn
-
-
-def drop_republished(
-    events: DataFrame, horizon_days: int = HORIZON_DAYS, delay: str = DEFAULT_DELAY, state_buckets: int | None = None
-) -> DataFrame:
-    """Streaming: keep the first copy of each event within the horizon.
-
-    By default state is kept per (key, body hash), so a micro-batch touches
-    only the keys it carries and state stays in the state store, however
-    many keys there are. ``state_buckets`` instead groups pairs into that
-    many buckets (fewer Python calls, for small streams); it must stay the
-    same for the life of a checkpoint. Events without key or body are only
-    collapsed by position and pass through.
-    """
-    horizon_us = horizon_days * 86_400 * 1_000_000
-    positions = distinct_positions_stream(events, delay).withColumn("_h", F.sha2(F.col("value"), 256))
-    keyed = F.col("key").isNotNull() & F.col("value").isNotNull()
-    spread = F.concat(F.lit("~"), F.pmod(F.xxhash64("partition", "offset"), F.lit(PASS_THROUGH_BUCKETS)).cast("string"))
-    if state_buckets is None:
-        g1 = F.when(keyed, F.col("key"))
-        g2 = F.when(keyed, F.col("_h")).otherwise(spread)
-        fn, state = _per_key(horizon_us), KEY_STATE
-    else:
-        g1 = F.when(keyed, F.pmod(F.xxhash64("key", "_h"), F.lit(state_buckets)).cast("string"))
-        g2 = F.when(keyed, F.lit("")).otherwise(spread)
-        fn, state = _per_bucket(horizon_us), BUCKET_STATE
-    return (
-        positions.withColumn("_g1", g1)
-        .withColumn("_g2", g2)
-        .groupBy("_g1", "_g2")
-        .applyInPandasWithState(
-            fn,
-            outputStructType=OUTPUT,
-            stateStructType=state,
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.EventTimeTimeout,
-        )
-    )
+def judge_republished(events: DataFrame, root: str, horizon_days: int = HORIZON_DAYS, processing_time: str | None = None):
+    """Keep ``root/events`` and the current verdicts in ``root/verdicts`` for a topic-1 stream."""
+
+    def write(new: DataFrame, batch_id: int) -> None:
+        spark = new.sparkSession
+        write_batch(new.select(*schemas.CAPTURED_EVENT.fieldNames()), f"{root}/events", batch_id)
+        keyed = new.where(F.col("key").isNotNull() & F.col("value").isNotNull())
+        write_batch(keyed.withColumn("value", F.sha2("value", 256)).select(*LOG_COLUMNS), f"{root}/log", batch_id)
+        log = spark.read.parquet(f"{root}/log").where(F.col("batch_id") <= batch_id)
+        touched = log.where(F.col("batch_id") == batch_id).select("key", "value").distinct()
+        judged = ev.republished_copies(log.join(touched, ["key", "value"], "left_semi"), horizon_days * 86_400)
+        write_batch(judged.select("partition", "offset", "dropped"), f"{root}/verdicts", batch_id)
+
+    return run_on_new_events(events, root, write, processing_time)
+
+
+def read_deduplicated(spark: SparkSession, root: str) -> DataFrame:
+    """The events that are no copies by the latest verdicts; those without key or body always stay."""
+    events = read_batches(spark, f"{root}/events", schemas.CAPTURED_EVENT.fieldNames(), schemas.CAPTURED_EVENT)
+    verdicts = read_batches(spark, f"{root}/verdicts", VERDICTS.fieldNames(), VERDICTS)
+    latest = verdicts.groupBy(*ev.POSITION).agg(F.max_by("dropped", "batch_id").alias("dropped"))
+    return events.join(latest.where("dropped"), ev.POSITION, "left_anti").select(*schemas.CAPTURED_EVENT.fieldNames())
 
 
 def dedupe_touchpoint_stream(
-    spark: SparkSession,
-    data_dir: str,
-    horizon_days: int = HORIZON_DAYS,
-    root: str | None = None,
-    state_buckets: int | None = None,
+    spark: SparkSession, data_dir: str, horizon_days: int = HORIZON_DAYS, root: str | None = None
 ) -> DataFrame:
-    """Topic 1 with redelivered and republished copies dropped; written by a file sink."""
+    """Topic 1 with redelivered and republished copies dropped."""
     root = root or run_folder(spark, "dedupe_touchpoint_stream")
-    kept = drop_republished(read_table_stream(spark, data_dir, "touchpoint_stream"), horizon_days, state_buckets=state_buckets)
-    run_available_now(kept.writeStream.format("parquet").option("path", f"{root}/events"), f"{root}/checkpoint")
-    return spark.read.schema(schemas.CAPTURED_EVENT).parquet(f"{root}/events")
+    judge_republished(read_table_stream(spark, data_dir, "touchpoint_stream"), root, horizon_days)
+    return read_deduplicated(spark, root)
 
 
 def dedupe_touchpoints_batch(spark: SparkSession, data_dir: str, horizon_days: int = HORIZON_DAYS) -> DataFrame:

@@ -16,17 +16,11 @@ from pyspark.sql import functions as F
 from digestline import schemas
 from digestline.operators import events as ev
 from digestline.operators import inference
-from digestline.plans.enrich import enrich_prompts, name_prompts
+from digestline.operators.prompts import build_prompts
+from digestline.plans.enrich import enrich_prompts
 from digestline.sources.tables import read_table, read_table_stream
 from digestline.sources.workspace import run_folder
-from digestline.streaming.common import (
-    batch_folder,
-    cached_rows,
-    distinct_positions_stream,
-    read_batches,
-    run_available_now,
-    write_batch,
-)
+from digestline.streaming.common import batch_folder, read_batches, run_on_new_events, write_batch
 
 TOUCHPOINT_COLUMNS = schemas.TOUCHPOINT_BODY_FIELDS + ["activityid"]
 
@@ -39,38 +33,26 @@ def stream_enrich(
     chat_factory: Callable[[], inference.ChatClient],
     image_factory: Callable[[], inference.ImageClient],
     processing_time: str | None = None,
-    max_messages: int | None = None,
-    max_prompt_chars: int | None = None,
 ):
     """Run the re-enrichment over a topic-1 stream; see the module docstring.
 
-    ``max_messages`` and ``max_prompt_chars`` bound what one call may send,
-    as in the batch enrichment.
+    A micro-batch that failed goes on from its last finished stage.
     """
     spark = table.sparkSession
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        cached, n = cached_rows(batch)
-        try:
-            if n:
-                write_batch(ev.landed_touchpoints(cached).select(*TOUCHPOINT_COLUMNS), f"{root}/landed", batch_id)
-        finally:
-            cached.unpersist()
-        if not n:
-            return
+    def write(new: DataFrame, batch_id: int) -> None:
+        write_batch(ev.landed_touchpoints(new).select(*TOUCHPOINT_COLUMNS), f"{root}/landed", batch_id)
         landed = spark.read.schema(schemas.TOUCHPOINT_TABLE).parquet(batch_folder(f"{root}/landed", batch_id))
         touched = landed.where(F.col("regarding").isNotNull()).select("regarding").distinct()
         so_far = spark.read.schema(schemas.TOUCHPOINT_TABLE).parquet(f"{root}/landed").select(*TOUCHPOINT_COLUMNS)
         history = table.select(*TOUCHPOINT_COLUMNS).unionByName(so_far).join(touched, "regarding", "left_semi")
-        built = name_prompts(history, max_messages)
         published = enrich_prompts(
-            built, batch_folder(f"{root}/runs", batch_id), chat_factory=chat_factory, image_factory=image_factory,
-            store_root=f"{root}/store", max_prompt_chars=max_prompt_chars,
+            build_prompts(history), batch_folder(f"{root}/runs", batch_id), chat_factory=chat_factory,
+            image_factory=image_factory, store_root=f"{root}/store",
         )
         write_batch(published, f"{root}/feedback", batch_id)
 
-    positions = distinct_positions_stream(events)
-    return run_available_now(positions.writeStream.foreachBatch(sink), f"{root}/checkpoint", processing_time)
+    return run_on_new_events(events, root, write, processing_time)
 
 
 def stream_enrich_feedback(

@@ -38,7 +38,7 @@ def ingest_stream(
     """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        classified = act.classify_activities(batch, run_ts, max_event_bytes).persist()
+        classified = act.classify_activities(batch, run_ts, min(max_event_bytes, max_batch_bytes)).persist()
         try:
             write_batch(act.rejected_rows(classified), f"{root}/quarantine", batch_id)
             events = assign_batches(

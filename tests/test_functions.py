@@ -129,6 +129,10 @@ def test_decodable_bodies(spark):
         (b'"just text"', False),
         (b"\xff\xfe{}", False),
         (b'{"customerId":null}', True),
+        (b"{'customerId':'c1'}", False),
+        (b'{"customerId":NaN}', False),
+        (b'{"customerId":"c1"} tail', False),
+        (b'{"customerId":"c1"},{"customerId":"c2"}', False),
     ]
     df = spark.createDataFrame(cases, "value binary, expected boolean")
     got = df.select(codec.is_decodable(F.col("value")).alias("ok"), "expected", codec.decode_body(F.col("value"), schemas.TOUCHPOINT_BODY).alias("b")).collect()

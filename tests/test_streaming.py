@@ -2,7 +2,6 @@ import datetime as dt
 import os
 
 import pyarrow as pa
-import pytest
 import pyarrow.parquet as pq
 
 from digestline.operators import events as ev
@@ -55,18 +54,17 @@ def test_stream_dedupe_equals_batch(spark, sf001, scratch):
     assert streamed.count() <= positions
 
 
-@pytest.mark.parametrize("state_buckets", [None, 4])
-def test_stream_dedupe_chains_across_micro_batches(spark, scratch, state_buckets):
+def test_stream_dedupe_chains_across_micro_batches(spark, scratch):
     src = os.path.join(scratch, "topic")
     root = os.path.join(scratch, "dd")
     day = dt.timedelta(days=1)
     body = _body(1)
     _write_capture(src, [("k", body, 0, 1, T0), ("k", body, 0, 2, T0 + 20 * day), (None, body, 0, 3, T0)])
-    first = {r.offset for r in dedupe.dedupe_touchpoint_stream(spark, src, root=root, state_buckets=state_buckets).collect()}
+    first = {r.offset for r in dedupe.dedupe_touchpoint_stream(spark, src, root=root).collect()}
     assert first == {1, 3}
     # A later file: a copy 20 days after a dropped copy is still dropped; one 80 days later is kept.
     _write_capture(src, [("k", body, 0, 4, T0 + 40 * day), ("k", body, 1, 5, T0 + 80 * day)], name="touchpoint_stream-0002.parquet")
-    second = {r.offset for r in dedupe.dedupe_touchpoint_stream(spark, src, root=root, state_buckets=state_buckets).collect()}
+    second = {r.offset for r in dedupe.dedupe_touchpoint_stream(spark, src, root=root).collect()}
     assert second == {1, 3, 5}
 
 
@@ -116,3 +114,29 @@ def test_stream_ingest_restart_publishes_nothing_twice(spark, sf0001, scratch):
     assert stream_ingest.stream_ingest_activities(spark, src, root=root).count() == first + linked_tasks
     counts = spark.read.parquet(os.path.join(root, "counts")).collect()
     assert all(r.n_read == r.n_published + r.n_rejected for r in counts)
+
+
+def test_folder_tables_and_late_files_equal_the_batch_result(spark, scratch):
+    from digestline.streaming import aggregates
+
+    src = os.path.join(scratch, "topic")
+    root = lambda job: os.path.join(scratch, job)
+    day = dt.timedelta(days=1)
+    folder = os.path.join(src, "touchpoint_stream.parquet")
+    _write_capture(folder, [(f"a{i}", _body(i), 0, i, T0 + 60 * day) for i in range(4)], name="part-0.parquet")
+    assert landing.land_touchpoints(spark, src, root=root("land")).count() == 4
+    aggregates.touchpoint_volume_windows(spark, src, root=root("windows"))
+    # Two months late, with one redelivered position.
+    _write_capture(folder, [("b", _body(7), 1, 0, T0), ("a0", _body(0), 0, 0, T0 + 60 * day)], name="part-1.parquet")
+    assert landing.land_touchpoints(spark, src, root=root("land")).count() == 5
+    windows = aggregates.touchpoint_volume_windows(spark, src, root=root("windows")).collect()
+    assert sorted(r.n_events for r in windows) == [1, 4]
+
+
+def test_late_event_corrects_the_verdict_of_a_copy(spark, scratch):
+    src, root = os.path.join(scratch, "topic"), os.path.join(scratch, "dd")
+    day = dt.timedelta(days=1)
+    _write_capture(src, [("k", _body(1), 0, 1, T0 + 40 * day)])
+    assert {r.offset for r in dedupe.dedupe_touchpoint_stream(spark, src, root=root).collect()} == {1}
+    _write_capture(src, [("k", _body(1), 0, 2, T0 + 20 * day)], name="touchpoint_stream-0002.parquet")
+    assert {r.offset for r in dedupe.dedupe_touchpoint_stream(spark, src, root=root).collect()} == {2}
