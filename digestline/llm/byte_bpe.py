@@ -27,9 +27,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-_WORD_START = re.compile(r" (?=\S)")
+#: A space that begins a word, and one that does not.
+_WORD_START, _LOOSE_SPACE = re.compile(r" (?=\S)"), re.compile(r" (?!\S)")
 #: An encoder forgets its words when they take more than this; an entry costs about so much besides its text and ids.
 MEMORY_BYTES, ENTRY_BYTES = 100_000_000, 200
+#: Words that are encoded together.
+RUN_WORDS = 2_000
 #: Text handled at once by a task.
 SLICE_CHARS = 4_000_000
 
@@ -81,6 +84,9 @@ class WordEncoder:
     def __init__(self, tokenizer: Tokenizer):
         tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.tokenizer = tokenizer
+        vocabulary, space = tokenizer.get_vocab(), byte_alphabet()[0x20]
+        self.after_space = np.zeros(max(vocabulary.values(), default=-1) + 1, bool)
+        self.after_space[[i for token, i in vocabulary.items() if token.startswith(space)]] = True
         self.known: dict[str, bytes] = {}
         self.held = 0
 
@@ -88,20 +94,31 @@ class WordEncoder:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.asarray(e.ids, "<u4").tobytes() for e in found]
 
+    def _word_ids(self, words: set[str]) -> Iterator[tuple[str, bytes]]:
+        """The ids of each word and the space before it.
+
+        Words are encoded in runs, which is quicker than one by one. Only a
+        word's first token begins with a space, so there the run is cut; words
+        that hold further spaces are encoded on their own.
+        """
+        spaced = [w for w in words if " " in w]
+        yield from zip(spaced, self._ids([" " + w for w in spaced]))
+        plain = [w for w in words if " " not in w]
+        for at in range(0, len(plain), RUN_WORDS):
+            run = plain[at : at + RUN_WORDS]
+            ids = self._ids([" " + " ".join(run)])[0]
+            starts = 4 * np.flatnonzero(self.after_space[np.frombuffer(ids, "<u4")])
+            yield from zip(run, map(ids.__getitem__, map(slice, starts.tolist(), [*starts[1:].tolist(), len(ids)])), strict=True)
+
     def encode(self, texts: list[str]) -> list[bytes]:
         if self.held > MEMORY_BYTES:
             self.known, self.held = {}, 0
         known, cut, new = self.known, [], set()
         for text in texts:
-            words = text.split(" ")
-            unknown = {w for w in words[1:] if w not in known}
-            if any(not w or w[0].isspace() for w in unknown):
-                words = _WORD_START.split(text)
-                unknown = {w for w in words[1:] if w not in known}
+            words = _WORD_START.split(text) if _LOOSE_SPACE.search(text) else text.split(" ")  # the latter is quicker
             cut.append(words)
-            new |= unknown
-        order = list(new)
-        for word, ids in zip(order, self._ids([" " + w for w in order])):
+            new.update(w for w in words[1:] if w not in known)
+        for word, ids in self._word_ids(new):
             known[word] = ids
             self.held += len(word) + len(ids) + ENTRY_BYTES
         heads = self._ids([words[0] for words in cut])
