@@ -7,9 +7,11 @@ link struct ``regardingobjectid{Id, Name, LogicalName}``.
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from digestline import schemas
 from digestline.functions.codec import encode_body
@@ -220,9 +222,37 @@ def latest_versions(activities: DataFrame) -> DataFrame:
     )
 
 
-def latest_export_rows(export: DataFrame) -> DataFrame:
-    """The latest version (greatest ``modifiedon``) of each activity of one export, all columns."""
-    return export.groupBy("activityid").agg(F.max_by(F.struct("*"), "modifiedon").alias("_r")).select("_r.*")
+def latest_export_rows(export: DataFrame, *columns: str) -> DataFrame:
+    """The named columns of the latest version (greatest ``modifiedon``) of each activity of one export."""
+    return export.groupBy("activityid").agg(F.max_by(F.struct(*columns), "modifiedon").alias("_r")).select("activityid", "_r.*")
+
+
+def contact_episodes(exports: dict[str, DataFrame], gap_days: int = 7) -> DataFrame:
+    """Each customer's activities grouped into episodes: a pause longer than ``gap_days`` starts a new one.
+
+    Activities in one stretch of ``gap_days`` always share an episode, so they
+    are added up first. Only one row per customer and stretch is then put in
+    order, however many activities a customer has.
+    """
+    parts = [
+        latest_export_rows(export, LINK, "createdon", "statecode").where(F.col(f"{LINK}.Id").isNotNull()).select(
+            F.col(f"{LINK}.Id").alias("customerId"), "createdon", "statecode", F.lit(kind).alias("kind")
+        )
+        for kind, export in exports.items()
+    ]
+    gap = F.lit(gap_days * 86_400_000_000)
+    counts = [F.count_if(F.col("kind") == kind).alias(f"n_{kind}") for kind in exports]
+    stretches = reduce(DataFrame.unionByName, parts).groupBy("customerId", F.floor(F.unix_micros("createdon") / gap).alias("stretch")).agg(
+        F.min("createdon").alias("started_at"), F.max("createdon").alias("ended_at"), *counts, F.count_if(F.col("statecode") == 0).alias("n_open")
+    )
+    in_order = Window.partitionBy("customerId").orderBy("stretch")
+    pause = F.unix_micros("started_at") - F.unix_micros(F.lag("ended_at").over(in_order))
+    starts = stretches.withColumn("starts", F.coalesce((pause > gap).cast("long"), F.lit(1).cast("long")))
+    numbered = starts.withColumn("episode_no", F.sum("starts").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    totals = [F.sum(name).alias(name) for name in (*(f"n_{kind}" for kind in exports), "n_open")]
+    return numbered.groupBy("customerId", "episode_no").agg(
+        F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), *totals
+    )
 
 
 UNKNOWN_DURATION = -1
@@ -233,7 +263,7 @@ def call_duration_stats(phonecalls: DataFrame) -> DataFrame:
 
     A duration of -1 (or NULL) means unknown and is left out of the minutes.
     """
-    calls = latest_export_rows(phonecalls).where(is_linked() & F.col(f"{LINK}.Id").isNotNull())
+    calls = latest_export_rows(phonecalls, LINK, "actualdurationminutes", "directioncode").where(is_linked() & F.col(f"{LINK}.Id").isNotNull())
     minutes = F.col("actualdurationminutes")
     known = minutes.isNotNull() & (minutes != F.lit(UNKNOWN_DURATION))
     return calls.groupBy(F.col(f"{LINK}.Id").alias("customerId")).agg(
@@ -249,7 +279,7 @@ def call_duration_stats(phonecalls: DataFrame) -> DataFrame:
 
 def task_completion_report(tasks: DataFrame, as_of) -> DataFrame:
     """Per task priority: completed, cancelled and open tasks, and open tasks past due at ``as_of``."""
-    latest = latest_export_rows(tasks)
+    latest = latest_export_rows(tasks, "prioritycode", "statecode", "scheduledend", "percentcomplete")
     as_of_c = F.lit(as_of).cast("timestamp")
     return latest.groupBy("prioritycode").agg(
         F.count(F.lit(1)).alias("n_tasks"),
@@ -263,7 +293,7 @@ def task_completion_report(tasks: DataFrame, as_of) -> DataFrame:
 
 def email_response_times(emails: DataFrame, bucket_seconds: int = 86_400) -> DataFrame:
     """Per incoming email (current version, linked): the first outgoing email to the same customer after it."""
-    latest = latest_export_rows(emails).where(is_linked() & F.col(f"{LINK}.Id").isNotNull()).select(
+    latest = latest_export_rows(emails, LINK, "createdon", "directioncode").where(is_linked() & F.col(f"{LINK}.Id").isNotNull()).select(
         "activityid", F.col(f"{LINK}.Id").alias("customerId"), "createdon", "directioncode"
     )
     incoming = latest.where(F.col("directioncode") == F.lit(False)).select("activityid", "customerId", F.col("createdon").alias("received_at"))

@@ -101,17 +101,17 @@ def greedy_single_batch(
     size: str,
     order: Sequence[str],
     max_batch_bytes: int,
-    parts: int = 8,
-    single_task_rows: int = 2_000_000,
+    parts: int | None = None,
 ) -> DataFrame:
     """``sent`` per event: added in ``order`` to one batch when it still fits.
 
-    Rows with a NULL ``size`` are never sent. The first pass sends the
-    longest prefix that fits. Only events no larger than the room left can
-    still be sent after it; when at most ``single_task_rows`` of them
-    remain (a checked bound), one ordered task finishes the scan, else
-    further distributed passes run, each sending at least one event.
+    Rows with a NULL ``size`` are never sent. Each distributed pass sends the
+    longest prefix that fits and leaves out the event after it; only events no
+    larger than the room left go on to the next pass. ``parts`` defaults to
+    the session's shuffle partition count.
     """
+    if parts is None:
+        parts = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     # Identical copies share the order key; number them so each copy is
     # tried on its own.
     copy_no = F.row_number().over(Window.partitionBy(*order).orderBy(*order))
@@ -131,11 +131,7 @@ def greedy_single_batch(
         sent_frames.append(summed.where(before).select(*order_cols))
         room -= int(over["_cum"]) - int(over[size])
         candidates = summed.where(~before & ~_equals(order_cols, first_over) & (F.col(size) <= F.lit(room))).select(*order_cols, size).checkpoint()
-        remaining = candidates.count()
-        if remaining == 0:
-            break
-        if remaining <= single_task_rows:
-            sent_frames.append(_scan_in_one_task(candidates, order_cols, size, room))
+        if candidates.isEmpty():
             break
     sent = sent_frames[0]
     for f in sent_frames[1:]:
@@ -145,25 +141,6 @@ def greedy_single_batch(
     return out.withColumn("sent", F.coalesce(F.col("sent"), F.lit(False))).drop("_copy")
 
 
-def _scan_in_one_task(candidates: DataFrame, order_cols: list[str], size: str, room: int) -> DataFrame:
-    """Sequential greedy scan of a bounded, globally ordered candidate set."""
-    schema = T.StructType([candidates.schema[c] for c in order_cols])
-
-    def scan(batches):
-        left = room
-        for pdf in batches:
-            sizes = pdf[size].astype("int64").to_numpy()
-            keep = []
-            for b in sizes:
-                fits = b <= left
-                if fits:
-                    left -= b
-                keep.append(fits)
-            yield pdf.loc[keep, order_cols]
-
-    return candidates.orderBy(*order_cols).coalesce(1).mapInPandas(scan, schema)
-
-
 def _before(cols: Sequence[str], point: tuple) -> Column:
     """Lexicographic ``(cols) < point``."""
     cond = None

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from digestline import schemas
-from digestline.functions.text import word_count
+from digestline.functions.text import distinct_words, word_count
 from digestline.functions.times import parse_entry_time, utc_day
 
 BY_ID_ROUTE = "feedback/{id}"
@@ -75,9 +75,84 @@ def by_id_requests(requests: DataFrame) -> DataFrame:
     return requests.where(F.col("route") == F.lit(BY_ID_ROUTE))
 
 
+def image_times(log: DataFrame) -> DataFrame:
+    """When each logged image was first generated: ``imageUrl`` and ``generated_at``."""
+    return log.where(F.col("imageUrl").isNotNull()).groupBy("imageUrl").agg(F.min("generated_at").alias("generated_at"))
+
+
+def newest_feedback(feedback: DataFrame, log: DataFrame) -> DataFrame:
+    """Each customer id's feedback row with the latest image, the table that by-id lookups read.
+
+    Rows without a logged image come last; ties go to the first row by text,
+    name and URL.
+    """
+    dated = feedback.where(F.col("customerId").isNotNull()).join(image_times(log), "imageUrl", "left")
+    latest = F.struct(
+        F.col("generated_at").isNull().alias("undated"),
+        (-F.unix_micros("generated_at")).alias("age"),
+        _pick_order("GeneratedText", "Customer", "imageUrl").alias("row"),
+        "generated_at",
+    )
+    picked = dated.groupBy("customerId").agg(F.min(latest).alias("p"))
+    return picked.select("customerId", "p.row.Customer", "p.row.GeneratedText", "p.row.imageUrl", "p.generated_at")
+
+
+def feedback_freshness(touchpoints: DataFrame, feedback: DataFrame, log: DataFrame) -> DataFrame:
+    """Per customer id: how many seconds the served feedback lags behind the latest activity.
+
+    ``status`` is ``no_feedback``, ``unknown`` (either time is missing),
+    ``stale`` or ``current``.
+    """
+    active = touchpoints.where(F.col("customerId").isNotNull()).groupBy("customerId").agg(
+        F.max(parse_entry_time(F.col("entryTime"))).alias("last_activity_at")
+    )
+    served = feedback.where(F.col("customerId").isNotNull()).join(image_times(log), "imageUrl", "left")
+    served = served.groupBy("customerId").agg(F.max("generated_at").alias("feedback_at"), F.lit(True).alias("served"))
+    behind = F.floor((F.unix_micros("last_activity_at") - F.unix_micros("feedback_at")) / F.lit(1_000_000))
+    status = (
+        F.when(F.col("served").isNull(), "no_feedback")
+        .when(behind.isNull(), "unknown")
+        .when(F.col("last_activity_at") > F.col("feedback_at"), "stale")
+        .otherwise("current")
+    )
+    return active.join(served, "customerId", "full").select(
+        "customerId", "last_activity_at", "feedback_at", behind.alias("seconds_behind"), status.alias("status")
+    )
+
+
+def summary_support(feedback: DataFrame, touchpoints: DataFrame) -> DataFrame:
+    """How many of each summary's distinct words the customer's own messages contain.
+
+    Words are compared as pairs of customer id and word, so a customer with
+    very many messages is spread over tasks by word.
+    """
+    ids = touchpoints.where(F.col("customerId").isNotNull())
+    messages = ids.groupBy("customerId").agg(F.count(F.lit(1)).alias("n_messages"))
+    used = ids.select("customerId", F.explode(distinct_words(F.col("description"))).alias("word")).distinct()
+    summaries = feedback.select("customerId", "GeneratedText").distinct()
+    said = summaries.select("*", F.explode(distinct_words(F.col("GeneratedText"))).alias("word"))
+    supported = said.join(used, ["customerId", "word"]).groupBy("customerId", "GeneratedText").agg(F.count(F.lit(1)).alias("n_supported"))
+    rows = feedback.withColumn("n_words", F.coalesce(F.size(distinct_words(F.col("GeneratedText"))), F.lit(0)).cast("long"))
+    n_supported = F.coalesce("n_supported", F.lit(0).cast("long"))
+    return rows.join(messages, "customerId", "left").join(supported, ["customerId", "GeneratedText"], "left").select(
+        "Customer",
+        "customerId",
+        "GeneratedText",
+        F.coalesce("n_messages", F.lit(0).cast("long")).alias("n_messages"),
+        "n_words",
+        n_supported.alias("n_supported"),
+        F.when(F.col("n_words") > 0, n_supported / F.col("n_words")).alias("support"),
+    )
+
+
 def lookup_feedback(requests: DataFrame, feedback: DataFrame) -> DataFrame:
     """One answer per by-id request: a whole stored row, or ``found = false``."""
-    table = first_feedback(feedback).select(
+    return answer_requests(requests, first_feedback(feedback))
+
+
+def answer_requests(requests: DataFrame, stored: DataFrame) -> DataFrame:
+    """Answers by-id requests from a stored table with one row per customer id."""
+    table = stored.select(
         F.col("customerId").alias("_cid"), "Customer", "GeneratedText", "imageUrl"
     )
     reqs = by_id_requests(requests).select("request_id", "customerId")

@@ -2,7 +2,7 @@
 
 Calls run inside ``mapInPandas``: one client per task, a bounded thread
 pool per task, bounded retries with back-off, and a per-row ``error``
-instead of a failed job. Concurrency is partitions x threads.
+instead of a failed job. Concurrency is running tasks x threads.
 
 Spark recomputes lineage on every action, and a recomputed model call
 costs money, so each stage is written once (``persist_calls``) and later
@@ -88,12 +88,14 @@ def call_rows(
     skip_col: str | None = None,
     skip_reason: str = NO_MESSAGES,
 ) -> DataFrame:
-    """Add ``output_col`` and ``error`` by calling ``call(client, text)`` per row.
+    """``output_col`` and ``error`` by calling ``call(client, text)`` per row, beside the other columns.
 
-    Rows where ``skip_col`` is true are not sent and get ``skip_reason``.
+    Rows where ``skip_col`` is true are not sent and get ``skip_reason``. The
+    text itself is not returned, so that long prompts pass to Python only once.
     """
+    kept = [c for c in df.columns if c not in (input_col, skip_col)]
     schema = T.StructType(
-        df.schema.fields + [T.StructField(output_col, T.StringType()), T.StructField("error", T.StringType())]
+        [df.schema[c] for c in kept] + [T.StructField(output_col, T.StringType()), T.StructField("error", T.StringType())]
     )
 
     def one(client, text):
@@ -127,7 +129,7 @@ def call_rows(
                         o, e = results[i]
                         outs.append(o)
                         errs.append(e)
-                yield pdf.assign(**{output_col: outs, "error": errs})
+                yield pdf[kept].assign(**{output_col: outs, "error": errs})
 
     return df.mapInPandas(run, schema)
 
@@ -162,7 +164,7 @@ def persist_calls(
     output_col: str,
     client_factory: Callable[[], object],
     call: Callable[[object, str], str],
-    partitions: int = 8,
+    partitions: int | None = None,
     threads: int = 4,
     retries: int = 3,
     skip_col: str | None = None,
@@ -172,6 +174,9 @@ def persist_calls(
     Returns ``requests`` with ``output_col`` and ``error`` from the store:
     the stored success when there is one, else the latest failure. The
     store holds ``key_col``, ``output_col``, ``error`` and ``attempted_at``.
+    ``partitions`` defaults to the session's shuffle partition count: many small
+    tasks, so that a lost one repeats few calls. Calls in flight are bounded by
+    the executors' cores times ``threads``.
     """
     spark = requests.sparkSession
     store_schema = T.StructType(
@@ -185,7 +190,8 @@ def persist_calls(
     stored = _read_store(spark, store_path, store_schema)
     done = stored.where(F.col("error").isNull()).select(key_col).distinct()
     distinct_requests = requests.select(key_col, input_col, *([skip_col] if skip_col else [])).dropDuplicates([key_col])
-    todo = distinct_requests.join(done, key_col, "left_anti").repartition(partitions, key_col)
+    tasks = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    todo = distinct_requests.join(done, key_col, "left_anti").repartition(tasks, key_col)
     answered = call_rows(
         todo,
         input_col=input_col,
@@ -218,7 +224,7 @@ def summarize(
     model: str,
     max_tokens: int = 100,
     role: str = "system",
-    partitions: int = 8,
+    partitions: int | None = None,
     threads: int = 4,
     retries: int = 3,
 ) -> DataFrame:
@@ -252,7 +258,7 @@ def illustrate(
     client_factory: Callable[[], ImageClient],
     model: str,
     size: str = "1024x1024",
-    partitions: int = 8,
+    partitions: int | None = None,
     threads: int = 4,
     retries: int = 3,
 ) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from digestline.functions.keys import request_key
+from digestline.functions.text import estimated_tokens
 from digestline.functions.times import parse_entry_time
 
 # Header and block label of the summarisation prompt (the text the model is sent).
@@ -281,3 +282,18 @@ def renamed_customers(touchpoints: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n_names"), F.array_sort(F.collect_list("regarding")).alias("names"))
         .where(F.col("n_names") >= 2)
     )
+
+
+def prompt_token_estimate(touchpoints: DataFrame, context_tokens: int = 4_096, reply_tokens: int = 100) -> DataFrame:
+    """Per display name: messages, estimated tokens of its prompt, and whether prompt and reply exceed the context.
+
+    Line feeds end every block, so the estimates of header and blocks add up
+    to that of the whole prompt, which is never built.
+    """
+    named = F.col("regarding").isNotNull()
+    groups = touchpoints.groupBy("regarding").agg(
+        F.count_if(named).alias("n_messages"),
+        F.coalesce(F.sum(F.when(named, estimated_tokens(block(F.col("description"))))), F.lit(0)).alias("blocks"),
+    )
+    tokens = (F.col("blocks") + estimated_tokens(header(F.col("regarding")))).cast("long")
+    return groups.select("regarding", "n_messages", tokens.alias("est_tokens"), (tokens + reply_tokens > context_tokens).alias("over_limit"))

@@ -40,7 +40,7 @@ def summarize_prompts(
     store_root: str,
     model: str = CHAT_MODEL,
     max_tokens: int = 100,
-    partitions: int = 8,
+    partitions: int | None = None,
     threads: int = 4,
 ) -> DataFrame:
     return inference.summarize(
@@ -62,7 +62,7 @@ def summarize(
     store_root: str | None = None,
     model: str = CHAT_MODEL,
     max_tokens: int = 100,
-    partitions: int = 8,
+    partitions: int | None = None,
     threads: int = 4,
 ) -> DataFrame:
     """One chat call per display-name prompt; per-row ``error`` instead of job failure."""
@@ -84,7 +84,7 @@ def illustrate(
     store_root: str | None = None,
     model: str = IMAGE_MODEL,
     size: str = "1024x1024",
-    partitions: int = 8,
+    partitions: int | None = None,
     threads: int = 4,
 ) -> DataFrame:
     """One image per stored summary with text; the first URL or a per-row error."""
@@ -132,7 +132,7 @@ def enrich_prompts(
     max_tokens: int = 100,
     max_event_bytes: int = MAX_EVENT_BYTES,
     max_batch_bytes: int = MAX_BATCH_BYTES,
-    partitions: int = 8,
+    partitions: int | None = None,
     threads: int = 4,
 ) -> DataFrame:
     """Summarise, illustrate and publish; failed or empty groups go to a quarantine.
@@ -177,7 +177,7 @@ def enrich_feedback(
     store_root: str | None = None,
     max_event_bytes: int = MAX_EVENT_BYTES,
     max_batch_bytes: int = MAX_BATCH_BYTES,
-    partitions: int = 8,
+    partitions: int | None = None,
     threads: int = 4,
 ) -> DataFrame:
     """Summaries and images for every display-name group, published as feedback events."""

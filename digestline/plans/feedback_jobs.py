@@ -214,3 +214,65 @@ def republish_feedback(
         published = sinks.publish_then_read(events, sinks.Topic(path=f"{root}/topic"), extra_columns=["bytes"])
     decoded = decode_body(F.col("value"), schemas.FEEDBACK_BODY)
     return published.select("key", *[decoded[f].alias(f) for f in schemas.FEEDBACK_FIELDS], "shard", "batch_no")
+
+
+def image_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "feedback_log")
+
+
+def feedback_lookup_table(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """Writes the table that by-id lookups read, each customer id's newest feedback, and returns it."""
+    newest = fb.newest_feedback(feedback_table(spark, data_dir), image_log(spark, data_dir))
+    return sinks.write_then_read(newest, table_path or run_folder(spark, "feedback_lookup"))
+
+
+def answer_requests(spark: SparkSession, data_dir: str, table_path: str) -> DataFrame:
+    """Answers by-id requests from a table that ``feedback_lookup_table`` wrote, without reading the served feedback."""
+    return fb.answer_requests(requests_table(spark, data_dir), spark.read.parquet(table_path))
+
+
+_SQL_IMAGE_TIMES = 'SELECT "imageUrl" AS url, min(generated_at) AS made FROM feedback_log GROUP BY 1'
+
+FEEDBACK_LOOKUP_TABLE_SQL = f"""
+SELECT "customerId", "Customer", "GeneratedText", "imageUrl", made AS generated_at
+FROM generated_text LEFT JOIN ({_SQL_IMAGE_TIMES}) ON "imageUrl" = url WHERE "customerId" IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY "customerId" ORDER BY made DESC NULLS LAST, "GeneratedText" NULLS LAST, "Customer" NULLS LAST,
+                           "imageUrl" NULLS LAST) = 1
+"""
+
+
+def feedback_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each customer's served feedback lags behind the latest activity."""
+    touchpoints = read_table(spark, data_dir, "activity_touchpoints")
+    return fb.feedback_freshness(touchpoints, feedback_table(spark, data_dir), image_log(spark, data_dir))
+
+
+FEEDBACK_FRESHNESS_SQL = f"""
+WITH a AS (SELECT "customerId" AS cid, max({sql_entry_ts('"entryTime"')}) AS last FROM activity_touchpoints WHERE cid IS NOT NULL GROUP BY 1),
+f AS (SELECT "customerId" AS fid, max(made) AS made FROM generated_text LEFT JOIN ({_SQL_IMAGE_TIMES}) ON "imageUrl" = url
+      WHERE fid IS NOT NULL GROUP BY 1),
+j AS (SELECT coalesce(cid, fid) AS id, fid, last, made, floor((epoch_us(last) - epoch_us(made)) / 1000000)::BIGINT AS behind
+      FROM a FULL JOIN f ON cid = fid)
+SELECT id AS "customerId", last AS last_activity_at, made AS feedback_at, behind AS seconds_behind,
+       CASE WHEN fid IS NULL THEN 'no_feedback' WHEN behind IS NULL THEN 'unknown' WHEN last > made THEN 'stale' ELSE 'current' END AS status
+FROM j
+"""
+
+
+def summary_support_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each summary's words that the customer's own messages contain, to find invented summaries."""
+    return fb.summary_support(feedback_table(spark, data_dir), read_table(spark, data_dir, "activity_touchpoints"))
+
+
+_SQL_WORDS = (
+    "list_distinct(regexp_extract_all(translate({}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[\\p{{L}}\\p{{Nd}}]+'))"
+)
+
+SUMMARY_SUPPORT_AUDIT_SQL = f"""
+WITH t AS (SELECT "customerId" AS id, count(*) AS n, list_distinct(flatten(list({_SQL_WORDS.format('coalesce(description, chr(32))')}))) AS used
+           FROM activity_touchpoints WHERE "customerId" IS NOT NULL GROUP BY 1),
+w AS (SELECT *, coalesce({_SQL_WORDS.format('"GeneratedText"')}, []) AS said FROM generated_text LEFT JOIN t ON "customerId" = id),
+c AS (SELECT *, len(said)::BIGINT AS n_words, coalesce(len(list_intersect(said, used)), 0)::BIGINT AS n_supported FROM w)
+SELECT "Customer", "customerId", "GeneratedText", coalesce(n, 0)::BIGINT AS n_messages, n_words, n_supported,
+       CASE WHEN n_words > 0 THEN n_supported / n_words END AS support FROM c
+"""

@@ -498,3 +498,24 @@ SELECT i.activityid, i.cid AS "customerId", i.received_at, m.first_reply_at,
        (epoch_us(m.first_reply_at) - epoch_us(i.received_at)) / 60000000.0 AS response_minutes
 FROM i LEFT JOIN m ON m.activityid = i.activityid
 """
+
+
+def contact_episodes(spark: SparkSession, data_dir: str, gap_days: int = 7) -> DataFrame:
+    """Each customer's emails, tasks and calls in episodes, to see how much contact one matter takes and what is open."""
+    return act.contact_episodes({kind: read_table(spark, data_dir, f"crm_{kind}") for kind in schemas.ACTIVITY_TYPES}, gap_days)
+
+
+CONTACT_EPISODES_SQL = """
+WITH a AS (
+  SELECT 'email' AS kind, activityid, modifiedon, createdon, statecode, regardingobjectid.Id AS cid FROM crm_email
+  UNION ALL SELECT 'task', activityid, modifiedon, createdon, statecode, regardingobjectid.Id FROM crm_task
+  UNION ALL SELECT 'phonecall', activityid, modifiedon, createdon, statecode, regardingobjectid.Id FROM crm_phonecall),
+l AS (SELECT * FROM a QUALIFY row_number() OVER (PARTITION BY kind, activityid ORDER BY modifiedon DESC) = 1),
+s AS (SELECT *, CASE WHEN createdon - lag(createdon) OVER (PARTITION BY cid ORDER BY createdon) <= INTERVAL 168 HOUR THEN 0 ELSE 1 END AS first
+      FROM l WHERE cid IS NOT NULL),
+e AS (SELECT *, sum(first) OVER (PARTITION BY cid ORDER BY createdon RANGE UNBOUNDED PRECEDING) AS n FROM s)
+SELECT cid AS "customerId", n::BIGINT AS episode_no, min(createdon) AS started_at, max(createdon) AS ended_at,
+       count(*) FILTER (WHERE kind = 'email')::BIGINT AS n_email, count(*) FILTER (WHERE kind = 'task')::BIGINT AS n_task,
+       count(*) FILTER (WHERE kind = 'phonecall')::BIGINT AS n_phonecall, count(*) FILTER (WHERE statecode = 0)::BIGINT AS n_open
+FROM e GROUP BY 1, 2
+"""

@@ -338,3 +338,19 @@ def prompt_header(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PROMPT_HEADER_SQL = f"SELECT DISTINCT regarding, {_sql_header('regarding')} AS header FROM activity_touchpoints"
+
+
+def prompt_token_estimate(spark: SparkSession, data_dir: str, context_tokens: int = 4_096, reply_tokens: int = 100) -> DataFrame:
+    """Estimated tokens of each name's prompt, to find histories that must be split before the model is called."""
+    return prompts.prompt_token_estimate(touchpoints(spark, data_dir), context_tokens, reply_tokens)
+
+
+PROMPT_TOKEN_ESTIMATE_SQL = f"""
+WITH p AS (SELECT regarding, count(regarding)::BIGINT AS n_messages,
+                  {_sql_header('regarding')} || coalesce(string_agg({_sql_block('description')}, '') FILTER (WHERE regarding IS NOT NULL), '') AS prompt
+           FROM activity_touchpoints GROUP BY regarding),
+t AS (SELECT regarding, n_messages,
+             (coalesce(list_sum(list_transform(regexp_extract_all(prompt, '[A-Za-z0-9]+'), lambda w: (length(w) + 3) // 4)), 0)
+              + strlen(regexp_replace(prompt, '[A-Za-z0-9 ]', '', 'g')))::BIGINT AS est_tokens FROM p)
+SELECT regarding, n_messages, est_tokens, est_tokens + 100 > 4096 AS over_limit FROM t
+"""

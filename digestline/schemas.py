@@ -86,6 +86,15 @@ FEEDBACK_REQUEST = T.StructType(
     ]
 )
 
+# When each image of the served feedback was generated.
+IMAGE_LOG = T.StructType(
+    [
+        T.StructField("log_id", T.LongType()),
+        T.StructField("imageUrl", T.StringType()),
+        T.StructField("generated_at", T.TimestampType()),
+    ]
+)
+
 # Reject reasons written to quarantine tables.
 UNLINKED = "unlinked"
 MALFORMED_JSON = "malformed_json"

@@ -18,6 +18,7 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "activity_touchpoints": schemas.TOUCHPOINT_TABLE,
     "generated_text": schemas.FEEDBACK_TABLE,
     "feedback_requests": schemas.FEEDBACK_REQUEST,
+    "feedback_log": schemas.IMAGE_LOG,
 }
 
 EXPORT_TABLES = {"email": "crm_email", "task": "crm_task", "phonecall": "crm_phonecall"}

@@ -42,5 +42,5 @@ def test_greedy_batch_equals_a_sequential_scan(spark, sizes, limit):
         total += s if ok else 0
         expected.append(ok)
     df = spark.createDataFrame([(i, 0, s) for i, s in enumerate(sizes)], "t long, p int, bytes int")
-    out = greedy_single_batch(df, size="bytes", order=["t", "p"], max_batch_bytes=limit, parts=3, single_task_rows=5)
+    out = greedy_single_batch(df, size="bytes", order=["t", "p"], max_batch_bytes=limit, parts=3)
     assert [r.sent for r in out.orderBy("t").collect()] == expected
