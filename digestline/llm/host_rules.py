@@ -22,6 +22,8 @@ SYMBOLS = "#*$%&|<>"
 MIN_WORDS, MAX_REPEATED = 10, 20
 #: Failure rate, after shrinking, above which a host is rejected.
 MAX_HOST_RATE = 0.5
+#: Weight of the prior, in documents, when too few hosts have several to show how much hosts vary: that of a uniform one.
+UNKNOWN_WEIGHT = 2.0
 
 
 def repeated_words(text_words: Column) -> Column:
@@ -72,15 +74,22 @@ def host_verdicts(judged: DataFrame, max_rate: float = MAX_HOST_RATE) -> DataFra
     """For each ``host`` of rows with ``failed``: documents, failures, the shrunk rate and whether it stays.
 
     The prior's mean is the corpus rate; its weight follows from how much the
-    hosts' rates vary (method of moments). Hosts that all behave alike are drawn
-    to the corpus rate entirely. A null host counts as a host of its own.
+    hosts themselves vary (method of moments): the variance of their rates less
+    what chance adds to it in hosts of few documents. Hosts of one document do not
+    tell the two apart and are left out of it. Hosts that all behave alike are
+    drawn to the corpus rate entirely. A null host counts as a host of its own.
     """
     hosts = judged.groupBy("host").agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("failed").cast("long")).alias("n_failed"))
+    rate = F.col("n_failed") / F.col("n")
+    several = F.when(F.col("n") > 1, rate)
+    by_chance = F.when(F.col("n") > 1, rate * (1 - rate) / (F.col("n") - 1))  # unbiased for the variance of a rate
     prior = hosts.agg(
         (F.sum("n_failed") / F.sum("n")).alias("mean"),
-        F.coalesce(F.var_pop(F.col("n_failed") / F.col("n")), F.lit(0.0)).alias("spread"),
+        F.avg(rate).alias("host_mean"),
+        F.when(F.count(several) > 1, F.var_samp(several) - F.avg(by_chance)).alias("spread"),
     )
-    weight = F.greatest(F.col("mean") * (1 - F.col("mean")) / F.greatest("spread", F.lit(1e-9)) - 1, F.lit(0.0))
+    weight = F.greatest(F.col("host_mean") * (1 - F.col("host_mean")) / F.greatest("spread", F.lit(1e-9)) - 1, F.lit(0.0))
+    weight = F.when(F.col("spread").isNull(), UNKNOWN_WEIGHT).otherwise(weight)
     shrunk = (F.col("n_failed") + F.col("mean") * F.col("weight")) / (F.col("n") + F.col("weight"))
     return (
         hosts.join(F.broadcast(prior.select("mean", weight.alias("weight"))))  # one row
