@@ -5,12 +5,14 @@ page. For each path the text per node and the punctuation per node are taken,
 smoothed over neighbouring nodes and multiplied: running text scores high on
 both, menus and labels on neither. Nodes above the threshold mark the content;
 the smallest container that holds them is the article, and all its blocks are
-kept but for elements that never belong to an article.
+kept but for elements that never belong to an article. Names and classes tell
+those, unless the scores say that the text itself lies in one.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 
 #: Elements whose content is not text.
 RAW = ("iframe", "noembed", "noframes", "noscript", "object", "script", "style", "svg", "template", "textarea", "title")
-#: Elements that hold no part of an article.
+#: Elements that hold no part of an article, unless most of its text is in them.
 ASIDE = {"aside", "button", "datalist", "dialog", "fieldset", "footer", "form", "head", "menu", "nav", "select"}
 #: Words of class, id or role that mark such elements.
 ASIDE_WORDS = {
@@ -50,15 +52,18 @@ _MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""",
 _PUNCTUATION = re.compile(r"[.,;:!?…。，、！？；：؟،]")
 #: Elements nested deeper than this become neighbours, as in browsers.
 DEEPEST = 512
+#: How much more text than the page's article elements a marked element outside of them must hold to be the article.
+OUTWEIGHS = 4
 #: Weights of a node and its neighbours when scores are smoothed.
 KERNEL = np.array([0.25, 0.5, 0.25])
 
 
-@dataclass
+@dataclass(eq=False)
 class Element:
     name: str
     parent: Element | None
-    aside: bool = False
+    #: Whether its name or marks are those of an aside.
+    marked: bool = False
     path: str = field(init=False)
     depth: int = field(init=False)
 
@@ -67,7 +72,16 @@ class Element:
             self.parent = self.parent.parent
         self.depth = self.parent.depth + 1 if self.parent else 0
         self.path = f"{self.parent.path}/{self.name}" if self.parent else self.name
-        self.aside = self.aside or bool(self.parent and self.parent.aside)
+        #: The innermost marked element around this one, or itself.
+        self.aside: Element | None = self if self.marked else self.parent and self.parent.aside
+        self.in_article: bool = self.name in ARTICLES or bool(self.parent and self.parent.in_article)
+
+    def asides(self) -> Iterator[Element]:
+        """The marked elements around this one, itself included."""
+        at = self.aside
+        while at:
+            yield at
+            at = at.parent and at.parent.aside
 
     def line(self) -> list[Element]:
         """This element and those around it, from the root."""
@@ -78,24 +92,22 @@ class Element:
         return found[::-1]
 
 
-@dataclass
-class Block:
-    element: Element
-    parts: list[tuple[Element, str]] = field(default_factory=list)
+#: A text node and the element it stands in.
+Node = tuple[Element, str]
 
 
-def page_blocks(html: str) -> list[Block]:
+def page_blocks(html: str) -> list[list[Node]]:
     """Text blocks in page order, each with its text nodes; open ends are closed like a browser would."""
     at = Element("#page", None)
     blocks, last, new = [], 0, True
 
     def add(text: str) -> None:
         nonlocal new
-        if text and not at.aside:
+        if text:
             if new:
-                blocks.append(Block(at))
+                blocks.append([])
                 new = False
-            blocks[-1].parts.append((at, unescape(text) if "&" in text else text))
+            blocks[-1].append((at, unescape(text) if "&" in text else text))
 
     for tag in _TAG.finditer(html):
         add(html[last : tag.start()])
@@ -125,8 +137,8 @@ def page_blocks(html: str) -> list[Block]:
     return blocks
 
 
-def content_nodes(nodes: list[tuple[Element, str]]) -> list[Element]:
-    """The elements of text nodes whose tag path reads like running text."""
+def content_nodes(nodes: list[Node]) -> list[Node]:
+    """The text nodes whose tag path reads like running text."""
     paths, path = np.unique([e.path for e, _ in nodes], return_inverse=True)
     count = np.bincount(path)
     ratio = lambda sizes: np.bincount(path, sizes, len(paths)) / count
@@ -134,12 +146,42 @@ def content_nodes(nodes: list[tuple[Element, str]]) -> list[Element]:
     smooth = [np.convolve(np.pad(s[path], 1, "edge"), KERNEL, "valid") for s in scores]
     fused = smooth[0] * (smooth[1] + 1e-3)  # texts without any punctuation still differ in length
     chosen = fused >= min(fused.std(), fused.max())
-    return [e for (e, _), c in zip(nodes, chosen) if c]
+    return [node for node, c in zip(nodes, chosen) if c]
+
 
+def text_nodes(blocks: list[list[Node]]) -> list[Node]:
+    return [(e, t.strip()) for b in blocks for e, t in b if t.strip()]
 
-def article_of(content: list[Element]) -> Element:
+
+def without_asides(blocks: list[list[Node]]) -> list[list[Node]]:
+    """The blocks outside of asides; a marked element that holds most of the text, and of the running text, is none.
+
+    Beside an article element with text of its own it must hold OUTWEIGHS times
+    that text, so the long footer of a short article stays an aside.
+    """
+    nodes = text_nodes(blocks)
+    if not any(e.aside for e, _ in nodes):
+        return blocks
+
+    def held(some: list[Node]) -> Counter[Element | None]:
+        """Characters in each marked element, and in all as None."""
+        found = Counter({None: sum(len(t) for _, t in some)})
+        for e, t in some:
+            for aside in e.asides():
+                found[aside] += len(t)
+        return found
+
+    text, running = held(nodes), held(content_nodes(nodes))
+    article = sum(len(t) for e, t in nodes if e.in_article and not e.aside)
+    most = {a for a in running if a and 2 * running[a] > running[None] and 2 * text[a] > text[None]}
+    wrappers = {a for a in most if a.in_article or text[a] > OUTWEIGHS * article}
+    kept = [[(e, t) for e, t in b if all(a in wrappers for a in e.asides())] for b in blocks]
+    return [b for b in kept if b]
+
+
+def article_of(content: list[Node]) -> Element:
     """The smallest container of all content: an article or main element if one is around it."""
-    lines = [e.line() for e in content]
+    lines = [e.line() for e, _ in content]
     shared = [level[0] for level in zip(*lines) if all(e is level[0] for e in level)]
     articles = [e for e in shared if e.name in ARTICLES]
     containers = [e for e in shared if e.name in CONTAINERS or not e.parent]
@@ -148,11 +190,11 @@ def article_of(content: list[Element]) -> Element:
 
 def main_text(html: str) -> str:
     """The article of a page: a line for each block, single spaces inside; empty if the page has no text."""
-    blocks = [b for b in page_blocks(html) if any(t.strip() for _, t in b.parts)]
+    blocks = [b for b in without_asides(page_blocks(html)) if any(t.strip() for _, t in b)]
     if not blocks:
         return ""
-    article = article_of(content_nodes([(e, t.strip()) for b in blocks for e, t in b.parts if t.strip()]))
-    texts = ["".join(t for _, t in b.parts) for b in blocks if any(e is article for e in b.element.line())]
+    article = article_of(content_nodes(text_nodes(blocks)))
+    texts = ["".join(t for _, t in b) for b in blocks if any(e is article for e in b[0][0].line())]
     return "\n".join(" ".join(t.split()) for t in texts)
 
 
