@@ -3,10 +3,10 @@
 Text nodes that share a path of tags from the root usually play one part in a
 page. For each path the text per node and the punctuation per node are taken,
 smoothed over neighbouring nodes and multiplied: running text scores high on
-both, menus and labels on neither. Nodes above the threshold mark the content;
-the smallest container that holds them is the article, and all its blocks are
-kept but for elements that never belong to an article. Names and classes tell
-those, unless the scores say that the text itself lies in one.
+both, menus and labels on neither. Nodes above the threshold are the content, and
+headings and short blocks that belong to them join. An article element around all
+content is kept whole. Elements that never belong to an article are left out; names
+and classes tell those, unless the scores say that the text itself lies in one.
 """
 
 from __future__ import annotations
@@ -41,6 +41,9 @@ INLINE = {
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 CONTAINERS = {"article", "body", "div", "html", "main", "section", "table", "td", "ul", "ol", "dl", "blockquote"}
 ARTICLES = {"article", "main"}
+#: Elements that divide a page; lists, tables and quotes belong to the section around them.
+SECTIONS = {"#page", "article", "body", "div", "html", "main", "section"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>"
@@ -179,13 +182,52 @@ def without_asides(blocks: list[list[Node]]) -> list[list[Node]]:
     return [b for b in kept if b]
 
 
-def article_of(content: list[Node]) -> Element:
-    """The smallest container of all content: an article or main element if one is around it."""
+def article_around(content: list[Node]) -> Element | None:
+    """The innermost article or main element that holds all content."""
     lines = [e.line() for e, _ in content]
     shared = [level[0] for level in zip(*lines) if all(e is level[0] for e in level)]
-    articles = [e for e in shared if e.name in ARTICLES]
-    containers = [e for e in shared if e.name in CONTAINERS or not e.parent]
-    return articles[-1] if articles else containers[-1]
+    return next((e for e in reversed(shared) if e.name in ARTICLES), None)
+
+
+def with_neighbours(blocks: list[list[Node]], content: list[Node]) -> list[list[Node]]:
+    """The blocks of the content and those that belong to them, in page order.
+
+    These are blocks of the same path or section, blocks between two of one
+    section, headings before them with what stands in between, and the next blocks
+    of a section around them. Links without punctuation are menus and never join.
+    """
+    lines = [b[0][0].line() for b in blocks]
+    sections = [next(e for e in reversed(line) if e.name in SECTIONS) for line in lines]
+    paths = [next(e for e in reversed(line) if e.name not in INLINE).path for line in lines]
+    heading = [any(e.name in HEADINGS for e in line) for line in lines]
+    prose = [any(_PUNCTUATION.search(t) for _, t in b) for b in blocks]
+    linked = [all(any(e.name == "a" for e in at.line()) for at, t in b if t.strip()) for b in blocks]
+    menu = [l and not (h or p) for l, h, p in zip(linked, heading, prose)]
+
+    chosen = {e for e, _ in content}
+    scored = [i for i, b in enumerate(blocks) if any(e in chosen for e, t in b if t.strip())]
+    # Smoothing also lifts labels beside long texts.
+    core = set([i for i in scored if prose[i]] or [i for i in scored if not menu[i]] or scored)
+    core_sections, core_paths = {sections[i] for i in core}, {paths[i] for i in core}
+    kept = [i for i in range(len(blocks)) if i in core or not menu[i] and (sections[i] in core_sections or paths[i] in core_paths)]
+    joined = set(kept)
+    for i, j in zip(kept, kept[1:]):
+        if sections[i] is sections[j]:
+            joined.update(k for k in range(i + 1, j) if not menu[k])
+    for i in kept:
+        first = at = i
+        while at and not menu[at - 1] and at - 1 not in joined:
+            at -= 1
+            first = at if heading[at] else first
+        joined.update(range(first, i))
+    for step in (-1, 1):
+        for i in sorted(joined):
+            at = i + step
+            while 0 <= at < len(blocks) and at not in joined and (menu[at] or sections[at] in lines[i]):
+                if not menu[at]:
+                    joined.add(at)
+                at += step
+    return [blocks[i] for i in sorted(joined)]
 
 
 def main_text(html: str) -> str:
@@ -193,8 +235,10 @@ def main_text(html: str) -> str:
     blocks = [b for b in without_asides(page_blocks(html)) if any(t.strip() for _, t in b)]
     if not blocks:
         return ""
-    article = article_of(content_nodes(text_nodes(blocks)))
-    texts = ["".join(t for _, t in b) for b in blocks if any(e is article for e in b[0][0].line())]
+    content = content_nodes(text_nodes(blocks))
+    article = article_around(content)
+    found = [b for b in blocks if article in b[0][0].line()] if article else with_neighbours(blocks, content)
+    texts = ["".join(t for _, t in b) for b in found]
     return "\n".join(" ".join(t.split()) for t in texts)
 
 
