@@ -4,6 +4,10 @@ Every person, address or number gets one keyed surrogate of its own kind in the
 whole corpus, so mentions of the same one still agree and different ones still
 differ. Numbers keep their format, names keep gender and script. Surrogates that
 would meet another one, or a real value of the corpus, are drawn again.
+
+People are found by a title before their name. Their title does not tell them
+apart, a short form means the full name in the same text, and there their names
+are replaced without a title too.
 """
 
 from __future__ import annotations
@@ -19,6 +23,8 @@ MALE_TITLES = ("Mr", "Herr", "Monsieur", "Señor", "Sr", "господин")
 FEMALE_TITLES = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "госпожа")
 _TITLES = "|".join(sorted(MALE_TITLES + FEMALE_TITLES, key=len, reverse=True))
 _INITIALS = "".join(sorted({title[0] for title in MALE_TITLES + FEMALE_TITLES}))
+#: A capitalised name, without the ending of a possessive.
+_WORD = r"\p{Lu}(?:\p{L}|['-](?=\p{L})(?!s(?!\p{L})))+"
 #: What each kind looks like, in the order in which they are tried.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)*\.\p{L}{2,}",
@@ -26,7 +32,7 @@ PATTERNS = {
     "iban": r"(?=[A-Z]{2}\d\d)(?<![\p{L}\d])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\d])",
     "number": r"(?=[\d+(])(?<![\p{L}\d])(?:(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,5}\)[ .-]?)?\d(?:[ .-]?\d){8,18}"
     r"|(?:\+\d{1,3}[ .-]?)?\(\d{2,5}\)[ .-]?\d(?:[ .-]?\d){4,9}|\d{3}-\d{2}-\d{4})(?![\p{L}\d])",
-    "name": rf"(?=[{_INITIALS}])(?<!\p{{L}})(?:{_TITLES})\.? \p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?",
+    "name": rf"(?=[{_INITIALS}])(?<!\p{{L}})(?:{_TITLES})\.? {_WORD}(?: {_WORD})?",
 }
 ANY = "|".join(PATTERNS.values())
 
@@ -52,10 +58,35 @@ def kind_of(value: Column) -> Column:
     return found
 
 
-def entity_of(kind: Column, value: Column) -> Column:
-    """What mentions of the same person, address or number have in common."""
+def title_of(value: Column) -> Column:
+    """The title before a name, with the space after it."""
+    return F.regexp_extract(value, rf"^((?:{_TITLES})\.? )", 1)
+
+
+def person_of(value: Column) -> Column:
+    """``f`` or ``m`` by the title, and the name without it."""
+    title = title_of(value)
+    gender = F.when(F.regexp_replace(title, "[. ]", "").isin(*FEMALE_TITLES), "f ").otherwise("m ")
+    return F.concat(gender, F.substring(value, F.length(title) + 1, F.length(value)))
+
+
+def full_names(values: Column) -> Column:
+    """The people among the mentions of a text that have a given and a family name."""
+    named = F.filter(values, lambda v: F.regexp_like(v, F.lit(f"^(?:{PATTERNS['name']})$")))
+    return F.array_distinct(F.filter(F.transform(named, person_of), lambda p: F.size(F.split(p, " ")) > 2))
+
+
+def entity_of(kind: Column, value: Column, people: Column) -> Column:
+    """What mentions of the same person, address or number have in common; ``people`` are the full names of the text."""
     plain = F.upper(F.regexp_replace(value, r"[^\p{L}\p{N}]", ""))
-    return F.when(kind.isin("number", "iban"), plain).when(kind == "name", value).otherwise(F.lower(value))
+
+    def full(person: Column) -> Column:
+        gender, name = F.substring(person, 1, 2), F.substring(person, 3, F.length(person))
+        family = F.filter(people, lambda p: p.startswith(gender) & p.endswith(F.concat(F.lit(" "), name)))
+        given = F.filter(people, lambda p: p.startswith(F.concat(person, F.lit(" "))))
+        return F.coalesce(F.get(family, F.lit(0)), F.get(given, F.lit(0)), person)
+
+    return F.when(kind.isin("number", "iban"), plain).when(kind == "name", let(person_of(value), full)).otherwise(F.lower(value))
 
 
 def _part(hashed: Column, i: int, size: int) -> Column:
@@ -67,18 +98,29 @@ def _picked(choices: tuple[str, ...], at: Column) -> Column:
     return F.get(F.array(*map(F.lit, choices)), at.cast("int"))
 
 
-def _name(value: Column, hashed: Column) -> Column:
-    title = F.regexp_extract(value, rf"^((?:{_TITLES})\.? )", 1)
-    female = F.regexp_replace(title, "[. ]", "").isin(*FEMALE_TITLES)
+def _name(person: Column, hashed: Column) -> Column:
+    """A given and a family name."""
 
     def in_script(script: str) -> Column:
-        given = F.when(female, _picked(GIVEN[script, "female"], _part(hashed, 0, len(GIVEN[script, "female"])))).otherwise(
-            _picked(GIVEN[script, "male"], _part(hashed, 0, len(GIVEN[script, "male"])))
-        )
-        family = F.concat(*[_picked(SYLLABLES[script], _part(hashed, i, len(SYLLABLES[script]))) for i in range(1, 6)])
-        return F.concat(title, F.when(F.size(F.split(value, " ")) > 2, F.concat(given, F.lit(" "))).otherwise(""), F.initcap(family))
+        given = lambda gender: _picked(GIVEN[script, gender], _part(hashed, 0, len(GIVEN[script, gender])))
+        syllable = lambda i: _picked(SYLLABLES[script], F.conv(F.substring(hashed, i, F.lit(1)), 16, 10))
+        family = F.array_join(F.transform(F.sequence(F.lit(7), F.lit(11)), syllable), "")
+        return F.concat(F.when(person.startswith("f "), given("female")).otherwise(given("male")), F.lit(" "), F.initcap(family))
+
+    return F.when(person.rlike(r"\p{IsCyrillic}"), in_script("cyrillic")).otherwise(in_script("latin"))
+
+
+def name_forms(person: Column, surrogate: Column) -> Column:
+    """The full name, the family name and the given name of a person, each with its surrogate."""
+    old, new = F.split(person, " "), F.split(surrogate, " ")
+    form = lambda value, shown: F.struct(value.alias("value"), shown.alias("shown"))
+    family = form(F.element_at(old, -1), F.get(new, F.lit(1)))
+    both = form(F.concat_ws(" ", F.get(old, F.lit(1)), F.get(old, F.lit(2))), surrogate)
+    return F.when(F.size(old) > 2, F.array(both, family, form(F.get(old, F.lit(1)), F.get(new, F.lit(0))))).otherwise(F.array(family))
 
-    return F.when(value.rlike(r"\p{IsCyrillic}"), in_script("cyrillic")).otherwise(in_script("latin"))
+
+def shown_for(forms: Column, value: Column) -> Column:
+    return F.get(F.filter(forms, lambda f: f.value == value), F.lit(0)).shown
 
 
 def surrogate_of(kind: Column, entity: Column, key: str, draw: Column) -> Column:
@@ -109,13 +151,15 @@ def draw_surrogates(entities: DataFrame, key: str) -> DataFrame:
     """``kind``, ``entity`` and a ``surrogate`` that is no other entity's and no entity itself."""
     spark = entities.sparkSession
     save = lambda df: write_then_read(df, run_folder(spark, "surrogates"))
+    # Family names stand alone in short forms, so they alone must differ.
+    telling = lambda c: F.when(F.col("kind") == "name", F.element_at(F.split(c, " "), -1)).otherwise(F.col(c)).alias("telling")
     drawn = surrogate_of(F.col("kind"), F.col("entity"), key, F.col("draw")).alias("surrogate")
     found = save(entities.select("kind", "entity", F.lit(0).alias("draw")).select("*", drawn))
     while True:
-        first = found.groupBy("kind", "surrogate").agg(F.min(F.struct("draw", "entity")).alias("first"), F.count(F.lit(1)).alias("n"))
-        real = found.select("kind", F.col("entity").alias("surrogate"), F.lit(True).alias("real"))
-        clashes = first.join(real, ["kind", "surrogate"], "left").where("n > 1 OR real").select("kind", "surrogate", "first", "real")
-        checked = found.join(clashes, ["kind", "surrogate"], "left")
+        first = found.groupBy("kind", telling("surrogate")).agg(F.min(F.struct("draw", "entity")).alias("first"), F.count(F.lit(1)).alias("n"))
+        real = found.select("kind", telling("entity"), F.lit(True).alias("real")).distinct()
+        clashes = first.join(real, ["kind", "telling"], "left").where("n > 1 OR real").select("kind", "telling", "first", "real")
+        checked = found.withColumn("telling", telling("surrogate")).join(clashes, ["kind", "telling"], "left")
         again = F.coalesce(F.col("real") | (F.col("first.entity") != F.col("entity")), F.lit(False))
         checked = checked.select("kind", "entity", (F.col("draw") + again.cast("int")).alias("draw"), again.alias("again"))
         if checked.where("again").isEmpty():
@@ -137,15 +181,38 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
     clean = rows.where(~personal).select("row", "text", F.lit(0).cast("long").alias("n_replaced"))
     rows = rows.where(personal).withColumn("text_key", F.md5("text"))
 
-    mentions = rows.select("text_key", F.posexplode(F.regexp_extract_all("text", F.lit(ANY), F.lit(0))).alias("at", "value"))
-    mentions = mentions.distinct().withColumn("kind", kind_of(F.col("value"))).withColumn("entity", entity_of(F.col("kind"), F.col("value")))
+    values = F.regexp_extract_all("text", F.lit(ANY), F.lit(0))
+    found = rows.select("text_key", F.explode(F.array(values)).alias("values"))
+    mentions = found.select("text_key", full_names(F.col("values")).alias("people"), F.posexplode("values").alias("at", "value"))
+    mentions = mentions.distinct().withColumn("kind", kind_of(F.col("value")))
+    mentions = mentions.withColumn("entity", entity_of(F.col("kind"), F.col("value"), F.col("people"))).drop("people")
     mentions = write_then_read(mentions, run_folder(docs.sparkSession, "surrogates"))
     surrogates = draw_surrogates(mentions.select("kind", "entity").distinct(), key)
-    shown = F.when(F.col("kind").isin("number", "iban"), in_format(F.col("value"), F.col("surrogate"))).otherwise(F.col("surrogate"))
-    new = mentions.join(surrogates, ["kind", "entity"]).select("text_key", F.struct("at", shown.alias("shown")).alias("new"))
+
+    value, named = F.col("value"), F.col("kind") == "name"
+    forms = F.when(named, name_forms(F.col("entity"), F.col("surrogate")))
+    new = mentions.join(surrogates, ["kind", "entity"]).withColumn("forms", forms)
+    title = title_of(value)
+    name = F.concat(title, shown_for(F.col("forms"), F.substring(value, F.length(title) + 1, F.length(value))))
+    shown = F.when(named, name).when(F.col("kind").isin("number", "iban"), in_format(value, F.col("surrogate")))
+    new = new.select("text_key", F.struct("at", F.coalesce(shown, F.col("surrogate")).alias("shown"), "forms").alias("new"))
     new = new.groupBy("text_key").agg(F.array_sort(F.collect_list("new")).alias("new"))
+    new = new.select("text_key", "new.shown", F.array_distinct(F.flatten(F.array_compact(F.col("new.forms")))).alias("forms"))
+
+    # Between the mentions, names of the people found are replaced as well; longer forms come first.
+    either = F.array_join(F.sort_array(F.array_distinct(F.col("forms.value")), asc=False), "|")
+    untitled = F.when(F.size("forms") > 0, F.concat(F.lit(r"(?<![\p{L}\p{N}])(?:"), either, F.lit(r")(?![\p{L}\p{N}])")))
+    rows = rows.join(new.withColumn("untitled", untitled), "text_key")
+
+    def without_names(gap: Column) -> Column:
+        names = F.transform(F.regexp_extract_all(gap, F.col("untitled"), F.lit(0)), lambda v: shown_for(F.col("forms"), v))
+        parts = F.zip_with(F.split(gap, F.col("untitled"), -1), names, lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
+        return F.struct(F.array_join(parts, "").alias("text"), F.size(names).alias("n"))
 
+    unchanged = lambda gap: F.struct(gap.alias("text"), F.lit(0).alias("n"))
     gaps = F.split("text", ANY, -1)
-    parts = F.zip_with(gaps, F.col("new.shown"), lambda gap, shown: F.concat(gap, F.coalesce(shown, F.lit(""))))
-    replaced = rows.join(new, "text_key").select("row", F.array_join(parts, "").alias("text"), F.size("new").cast("long").alias("n_replaced"))
-    return clean.union(replaced)
+    gaps = F.when(F.col("untitled").isNull(), F.transform(gaps, unchanged)).otherwise(F.transform(gaps, without_names))
+    rows = rows.select("row", "shown", F.explode(F.array(gaps)).alias("gaps"))
+    text = F.array_join(F.zip_with("gaps.text", "shown", lambda gap, new: F.concat(gap, F.coalesce(new, F.lit("")))), "")
+    n_replaced = F.aggregate("gaps.n", F.size("shown"), lambda n, more: n + more)
+    return clean.union(rows.select("row", text.alias("text"), n_replaced.cast("long").alias("n_replaced")))
