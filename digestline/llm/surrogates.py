@@ -98,13 +98,13 @@ def _picked(choices: tuple[str, ...], at: Column) -> Column:
     return F.get(F.array(*map(F.lit, choices)), at.cast("int"))
 
 
-def _name(person: Column, hashed: Column) -> Column:
-    """A given and a family name."""
+def _name(person: Column, hashed: Column, draw: Column) -> Column:
+    """A given and a family name; later draws have longer ones, so they never run out."""
 
     def in_script(script: str) -> Column:
         given = lambda gender: _picked(GIVEN[script, gender], _part(hashed, 0, len(GIVEN[script, gender])))
         syllable = lambda i: _picked(SYLLABLES[script], F.conv(F.substring(hashed, i, F.lit(1)), 16, 10))
-        family = F.array_join(F.transform(F.sequence(F.lit(7), F.lit(11)), syllable), "")
+        family = F.array_join(F.transform(F.sequence(F.lit(7), F.least(draw + 11, F.lit(64))), syllable), "")
         return F.concat(F.when(person.startswith("f "), given("female")).otherwise(given("male")), F.lit(" "), F.initcap(family))
 
     return F.when(person.rlike(r"\p{IsCyrillic}"), in_script("cyrillic")).otherwise(in_script("latin"))
@@ -133,7 +133,7 @@ def surrogate_of(kind: Column, entity: Column, key: str, draw: Column) -> Column
         digits = F.translate(hashed, "abcdef", "274961")
         chars = F.transform(F.split(entity, ""), lambda c, i: F.when(c.rlike("[0-9]"), F.substring(digits, i + 1, F.lit(1))).otherwise(c))
         return (
-            F.when(kind == "email", email).when(kind == "ip", ip).when(kind == "name", _name(entity, hashed)).otherwise(F.array_join(chars, ""))
+            F.when(kind == "email", email).when(kind == "ip", ip).when(kind == "name", _name(entity, hashed, draw)).otherwise(F.array_join(chars, ""))
         )
 
     return let(F.sha2(F.concat_ws("\n", F.lit(key), kind, entity, draw.cast("string")), 256), drawn)
