@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from digestline.llm import (
     byte_bpe,
     host_rules,
-    order_minhash,
     packing,
     phrases,
     secret_ledger,
     simhash,
     surrogates,
     tag_paths,
+    toxicity,
     url_rules,
 )
 from digestline.llm.columns import words
@@ -91,34 +91,19 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumn("n_chars", F.length("text").cast("long"))
 
 
-def order_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order MinHash of each document, and how like it are its edited text and the next document.
-
-    The edited text has its last half replaced by the start of the next document
-    by descending id.
-    """
-    text = F.coalesce("text", F.lit(""))
-    docs = read_table(spark, data_dir, "documents").select("doc_id", text.alias("text"))
-    signed = docs.withColumn("own", order_minhash.signature(F.col("text")))
-    rows = order_minhash.with_next(signed, "doc_id", {"text": "next_text", "own": "next"})
-    n_chars = F.length("text")
-    half = F.floor(n_chars / 2).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), n_chars - half), F.substring("next_text", F.lit(1), half))
-    rows = rows.select("doc_id", n_chars.cast("long").alias("n_chars"), "own", "next", edited.alias("text"))
-    changed = order_minhash.signature(F.col("text"))
-    rows = rows.select("doc_id", "n_chars", "own", "next", F.sha2("text", 256).alias("edited_sha256"), F.explode(F.array(changed)).alias("edited"))
-    return rows.select(
-        "doc_id",
-        "n_chars",
-        "edited_sha256",
-        order_minhash.fingerprint(F.col("own")).alias("fingerprint"),
-        order_minhash.fingerprint(F.col("edited")).alias("edited_fingerprint"),
-        order_minhash.likeness(F.col("own"), F.col("edited")).alias("near_edited"),
-        order_minhash.likeness(F.col("own"), F.col("next")).alias("near_next"),
-    )
-
-
 def documents_without_personal_data(spark: SparkSession, data_dir: str, key: str = "digestline") -> DataFrame:
     """Each document's text with keyed surrogates in place of personal data."""
     found = surrogates.replace_personal_data(read_table(spark, data_dir, "documents"), key)
     return found.select(F.col("row.doc_id").alias("doc_id"), "text", "n_replaced")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
+    """How likely each document is toxic, by a grammar learned from the labels of all but one fold.
+
+    ``held_out`` marks the documents of that fold, on which the scores can be tested.
+    """
+    held_out = F.crc32(F.col("doc_id").cast("string")) % folds == 0
+    labels = read_table(spark, data_dir, "labels").where(~held_out).select("doc_id", "toxic")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return toxicity.score_toxicity(docs, labels).select("doc_id", held_out.alias("held_out"), "score", predicted)
