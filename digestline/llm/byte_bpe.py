@@ -30,9 +30,9 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 #: A space that begins a word, and one that does not.
 _WORD_START, _LOOSE_SPACE = re.compile(r" (?=\S)"), re.compile(r" (?!\S)")
 #: An encoder forgets its words when they take more than this; an entry costs about so much besides its text and ids.
-MEMORY_BYTES, ENTRY_BYTES = 100_000_000, 200
+MEMORY_BYTES, ENTRY_BYTES = 220_000_000, 200
 #: Words that are encoded together.
-RUN_WORDS = 2_000
+RUN_WORDS = 100_000
 #: Text handled at once by a task.
 SLICE_CHARS = 4_000_000
 
@@ -117,8 +117,8 @@ class WordEncoder:
         for text in texts:
             words = _WORD_START.split(text) if _LOOSE_SPACE.search(text) else text.split(" ")  # the latter is quicker
             cut.append(words)
-            new.update(w for w in words[1:] if w not in known)
-        for word, ids in self._word_ids(new):
+            new.update(words[1:])
+        for word, ids in self._word_ids(new.difference(known)):
             known[word] = ids
             self.held += len(word) + len(ids) + ENTRY_BYTES
         heads = self._ids([words[0] for words in cut])
