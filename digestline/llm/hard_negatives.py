@@ -66,7 +66,7 @@ def _scores(anchors: pa.Table, rows: pa.Table) -> Iterator[tuple[slice, np.ndarr
 
 def _highest(scores: np.ndarray, allowed: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
     """Of each row of ``scores`` the positions of its ``most`` highest allowed ones; of equal ones the first."""
-    found: list[tuple[np.ndarray, np.ndarray]] = []
+    found = [(np.empty(0, np.int64), np.empty(0, np.int64))]
     low = np.iinfo(np.int64).min
     left = np.where(allowed, scores, low)
     line = np.arange(len(scores))
@@ -86,7 +86,8 @@ def _found(anchors: pa.Table, rows: pa.Table, anchor: list[np.ndarray], other: l
 def _meet(anchors: DataFrame, rows: DataFrame, blocks: tuple[int, int], score, columns: str) -> DataFrame:
     """``score`` of every block of anchors with every block of rows."""
     across, down = blocks
-    spread = lambda df, own, n, other, m: df.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(n))).withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(m - 1))))
+    own_block = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")  # of the same type as the blocks it meets
+    spread = lambda df, own, n, other, m: df.withColumn(own, own_block(n)).withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(m - 1))))
     left = spread(anchors, "a", across, "r", down).groupBy("a", "r")
     return left.cogroup(spread(rows, "r", down, "a", across).groupBy("a", "r")).applyInArrow(score, columns)
 

@@ -44,6 +44,14 @@ def test_words_of_texts(spark):
     assert [r.word for r in spelling.text_words(docs).collect()] == ["colour", "colour", "ÀÉÎÕÜÇ", "abcdef", "ghijkl"]
 
 
+@pytest.fixture
+def many_partitions(spark):
+    """Blocks that meet must do so in whatever partition they are."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
 def _negatives(rows):
     rows = {i: (label, vector) for i, label, vector, _ in rows if None not in (i, label, vector) and None not in vector}
     found = set()
@@ -57,7 +65,7 @@ def _negatives(rows):
 
 
 @pytest.mark.parametrize("scale", [1, 1 << 27])  # small scores are computed as doubles, large ones as integers
-def test_hard_negatives(spark, monkeypatch, scale):
+def test_hard_negatives(spark, many_partitions, monkeypatch, scale):
     monkeypatch.setattr(hard_negatives, "ROWS", 64)
     monkeypatch.setattr(hard_negatives, "ANCHORS", 20)
     monkeypatch.setattr(hard_negatives, "SLICE", 7)
