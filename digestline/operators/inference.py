@@ -21,12 +21,12 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Protocol
 
 import pandas as pd
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from digestline.functions.keys import request_key
+from digestline.sources.sinks import read_or_empty
 
 NO_MESSAGES = "no_messages"
 
@@ -148,13 +148,6 @@ def image_call(model: str, size: str = "1024x1024") -> Callable[[ImageClient, st
     return call
 
 
-def _read_store(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
 def persist_calls(
     requests: DataFrame,
     *,
@@ -168,6 +161,7 @@ def persist_calls(
     threads: int = 4,
     retries: int = 3,
     skip_col: str | None = None,
+    usable: Column | None = None,
 ) -> DataFrame:
     """Call the model for requests without a stored success and append the answers.
 
@@ -176,8 +170,10 @@ def persist_calls(
     store holds ``key_col``, ``output_col``, ``error`` and ``attempted_at``.
     ``partitions`` defaults to the session's shuffle partition count: many small
     tasks, so that a lost one repeats few calls. Calls in flight are bounded by
-    the executors' cores times ``threads``.
+    the executors' cores times ``threads``. A stored answer for which ``usable`` is
+    false is asked for again.
     """
+    good = F.col("error").isNull() & F.coalesce(F.lit(True) if usable is None else usable, F.lit(False))
     spark = requests.sparkSession
     store_schema = T.StructType(
         [
@@ -187,8 +183,8 @@ def persist_calls(
             T.StructField("attempted_at", T.TimestampType()),
         ]
     )
-    stored = _read_store(spark, store_path, store_schema)
-    done = stored.where(F.col("error").isNull()).select(key_col).distinct()
+    stored = read_or_empty(spark, store_path, store_schema)
+    done = stored.where(good).select(key_col).distinct()
     distinct_requests = requests.select(key_col, input_col, *([skip_col] if skip_col else [])).dropDuplicates([key_col])
     tasks = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     todo = distinct_requests.join(done, key_col, "left_anti").repartition(tasks, key_col)
@@ -205,10 +201,10 @@ def persist_calls(
     answered.select(key_col, output_col, "error", F.current_timestamp().alias("attempted_at")).write.mode(
         "append"
     ).parquet(store_path)
-    stored = _read_store(spark, store_path, store_schema)
+    stored = read_or_empty(spark, store_path, store_schema)
     best = stored.groupBy(key_col).agg(
         F.max_by(
-            F.struct(output_col, "error"), F.struct(F.col("error").isNull().alias("ok"), F.col("attempted_at"))
+            F.struct(output_col, "error"), F.struct(good.alias("ok"), F.col("attempted_at"))
         ).alias("_r")
     )
     return requests.join(best, key_col, "left").select(
@@ -261,8 +257,12 @@ def illustrate(
     partitions: int | None = None,
     threads: int = 4,
     retries: int = 3,
+    usable: Column | None = None,
 ) -> DataFrame:
-    """One image call per non-empty summary; ``imageUrl`` and ``error`` per row."""
+    """One image call per non-empty summary; ``imageUrl`` and ``error`` per row.
+
+    A stored image for which ``usable`` is false is generated again.
+    """
     sendable = summaries.drop("imageUrl", "error").where(F.col("GeneratedText").isNotNull() & (F.col("GeneratedText") != ""))
     keyed = sendable.withColumn("image_key", request_key(model, F.lit(size), F.col("GeneratedText")))
     out = persist_calls(
@@ -276,5 +276,6 @@ def illustrate(
         partitions=partitions,
         threads=threads,
         retries=retries,
+        usable=usable,
     )
     return out

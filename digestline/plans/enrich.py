@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from digestline import schemas
 from digestline.functions.codec import decode_body, encode_body
-from digestline.operators import inference, prompts
+from digestline.operators import inference, parts, prompts
 from digestline.operators.batching import assign_batches
 from digestline.plans.common import MAX_BATCH_BYTES, MAX_EVENT_BYTES
 from digestline.sources import sinks
@@ -25,6 +25,7 @@ from digestline.sources.workspace import checkpoint_root, run_folder
 
 CHAT_MODEL = "gpt-35-turbo"
 IMAGE_MODEL = "dall-e-3"
+MAX_PROMPT_CHARS = 12_000
 SUMMARY_COLUMNS = ["regarding", "Customer", "customerId", "n_messages", "GeneratedText", "error"]
 
 
@@ -76,6 +77,39 @@ def summarize(
     return out.select(*SUMMARY_COLUMNS)
 
 
+def summarize_in_parts(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    chat_factory: Callable[[], inference.ChatClient],
+    store_root: str | None = None,
+    root: str | None = None,
+    max_chars: int = MAX_PROMPT_CHARS,
+    model: str = CHAT_MODEL,
+    max_tokens: int = 100,
+    threads: int = 4,
+) -> DataFrame:
+    """One summary per display name; histories over ``max_chars`` are summarised in parts first.
+
+    Rerun with the same ``root``, a run that was stopped goes on after its last
+    finished stage; answers are kept in ``store_root`` for every run.
+    """
+    store_root = store_root or model_store(spark)
+    table = read_table(spark, data_dir, "activity_touchpoints").where(F.col("regarding").isNotNull())
+    messages = table.select("regarding", F.col("activityid").alias("id"), F.coalesce("description", F.lit("")).alias("text"))
+    found = parts.summarize_in_parts(
+        messages,
+        root or run_folder(spark, "summarize_in_parts"),
+        max_chars=max_chars,
+        summarize=lambda prompts: summarize_prompts(
+            prompts, chat_factory=chat_factory, store_root=store_root, model=model, max_tokens=max_tokens, threads=threads
+        ),
+    )
+    return prompts.name_groups(table).join(found, "regarding").select(
+        "regarding", "customerId", "n_messages", "n_parts", "GeneratedText", "error"
+    )
+
+
 def illustrate(
     spark: SparkSession,
     data_dir: str,

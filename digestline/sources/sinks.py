@@ -70,6 +70,9 @@ def read_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> Dat
     return spark.read.schema(schema).option("encoding", "UTF-8").json(path)
 
 
+def _found(error: AnalysisException) -> bool:
+    """False when the error says that the path does not exist."""
+    return error.getCondition() != "PATH_NOT_FOUND"
 
 
 def committed(spark: SparkSession, path: str) -> bool:
@@ -77,10 +80,25 @@ def committed(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.text(f"{path}/_SUCCESS")
         return True
-    except AnalysisException:
+    except AnalysisException as error:
+        if _found(error):
+            raise
         return False
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The rows written to ``path``, or none before the first write.
+
+    Any other failure is raised: what cannot be read was not necessarily never written.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if _found(error):
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def write_once(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` unless an earlier attempt committed, and return the written rows.
 
