@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from digestline.operators.prompts import block, header
-from digestline.sources.sinks import write_once
+from digestline.sources.sinks import run_once, write_once
 
 #: Characters of a text that place it among others without an id; what they share stays in one task.
 ORDER_CHARS = 200
@@ -102,8 +102,9 @@ def summarize_in_parts(
             before = answers.select("regarding", F.col("n_parts").alias("before")).distinct()
             stuck = parts.where("n_parts > 1").join(before, "regarding").where("n_parts >= before").select("regarding").distinct()
         sent = parts.where("prompt IS NOT NULL").join(stuck, "regarding", "left_anti").withColumn("n_messages", F.lit(1))
-        answers = summarize(sent).select("regarding", "part", "n_parts", "GeneratedText", "error")
-        answers = write_once(answers, f"{folder}/summaries")
+        answers = run_once(
+            parts.sparkSession, f"{folder}/summaries", lambda: summarize(sent).select("regarding", "part", "n_parts", "GeneratedText", "error")
+        )
         failed = answers.where("error IS NOT NULL").groupBy("regarding").agg(F.min_by("error", "part").alias("error"))
         failed = failed.union(parts.where("prompt IS NULL").select("regarding", F.lit(NO_ROOM)))
         failed = failed.union(stuck.select("regarding", F.lit(NOT_SHORTER)))

@@ -174,24 +174,23 @@ def enrich_prompts(
     Every stage is written once below ``root``: a second run with the same
     ``root`` goes on after the last stage that was finished.
     """
+    spark = built.sparkSession
     # The prompts are built once; every later step reads the written rows.
     built = sinks.write_once(built, f"{root}/prompts")
-    summaries = summarize_prompts(
-        built, chat_factory=chat_factory, store_root=store_root, model=chat_model, max_tokens=max_tokens,
-        partitions=partitions, threads=threads,
-    )
     # Each stage is read back from what it wrote, so later actions never
     # repeat a model call.
-    summaries = sinks.write_once(summaries, f"{root}/summaries")
+    summaries = sinks.run_once(spark, f"{root}/summaries", lambda: summarize_prompts(
+        built, chat_factory=chat_factory, store_root=store_root, model=chat_model, max_tokens=max_tokens,
+        partitions=partitions, threads=threads,
+    ))
     failed_text = summaries.where(F.col("error").isNotNull()).select(
         "regarding", "Customer", "customerId", "n_messages", F.col("error").alias("reject_reason")
     )
     ok = summaries.where(F.col("error").isNull()).drop("error")
-    images = inference.illustrate(
+    images = sinks.run_once(spark, f"{root}/images", lambda: inference.illustrate(
         ok, store_path=f"{store_root}/images", client_factory=image_factory, model=image_model,
         partitions=partitions, threads=threads,
-    )
-    images = sinks.write_once(images, f"{root}/images")
+    ))
     failed_image = images.where(F.col("error").isNotNull()).select(
         "regarding", "Customer", "customerId", "n_messages", F.col("error").alias("reject_reason")
     )

@@ -97,6 +97,8 @@ IMAGE_LOG = T.StructType(
 
 # Reject reasons written to quarantine tables.
 UNLINKED = "unlinked"
+UNNAMED = "unnamed"
+EMPTY_SUMMARY = "empty_summary"
 MALFORMED_JSON = "malformed_json"
 OVERSIZED = "oversized"
 MISSING_CUSTOMER_ID = "missing_customer_id"

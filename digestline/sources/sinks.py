@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
@@ -109,6 +110,14 @@ def write_once(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def run_once(spark: SparkSession, path: str, make: Callable[[], DataFrame]) -> DataFrame:
+    """The rows of a stage that an earlier run wrote to ``path``, else those of ``make``, written there.
+
+    For stages that act when they are built, such as model calls.
+    """
+    return spark.read.parquet(path) if committed(spark, path) else write_once(make(), path)
+
+
 def write_then_read(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """Write ``df`` once and return the written rows, read with ``df``'s schema.
 
