@@ -36,7 +36,9 @@ def parse_body(value: Column, schema: T.StructType) -> Column:
     """One strict JSON parse of the body; read it with ``parsed_ok`` and ``parsed_fields``.
 
     The body is parsed as the only element of a list that a closing field
-    follows, so text after the object, or a second object, is an error.
+    follows, so text after the object, or a second object, is an error. A body
+    with a bracket that closes the list itself would add a field of its own, so
+    where there is a bracket the fields are counted.
     """
     around = T.StructType(
         [
@@ -45,7 +47,10 @@ def parse_body(value: Column, schema: T.StructType) -> Column:
             T.StructField(CORRUPT, T.StringType()),
         ]
     )
-    return F.from_json(F.concat(F.lit('{"body":['), body_text(value), F.lit('],"end":1}')), around, STRICT)
+    text = body_text(value)
+    wrapped = F.concat(F.lit('{"body":['), text, F.lit('],"end":1}'))
+    sound = F.when(text.contains("]"), F.size(F.json_object_keys(wrapped)) == 2).otherwise(True)
+    return F.from_json(F.when(sound, wrapped), around, STRICT)
 
 
 def parsed_ok(parsed: Column) -> Column:

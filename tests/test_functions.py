@@ -133,6 +133,10 @@ def test_decodable_bodies(spark):
         (b'{"customerId":NaN}', False),
         (b'{"customerId":"c1"} tail', False),
         (b'{"customerId":"c1"},{"customerId":"c2"}', False),
+        (b'{}],"x":[{}', False),
+        (b'{}],"body":[{}', False),
+        (b'{}],"end":[1', False),
+        (b'{"subject": "[a], b]", "x": [1, {"y": []}]}', True),
     ]
     df = spark.createDataFrame(cases, "value binary, expected boolean")
     got = df.select(codec.is_decodable(F.col("value")).alias("ok"), "expected", codec.decode_body(F.col("value"), schemas.TOUCHPOINT_BODY).alias("b")).collect()
