@@ -5,25 +5,42 @@ copy when an earlier event has the same key and byte-identical body and
 arrived at most ``horizon`` before it; the earlier one may itself be a
 copy. Bodies are compared by SHA-256.
 
-Every micro-batch judges all events of the (key, body) pairs it touches anew,
-from a narrow log of keys, hashes and times, and writes a new version of their
-verdicts. A late event can thus correct an earlier verdict.
+Every micro-batch judges anew the events that it can have an effect on: those of
+the (key, body) pairs it touches, up to a horizon after it. For that it reads a
+narrow log of keys, hashes and times, stored by day, of which it needs no more
+than its own days and a horizon on either side, however long the stream has run.
+A late event can thus correct an earlier verdict.
 """
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from digestline import schemas
+from digestline.functions.times import utc_day
 from digestline.operators import events as ev
+from digestline.sources.sinks import read_or_empty
 from digestline.sources.tables import read_table, read_table_stream
 from digestline.sources.workspace import run_folder
 from digestline.streaming.common import read_batches, run_on_new_events, write_batch
 
 HORIZON_DAYS = 30
 LOG_COLUMNS = ["key", "value", "partition", "offset", "enqueued_time"]  # the value's hash in place of the value
+LOG = T.StructType(
+    [
+        T.StructField("key", T.StringType()),
+        T.StructField("value", T.StringType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("enqueued_time", T.TimestampType()),
+        T.StructField("day", T.DateType()),
+        T.StructField("batch_id", T.LongType()),
+    ]
+)
 VERDICTS = T.StructType(
     [
         T.StructField("partition", T.IntegerType()),
@@ -34,17 +51,30 @@ VERDICTS = T.StructType(
 )
 
 
+def read_log(spark: SparkSession, root: str, low: datetime, high: datetime) -> DataFrame:
+    """The logged events from ``low`` to ``high``; folders of other days are not opened."""
+    days = F.col("day").between(utc_day(F.lit(low)), utc_day(F.lit(high)))
+    return read_or_empty(spark, f"{root}/log", LOG).where(days & F.col("enqueued_time").between(F.lit(low), F.lit(high)))
+
+
 def judge_republished(events: DataFrame, root: str, horizon_days: int = HORIZON_DAYS, processing_time: str | None = None):
     """Keep ``root/events`` and the current verdicts in ``root/verdicts`` for a topic-1 stream."""
+    horizon = timedelta(days=horizon_days)
 
     def write(new: DataFrame, batch_id: int) -> None:
         spark = new.sparkSession
         write_batch(new.select(*schemas.CAPTURED_EVENT.fieldNames()), f"{root}/events", batch_id)
         keyed = new.where(F.col("key").isNotNull() & F.col("value").isNotNull())
-        write_batch(keyed.withColumn("value", F.sha2("value", 256)).select(*LOG_COLUMNS), f"{root}/log", batch_id)
-        log = spark.read.parquet(f"{root}/log").where(F.col("batch_id") <= batch_id)
-        touched = log.where(F.col("batch_id") == batch_id).select("key", "value").distinct()
-        judged = ev.republished_copies(log.join(touched, ["key", "value"], "left_semi"), horizon_days * 86_400)
+        hashed = keyed.withColumn("value", F.sha2("value", 256)).select(*LOG_COLUMNS, utc_day(F.col("enqueued_time")).alias("day"))
+        write_batch(hashed, f"{root}/log", batch_id, partition_by=["day"])
+        span = keyed.agg(F.min("enqueued_time").alias("low"), F.max("enqueued_time").alias("high")).first()
+        if span.low is None:
+            return
+        near = read_log(spark, root, span.low - horizon, span.high + horizon).where(F.col("batch_id") <= batch_id)
+        touched = hashed.select("key", "value").distinct()
+        judged = ev.republished_copies(near.join(touched, ["key", "value"], "left_semi"), horizon_days * 86_400)
+        # What an event before the micro-batch follows may not have been read; its verdict stands.
+        judged = judged.where(F.col("enqueued_time") >= F.lit(span.low))
         write_batch(judged.select("partition", "offset", "dropped"), f"{root}/verdicts", batch_id)
 
     return run_on_new_events(events, root, write, processing_time)

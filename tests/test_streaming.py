@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 
 from digestline.operators import events as ev
 from digestline.sources.tables import read_table
-from digestline.streaming import dedupe, landing
+from digestline.streaming import common, dedupe, landing
 
 T0 = dt.datetime(2023, 5, 1, tzinfo=dt.timezone.utc)
 
@@ -140,3 +140,51 @@ def test_late_event_corrects_the_verdict_of_a_copy(spark, scratch):
     assert {r.offset for r in dedupe.dedupe_touchpoint_stream(spark, src, root=root).collect()} == {1}
     _write_capture(src, [("k", _body(1), 0, 2, T0 + 20 * day)], name="touchpoint_stream-0002.parquet")
     assert {r.offset for r in dedupe.dedupe_touchpoint_stream(spark, src, root=root).collect()} == {2}
+
+
+def test_watermark_closes_windows_and_late_events_still_count(spark, scratch):
+    from digestline.streaming import aggregates as agg
+
+    src, root = os.path.join(scratch, "topic"), os.path.join(scratch, "w")
+    hour, day = dt.timedelta(hours=1), dt.timedelta(days=1)
+    run = lambda: {r.window_start: r.n_events for r in agg.touchpoint_volume_windows(spark, src, root=root).collect()}
+    closed = lambda: {r.window_start: r.n_events for r in agg.read_closed_windows(spark, root, agg.volume_windows, ["window_start"], agg.HOURS).collect()}
+    _write_capture(src, [("a", _body(1), 0, 1, T0), ("b", _body(2), 0, 2, T0 + hour), ("c", _body(3), 0, 3, T0 + 3 * day)])
+    assert sorted(run().values()) == [1, 1, 1]
+    final = closed()
+    assert sorted(final.values()) == [1, 1]
+    # One event for a window that is closed, one for an open one.
+    _write_capture(src, [("d", _body(4), 0, 4, T0), ("e", _body(5), 0, 5, T0 + 3 * day)], name="touchpoint_stream-0002.parquet")
+    assert sorted(run().values()) == [1, 2, 2]
+    assert closed() == final
+    daily = os.path.join(scratch, "d")
+    assert agg.daily_customer_activity_stream(spark, src, root=daily).count() > 0
+    days = agg.read_closed_windows(spark, daily, agg.daily_customer_activity, ["day", "customerId"], agg.DAYS)
+    assert {r.day for r in days.collect()} == {T0.date()}
+
+
+def test_ledger_keeps_ranges_not_events(spark, scratch):
+    src, root = os.path.join(scratch, "topic"), os.path.join(scratch, "land")
+    ledger = lambda: {(r.partition, r.low, r.high) for r in spark.read.parquet(os.path.join(root, "seen")).collect()}
+    _write_capture(src, [(f"a{i}", _body(i), i % 2, i // 2, T0) for i in range(400)])
+    assert landing.land_touchpoints(spark, src, root=root).count() == 400
+    assert ledger() == {(0, 0, 199), (1, 0, 199)}
+    far = 3 * common.STRETCH
+    later = [("b", _body(1), 0, k, T0) for k in (199, 200, 201, 205, far - 1, far)]
+    _write_capture(src, later, name="touchpoint_stream-0002.parquet")
+    assert landing.land_touchpoints(spark, src, root=root).count() == 405
+    assert ledger() == {(0, 0, 199), (1, 0, 199), (0, 200, 201), (0, 205, 205), (0, far - 1, far - 1), (0, far, far)}
+
+
+def test_dedupe_reads_no_more_than_the_horizon(spark, scratch):
+    src, root = os.path.join(scratch, "topic"), os.path.join(scratch, "dd")
+    day = dt.timedelta(days=1)
+    for n in range(4):  # the same event again every 25 days
+        _write_capture(src, [("k", _body(1), 0, n, T0 + 25 * n * day), (f"k{n}", _body(1), 1, n, T0 + 25 * n * day)], name=f"touchpoint_stream-{n:04}.parquet")
+        assert {r.offset for r in dedupe.dedupe_touchpoint_stream(spark, src, root=root).collect() if r.partition == 0} == {0}
+    near = dedupe.read_log(spark, root, T0 + 45 * day, T0 + 80 * day)
+    assert near.count() == 4 and len(near.inputFiles()) >= 4
+    plan = near._jdf.queryExecution().toString()
+    assert "PartitionFilters: [isnotnull(day" in plan
+    _write_capture(src, [("k", _body(1), 0, 9, T0 - 100 * day)], name="touchpoint_stream-0009.parquet")
+    assert {r.offset for r in dedupe.dedupe_touchpoint_stream(spark, src, root=root).collect() if r.partition == 0} == {0, 9}
