@@ -25,17 +25,30 @@ _TITLES = "|".join(sorted(MALE_TITLES + FEMALE_TITLES, key=len, reverse=True))
 _INITIALS = "".join(sorted({title[0] for title in MALE_TITLES + FEMALE_TITLES}))
 #: A capitalised name, without the ending of a possessive.
 _WORD = r"\p{Lu}(?:\p{L}|['-](?=\p{L})(?!s(?!\p{L})))+"
+#: Words before a short number that make it someone's phone or account.
+_OWNED = "account|acct|konto|compte|cuenta|phone|mobile|fax|tel|telefon|téléphone|teléfono"
+#: Phone, card and account numbers. Dates, times, years, decimals, book numbers and lists of numbers have other forms.
+NUMBERS = (
+    r"\+\d{1,3}(?:[ .-]?\(\d{1,5}\))?(?:[ .-]?\d){6,12}",  # with a country code
+    r"\((?!(?:19|20)\d\d\))\d{2,5}\)[ .-]?\d(?:[ .-]?\d){4,9}",  # with an area code in brackets
+    r"\d{3}[.-]\d{3}[.-]\d{4}",
+    r"\d{3}-\d{2}-\d{4}",
+    r"[3-6]\d{3}[ -]\d{4}[ -]\d{4}[ -]\d{4}",  # a card's groups
+    r"(?!(?:19|20)\d{12}(?!\d))\d{14,19}|4\d{12}",  # a card or account, not a date with its time
+    rf"(?<=(?<!\p{{L}})(?i:{_OWNED})[^\p{{L}}\d]{{1,4}})\d(?:[ .-]?\d){{6,12}}",
+)
 #: What each kind looks like, in the order in which they are tried.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)*\.\p{L}{2,}",
     "ip": r"(?=\d)(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)",
     "iban": r"(?=[A-Z]{2}\d\d)(?<![\p{L}\d])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\d])",
-    "number": r"(?=[\d+(])(?<![\p{L}\d])(?:(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,5}\)[ .-]?)?\d(?:[ .-]?\d){8,18}"
-    r"|(?:\+\d{1,3}[ .-]?)?\(\d{2,5}\)[ .-]?\d(?:[ .-]?\d){4,9}|\d{3}-\d{2}-\d{4})(?![\p{L}\d])",
+    "number": rf"(?=[\d+(])(?<![\p{{L}}\d])(?<!\d[.,])(?:{'|'.join(NUMBERS)})(?![.,]?\d|\p{{L}})",
     "name": rf"(?=[{_INITIALS}])(?<!\p{{L}})(?:{_TITLES})\.? {_WORD}(?: {_WORD})?",
 }
 ANY = "|".join(PATTERNS.values())
 
+#: Draws of a number that keep its length.
+SAME_LENGTH = 8
 #: Given names by script and gender, and syllables for family names.
 GIVEN = {
     ("latin", "male"): ("Adam", "Bruno", "Daniel", "Felix", "Hugo", "Leo", "Martin", "Oscar", "Paul", "Simon", "Thomas", "Victor"),
@@ -50,12 +63,12 @@ SYLLABLES = {
 
 
 def kind_of(value: Column) -> Column:
-    """The first kind whose pattern is all of ``value``."""
+    """The first kind whose pattern is all of ``value``; a number may need the word before it."""
     kinds = [(name, F.regexp_like(value, F.lit(f"^(?:{pattern})$"))) for name, pattern in PATTERNS.items()]
     found = F.when(kinds[0][1], kinds[0][0])
     for name, fits in kinds[1:]:
         found = found.when(fits, name)
-    return found
+    return found.otherwise("number")
 
 
 def title_of(value: Column) -> Column:
@@ -124,7 +137,10 @@ def shown_for(forms: Column, value: Column) -> Column:
 
 
 def surrogate_of(kind: Column, entity: Column, key: str, draw: Column) -> Column:
-    """A keyed surrogate; each ``draw`` gives another. Numbers come without their format."""
+    """A keyed surrogate; each ``draw`` gives another. Numbers come without their format.
+
+    Numbers grow with later draws, so they never run out either.
+    """
 
     def drawn(hashed: Column) -> Column:
         letters = lambda start, n: F.translate(F.substring(hashed, start, n), "0123456789", "ghijkmnpqr")
@@ -132,19 +148,20 @@ def surrogate_of(kind: Column, entity: Column, key: str, draw: Column) -> Column
         ip = F.concat_ws(".", *[(_part(hashed, i, 254) + 1).cast("string") for i in range(4)])
         digits = F.translate(hashed, "abcdef", "274961")
         chars = F.transform(F.split(entity, ""), lambda c, i: F.when(c.rlike("[0-9]"), F.substring(digits, i + 1, F.lit(1))).otherwise(c))
+        more = F.substring(digits, F.length(entity) + 1, F.greatest(draw - SAME_LENGTH, F.lit(0)))
         return (
-            F.when(kind == "email", email).when(kind == "ip", ip).when(kind == "name", _name(entity, hashed, draw)).otherwise(F.array_join(chars, ""))
+            F.when(kind == "email", email).when(kind == "ip", ip).when(kind == "name", _name(entity, hashed, draw)).otherwise(F.concat(F.array_join(chars, ""), more))
         )
 
     return let(F.sha2(F.concat_ws("\n", F.lit(key), kind, entity, draw.cast("string")), 256), drawn)
 
 
 def in_format(value: Column, plain: Column) -> Column:
-    """``plain`` with the spaces and marks of ``value`` between its characters."""
+    """``plain`` with the spaces and marks of ``value`` between its characters; what is longer follows."""
     step = lambda seen, c: F.when(
         c.rlike(r"[\p{L}\p{N}]"), F.struct((seen.at + 1).alias("at"), F.concat(seen.out, F.substring(plain, seen.at, F.lit(1))).alias("out"))
     ).otherwise(F.struct(seen.at.alias("at"), F.concat(seen.out, c).alias("out")))
-    return F.aggregate(F.split(value, ""), F.struct(F.lit(1).alias("at"), F.lit("").alias("out")), step, lambda seen: seen.out)
+    return F.aggregate(F.split(value, ""), F.struct(F.lit(1).alias("at"), F.lit("").alias("out")), step, lambda seen: F.concat(seen.out, F.substring(plain, seen.at, F.length(plain))))
 
 
 def draw_surrogates(entities: DataFrame, key: str) -> DataFrame:
