@@ -26,12 +26,22 @@ from pyspark.sql import functions as F
 RAW = ("iframe", "noembed", "noframes", "noscript", "object", "script", "style", "svg", "template", "textarea", "title")
 #: Elements that hold no part of an article, unless most of its text is in them.
 ASIDE = {"aside", "button", "datalist", "dialog", "fieldset", "footer", "form", "head", "menu", "nav", "select"}
-#: Words of class, id or role that mark such elements.
+#: Words of class, id or role that mark such elements, if the rest of the name only says where or what shape.
 ASIDE_WORDS = {
     "ad", "ads", "advert", "advertisement", "advertising", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
     "consent", "cookie", "cookies", "disqus", "footer", "menu", "nav", "navbar", "navigation", "newsletter", "notice", "popup",
     "promo", "related", "share", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar",
+    "comentario", "comentarios", "commentaire", "commentaires", "kommentar", "kommentare", "replies", "responses",
 }
+SHAPES = {
+    "", "area", "articles", "bar", "block", "bottom", "box", "button", "buttons", "container", "content", "group", "header", "icons", "inner", "item",
+    "items", "left", "link", "links", "list", "main", "media", "nav", "page", "post", "posts", "primary", "reader", "right", "secondary", "section",
+    "site", "slot", "thread", "top", "unit", "user", "widget", "wrap", "wrapper",
+}
+#: A heading that begins what readers wrote.
+REPLIES = re.compile(
+    r"\W*(?:\d+\s+)?(?:(?:reader|user|leser|all)\W*)?(?:comments?|replies|responses|kommentare?|commentaires?|comentarios?)\W*\d*\W*", re.IGNORECASE
+)
 EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins",
@@ -133,9 +143,10 @@ def page_blocks(html: str) -> list[list[Node]]:
                 found = found.parent
             if found.name in closes:
                 at = found.parent
-            marks = {w for m in _MARKS.findall(tag["attributes"]) for w in re.split("[^a-z]+", m.lower())}
+            names = [set(re.split("[^a-z]+", n)) for m in _MARKS.findall(tag["attributes"]) for n in m.lower().split()]
+            marks = any(n & ASIDE_WORDS and n <= ASIDE_WORDS | SHAPES for n in names)
             header = name == "header" and not any(e.name in ARTICLES for e in at.line())
-            at = Element(name, at, name in ASIDE or header or bool(marks & ASIDE_WORDS and name not in ("html", "body")))
+            at = Element(name, at, name in ASIDE or header or marks and name not in ("html", "body"))
     add(html[last:])
     return blocks
 
@@ -182,6 +193,19 @@ def without_asides(blocks: list[list[Node]]) -> list[list[Node]]:
     return [b for b in kept if b]
 
 
+def without_replies(blocks: list[list[Node]]) -> list[list[Node]]:
+    """The blocks without those that follow a heading like "Comments" in its section, and without that heading."""
+    ended: set[Element] = set()
+    kept = []
+    for block in blocks:
+        line = block[0][0].line()
+        if any(e.name in HEADINGS for e in line) and REPLIES.fullmatch("".join(t for _, t in block)):
+            ended.add(next(e for e in reversed(line) if e.name in SECTIONS))
+        if not ended.intersection(line):
+            kept.append(block)
+    return kept
+
+
 def article_around(content: list[Node]) -> Element | None:
     """The innermost article or main element that holds all content."""
     lines = [e.line() for e, _ in content]
@@ -232,7 +256,7 @@ def with_neighbours(blocks: list[list[Node]], content: list[Node]) -> list[list[
 
 def main_text(html: str) -> str:
     """The article of a page: a line for each block, single spaces inside; empty if the page has no text."""
-    blocks = [b for b in without_asides(page_blocks(html)) if any(t.strip() for _, t in b)]
+    blocks = [b for b in without_replies(without_asides(page_blocks(html))) if any(t.strip() for _, t in b)]
     if not blocks:
         return ""
     content = content_nodes(text_nodes(blocks))
