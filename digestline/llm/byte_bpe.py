@@ -29,8 +29,8 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 
 #: A space that begins a word, and one that does not.
 _WORD_START, _LOOSE_SPACE = re.compile(r" (?=\S)"), re.compile(r" (?!\S)")
-#: An encoder forgets its words when they take more than this; an entry costs about so much besides its text and ids.
-MEMORY_BYTES, ENTRY_BYTES = 220_000_000, 200
+#: An encoder forgets its words when they take more than this, unless told otherwise; an entry costs about so much besides its text and ids.
+MEMORY_BYTES, ENTRY_BYTES = 100_000_000, 200
 #: Words that are encoded together.
 RUN_WORDS = 100_000
 #: Text handled at once by a task.
@@ -81,7 +81,8 @@ def tokenizer_json(path: str) -> str:
 class WordEncoder:
     """Whole texts to ids, packed as little-endian unsigned 32-bit numbers."""
 
-    def __init__(self, tokenizer: Tokenizer):
+    def __init__(self, tokenizer: Tokenizer, memory_bytes: int = MEMORY_BYTES):
+        self.memory_bytes = memory_bytes
         tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.tokenizer = tokenizer
         vocabulary, space = tokenizer.get_vocab(), byte_alphabet()[0x20]
@@ -111,7 +112,7 @@ class WordEncoder:
             yield from zip(run, map(ids.__getitem__, map(slice, starts.tolist(), [*starts[1:].tolist(), len(ids)])), strict=True)
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        if self.held > MEMORY_BYTES:
+        if self.held > self.memory_bytes:
             self.known, self.held = {}, 0
         known, cut, new = self.known, [], set()
         for text in texts:
@@ -126,10 +127,10 @@ class WordEncoder:
 
 
 @lru_cache(maxsize=2)
-def word_encoder(tokenizer: str) -> WordEncoder:
+def word_encoder(tokenizer: str, memory_bytes: int = MEMORY_BYTES) -> WordEncoder:
     """One encoder for each Python worker, which keeps its words between tasks."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return WordEncoder(Tokenizer.from_str(tokenizer))
+    return WordEncoder(Tokenizer.from_str(tokenizer), memory_bytes)
 
 
 @lru_cache(maxsize=2)

@@ -24,6 +24,8 @@ from digestline.llm.byte_bpe import text_slices, tokenizer_json, word_encoder
 
 #: Tokens of a block that are sorted and placed together.
 BLOCK_TOKENS = 4_000_000
+#: What the encoder's words may take; packing itself needs little.
+WORD_BYTES = 220_000_000
 #: A sequence id is the task's number shifted by so many bits, plus a counter.
 TASK_SHIFT = 40
 
@@ -90,7 +92,7 @@ def pack_documents(
     size = 4 * window
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(tokenizer)
+        encoder = word_encoder(tokenizer, WORD_BYTES)
         sequences = OpenSequences(window, TaskContext.get().partitionId() << TASK_SHIFT)
 
         def placed(keys: list, ids: list[bytes]) -> pa.RecordBatch:
