@@ -30,11 +30,11 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 #: A space that begins a word, and one that does not.
 _WORD_START, _LOOSE_SPACE = re.compile(r" (?=\S)"), re.compile(r" (?!\S)")
 #: An encoder forgets its words when they take more than this, unless told otherwise; an entry costs about so much besides its text and ids.
-MEMORY_BYTES, ENTRY_BYTES = 100_000_000, 200
+MEMORY_BYTES, ENTRY_BYTES = 50_000_000, 200
 #: Words that are encoded together.
-RUN_WORDS = 100_000
+RUN_WORDS = 20_000
 #: Text handled at once by a task.
-SLICE_CHARS = 4_000_000
+SLICE_CHARS = 2_000_000
 
 
 def byte_alphabet() -> dict[int, str]:
