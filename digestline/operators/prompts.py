@@ -4,10 +4,10 @@ Groups are display names (``regarding``) by default, so namesakes share a
 summary; all NULL names form one group that matches no rows. Strings
 compare by code point, so case, accents and trailing spaces matter.
 
-Prompts are concatenated in two levels: first per (group, order chunk),
-where a chunk is an order-preserving prefix of the sort key, then per group
-over the ordered chunks. A customer with a large share of all rows is thus
-assembled from many tasks instead of one list of every block.
+Prompts are concatenated in two levels: first per (group, piece), then per
+group over its ordered pieces. A group with a large share of all rows is cut
+into pieces at sort keys taken from a sample, whatever its ids and texts
+look like, so its blocks are sorted and joined by many tasks.
 """
 
 from __future__ import annotations
@@ -25,7 +25,10 @@ HEADER_PREFIX = "This is the email which the customer "
 HEADER_SUFFIX = 'has sent:\n".\n Please very briefly summarize this customer emails in a paragraph of 30 words or less.\n'
 BLOCK_LABEL = "Email:\n"
 
-CHUNK_PREFIX_CHARS, CHUNK_TEXT_CHARS = 2, 12
+#: Rows that one task sorts at ease; smaller tables are not cut.
+PIECE_ROWS = 50_000
+#: Sampled rows per piece: enough to keep pieces within a small factor of each other.
+PIECE_SAMPLES = 40
 
 
 def header(name: Column, prefix: str = HEADER_PREFIX, suffix: str = HEADER_SUFFIX) -> Column:
@@ -68,21 +71,39 @@ def _sort_key(activityid: Column, description: Column) -> Column:
     """Block order: activityid ascending with NULL last, then description ('' for NULL)."""
     return F.struct(
         activityid.isNull().alias("id_null"),
-        activityid.alias("id"),
+        F.coalesce(activityid, F.lit("")).alias("id"),
         F.coalesce(description, F.lit("")).alias("desc"),
     )
 
 
-def _chunk(activityid: Column, description: Column) -> Column:
-    """Order-preserving chunk of the sort key: NULL flag, then a prefix of the id, or of the text without one."""
-    text = F.substring(F.coalesce(description, F.lit("")), 1, CHUNK_TEXT_CHARS)
-    return F.struct(
-        activityid.isNull().alias("id_null"), F.coalesce(F.substring(activityid, 1, CHUNK_PREFIX_CHARS), text).alias("p")
+def with_pieces(rows: DataFrame, key: str, piece_rows: int = PIECE_ROWS) -> DataFrame:
+    """Rows with ``piece``: the ordered stretch of their group's blocks that they belong to.
+
+    ``piece.place`` numbers the stretches between two cuts. Rows that equal
+    a cut have ``piece.copies`` set and are all alike, so they need counting
+    only, however many they are. There are at most two pieces per shuffle
+    partition over all groups, which bounds the cuts that are broadcast.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    total = rows.count()
+    pieces = min(2 * partitions, total // piece_rows)
+    if pieces < 2:
+        return rows.withColumn("piece", F.struct(F.lit(0).alias("place"), F.lit(False).alias("copies")))
+    order = _sort_key(F.col("activityid"), F.col("description"))
+    sampled = rows.where(F.col(key).isNotNull()).sample(min(1.0, PIECE_SAMPLES * pieces / total), seed=1)
+    groups = sampled.groupBy(key).agg(F.array_sort(F.collect_list(order)).alias("sample"))
+    every = F.filter("sample", lambda _, i: i % PIECE_SAMPLES == PIECE_SAMPLES - 1)
+    cuts = groups.where(F.size("sample") >= PIECE_SAMPLES).select(key, F.array_distinct(every).alias("cuts"))
+    place = F.coalesce(F.size(F.filter("cuts", lambda cut: cut < order)), F.lit(0))
+    piece = F.struct(
+        F.when(F.col("cuts").isNull(), 0).otherwise(place).alias("place"),
+        F.coalesce(F.array_contains("cuts", order), F.lit(False)).alias("copies"),
     )
+    return rows.join(F.broadcast(cuts), key, "left").withColumn("piece", piece).drop("cuts")
 
 
 def assemble_blocks(
-    rows: DataFrame, key: str, use: Column, label: str = BLOCK_LABEL, greatest: str | None = None
+    rows: DataFrame, key: str, use: Column, label: str = BLOCK_LABEL, greatest: str | None = None, piece_rows: int = PIECE_ROWS
 ) -> DataFrame:
     """Per ``key``: the ordered concatenation of blocks of rows where ``use`` holds.
 
@@ -92,21 +113,26 @@ def assemble_blocks(
     """
     # Items carry the description once, inside the sort key; blocks are
     # built after sorting.
-    item = F.when(use, _sort_key(F.col("activityid"), F.col("description")))
+    copies = F.col("piece.copies")
+    item = F.when(use & ~copies, _sort_key(F.col("activityid"), F.col("description")))
     extra1 = [F.max(greatest).alias("_g")] if greatest else []
-    level1 = rows.groupBy(key, _chunk(F.col("activityid"), F.col("description")).alias("chunk")).agg(
-        F.array_sort(F.collect_list(item)).alias("items"), F.count_if(use).alias("n"), *extra1
+    level1 = with_pieces(rows, key, piece_rows).groupBy(key, "piece").agg(
+        F.array_sort(F.collect_list(item)).alias("items"),
+        F.max(F.when(use & copies, F.coalesce("description", F.lit("")))).alias("copied"),
+        F.count_if(use).alias("n"),
+        *extra1,
     )
+    joined = F.array_join(F.transform("items", lambda x: block(x["desc"], label)), "")
     level1 = level1.select(
         key,
-        "chunk",
-        F.array_join(F.transform("items", lambda x: block(x["desc"], label)), "").alias("part"),
+        "piece",
+        F.when(copies, F.repeat(block(F.col("copied"), label), F.col("n").cast("int"))).otherwise(joined).alias("part"),
         "n",
         *(["_g"] if greatest else []),
     )
     extra2 = [F.max("_g").alias(greatest)] if greatest else []
     level2 = level1.groupBy(key).agg(
-        F.array_sort(F.collect_list(F.when(F.col("n") > 0, F.struct("chunk", "part")))).alias("parts"),
+        F.array_sort(F.collect_list(F.when(F.col("n") > 0, F.struct("piece", "part")))).alias("parts"),
         F.sum("n").alias("n_blocks"),
         *extra2,
     )

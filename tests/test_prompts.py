@@ -115,3 +115,21 @@ def test_entry_style_us(spark):
 
     tp = act.to_touchpoints(_activities(spark), datetime(2024, 2, 1, 13, 5, 9, tzinfo=timezone.utc), "us")
     assert {r.entryTime for r in tp.collect()} == {"2/1/2024 1:05:09 PM"}
+
+
+def test_large_groups_are_cut_whatever_their_ids_look_like(spark):
+    # Half of one customer's rows are the same legacy row; all other ids share a long prefix.
+    ids = [f"00000000-0000-0000-0000-{i:08d}" for i in range(3000)]
+    rows = [(i, "same start of every text " + i[-2:], "Big", "c1") for i in ids] + [(None, "", "Big", "c2")] * 3000
+    rows += [("x", "small", "Small", "c3"), ("y", None, None, "c4"), (None, None, "Big", "c1")]
+    tp = spark.createDataFrame(rows, "activityid string, description string, regarding string, customerId string").repartition(5)
+    pieces = prompts.with_pieces(tp, "regarding", piece_rows=400).groupBy("regarding", "piece").count().collect()
+    own = [r["count"] for r in pieces if r.regarding == "Big" and not r.piece.copies]
+    assert len(own) > 5 and max(own) < 1500
+    assert [r["count"] for r in pieces if r.regarding == "Small"] == [1]
+    named = F.col("regarding").isNotNull()
+    got = {r.regarding: r for r in prompts.assemble_blocks(tp, "regarding", named, greatest="customerId", piece_rows=400).collect()}
+    ordered = sorted((r for r in rows if r[2] == "Big"), key=lambda r: (r[0] is None, r[0] or "", r[1] or ""))
+    assert got["Big"].body == "".join(B(r[1] or "") for r in ordered)
+    assert (got["Big"].n_blocks, got["Big"].customerId) == (6001, "c2")
+    assert (got["Small"].body, got[None].body, got[None].n_blocks) == (B("small"), None, 0)
