@@ -1,4 +1,4 @@
-"""Stable keys: model-request cache keys and event shards."""
+"""Stable keys: model-request cache keys, event shards and customer ids as people type them."""
 
 from __future__ import annotations
 
@@ -25,3 +25,10 @@ def shard_of(key: Column, shards: int, fallback: Column | None = None) -> Column
     if fallback is None:
         return by_key.cast("int")
     return F.when(key.isNotNull(), by_key).otherwise(F.pmod(F.xxhash64(fallback), F.lit(shards))).cast("int")
+
+
+def plain_id(sent: Column) -> Column:
+    """An id without the spaces and braces around it and with A-Z in lower case; NULL when nothing is left."""
+    bare = F.regexp_replace(F.trim(sent), r"(?s)\A\{(.*)\}\z", "$1")
+    plain = F.translate(bare, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    return F.when(plain != "", plain)

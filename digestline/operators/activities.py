@@ -16,7 +16,7 @@ from pyspark.sql.window import Window
 from digestline import schemas
 from digestline.functions.codec import encode_body
 from digestline.functions.text import fill_missing_text, strip_html
-from digestline.functions.times import format_run_ts, utc_month
+from digestline.functions.times import format_run_ts, utc_day, utc_month
 from digestline.operators.timelines import first_after
 
 LINK = "regardingobjectid"
@@ -309,3 +309,78 @@ def email_response_times(emails: DataFrame, bucket_seconds: int = 86_400) -> Dat
         F.col("first_after").alias("first_reply_at"),
         ((F.unix_micros("first_after") - F.unix_micros("received_at")) / F.lit(60_000_000)).alias("response_minutes"),
     )
+
+
+def customer_master(exports: dict[str, DataFrame]) -> DataFrame:
+    """One row per linked customer id: current and other names, email addresses, phone numbers, first and last contact.
+
+    Only the latest version of each activity counts. The current name is that
+    of the latest activity with a name. Addresses are the senders of incoming
+    emails, numbers those of phone calls, reduced to their digits.
+    """
+    none = F.lit(None).cast("string")
+    sender = F.translate(F.trim("sender"), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    contact = {
+        "email": (["sender", "directioncode"], F.when(~F.col("directioncode"), sender), none),
+        "phonecall": (["phonenumber"], none, F.regexp_replace("phonenumber", "[^0-9]", "")),
+    }
+    parts = []
+    for kind, export in exports.items():
+        columns, email, phone = contact.get(kind, ([], none, none))
+        rows = latest_export_rows(export, LINK, "createdon", F.col("modifiedon").alias("changed"), *columns)
+        parts.append(
+            rows.where(F.col(f"{LINK}.Id").isNotNull()).select(
+                F.col(f"{LINK}.Id").alias("customerId"), F.col(f"{LINK}.Name").alias("name"), "createdon", "changed",
+                email.alias("email"), phone.alias("phone"),
+            )
+        )
+    newest_name = F.min(F.when(F.col("name").isNotNull(), F.struct(-F.unix_micros("changed"), "name")))
+    values = {c: F.array_sort(F.collect_set(F.when(F.col(c) != "", F.col(c)))) for c in ("name", "email", "phone")}
+    per_customer = reduce(DataFrame.unionByName, parts).groupBy("customerId").agg(
+        newest_name["name"].alias("name"),
+        values["name"].alias("names"),
+        values["email"].alias("emails"),
+        values["phone"].alias("phones"),
+        F.min("createdon").alias("first_contact"),
+        F.max("createdon").alias("last_contact"),
+    )
+    others = F.filter("names", lambda n: n != F.col("name"))
+    return per_customer.select("customerId", "name", others.alias("other_names"), "emails", "phones", "first_contact", "last_contact")
+
+
+def activity_backlog_daily(activities: DataFrame) -> DataFrame:
+    """Per activity type and UTC date: activities created, and those open when the day ended.
+
+    An activity is open from its first creation until a version says
+    otherwise. Versions are reduced to one per activity and day, then to
+    changes of the number of open activities, which are added up by date.
+    """
+    key = ["activity_type", "activityid"]
+    daily = activities.groupBy(*key, utc_day(F.col("modifiedon")).alias("changed")).agg(
+        F.max_by(F.col("statecode") == 0, "modifiedon").alias("open"), F.min("createdon").alias("createdon")
+    )
+    same = Window.partitionBy(*key)
+    by_day = same.orderBy("changed")
+    daily = daily.withColumn("created", utc_day(F.min("createdon").over(same)))
+    # A version from before the creation takes effect on the day of creation.
+    daily = daily.withColumn("day", F.greatest("changed", "created"))
+    last_of_day = daily.withColumn("next", F.lead("day").over(by_day)).where(F.col("next").isNull() | (F.col("next") > F.col("day")))
+    was_open = F.lag("open").over(by_day)
+    changes = last_of_day.select(
+        "activity_type", "day", "created", was_open.isNull().alias("first"),
+        (F.col("open").cast("long") - F.coalesce(was_open, F.lit(True)).cast("long")).alias("change"),
+    )
+    born = F.struct(F.col("created").alias("day"), F.lit(1).cast("long").alias("n_created"), F.lit(1).cast("long").alias("change"))
+    changed = F.struct(F.col("day"), F.lit(0).cast("long").alias("n_created"), F.col("change"))
+    moves = changes.select("activity_type", F.explode(F.when(F.col("first"), F.array(born, changed)).otherwise(F.array(changed))).alias("m"))
+    per_day = moves.groupBy("activity_type", "m.day").agg(F.sum("m.n_created").alias("n_created"), F.sum("m.change").alias("change"))
+    span = activities.agg(F.min("createdon").alias("low"), F.greatest(F.max("createdon"), F.max("modifiedon")).alias("high"))
+    dates = span.where(F.col("low").isNotNull()).select(F.explode(F.sequence(utc_day(F.col("low")), utc_day(F.col("high")))).alias("day"))
+    calendar = dates.select(F.explode(F.array(*map(F.lit, schemas.ACTIVITY_TYPES))).alias("activity_type"), "day")
+    so_far = Window.partitionBy("activity_type").orderBy("day")
+    return calendar.join(per_day, ["activity_type", "day"], "left").select(
+        "activity_type",
+        "day",
+        F.coalesce("n_created", F.lit(0)).cast("long").alias("n_created"),
+        F.coalesce(F.sum("change").over(so_far), F.lit(0)).cast("long").alias("n_open"),
+    )

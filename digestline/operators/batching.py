@@ -13,7 +13,8 @@ holding a large share of events still spreads over many tasks.
 ``greedy_single_batch`` reproduces the legacy one-batch publishing, an
 inherently order-dependent scan, with a few distributed passes: each pass
 takes the longest prefix that fits, then drops every remaining event too
-large for the room left.
+large for the room left. Bytes per slice of time show where the batch
+fills, so only the events of that slice are put in order.
 """
 
 from __future__ import annotations
@@ -28,6 +29,9 @@ from pyspark.sql.window import Window
 
 from digestline.functions.keys import shard_of
 
+#: Slices of the topic's time range, of which one is sorted per pass.
+SLICES = 1_000
+
 
 def assign_batches(
     events: DataFrame,
@@ -102,43 +106,53 @@ def greedy_single_batch(
     order: Sequence[str],
     max_batch_bytes: int,
     parts: int | None = None,
+    slices: int = SLICES,
 ) -> DataFrame:
     """``sent`` per event: added in ``order`` to one batch when it still fits.
 
     Rows with a NULL ``size`` are never sent. Each distributed pass sends the
     longest prefix that fits and leaves out the event after it; only events no
-    larger than the room left go on to the next pass. ``parts`` defaults to
-    the session's shuffle partition count.
+    larger than the room left go on to the next pass. ``order`` starts with a
+    number or time. ``parts`` defaults to the session's shuffle partition
+    count. Pass only the columns needed: the events are checkpointed.
     """
     if parts is None:
         parts = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     # Identical copies share the order key; number them so each copy is
     # tried on its own.
-    copy_no = F.row_number().over(Window.partitionBy(*order).orderBy(*order))
-    events = events.withColumn("_copy", copy_no)
+    copy_no = F.row_number().over(Window.partitionBy(*order).orderBy(size))
     order_cols = list(order) + ["_copy"]
-    candidates = events.where(F.col(size).isNotNull()).select(*order_cols, size)
+    at = F.col(order[0]).cast("double")
+    span = events.agg(F.min(at).alias("low"), F.max(at).alias("high")).first()
+    width = ((span.high - span.low) / slices if span.low is not None else 0) or 1.0
+    time_slice = F.floor((at - F.lit(span.low)) / F.lit(width))
+    events = events.withColumn("_copy", copy_no).withColumn("_slice", time_slice).checkpoint()
     room = max_batch_bytes
-    sent_frames: list[DataFrame] = []
+    sent, open_to = F.lit(False), F.lit(True)
     while True:
-        summed = _running_sums(candidates, order_cols, size, parts)
-        over = summed.where(F.col("_cum") > F.lit(room)).agg(F.min(F.struct(*order_cols, "_cum", size)).alias("o")).collect()[0]["o"]
-        if over is None:
-            sent_frames.append(summed.select(*order_cols))
+        fits = open_to & (F.col(size) <= F.lit(room))
+        filling, before = _filling_slice(events.where(fits), size, room)
+        if filling is None:
+            sent = sent | fits
             break
+        summed = _running_sums(events.where(fits & (F.col("_slice") == filling)).select(*order_cols, size), order_cols, size, parts)
+        over = summed.where(F.col("_cum") > F.lit(room - before)).agg(F.min(F.struct(*order_cols, "_cum", size)).alias("o")).first()["o"]
         first_over = tuple(over[c] for c in order_cols)
-        before = _before(order_cols, first_over)
-        sent_frames.append(summed.where(before).select(*order_cols))
-        room -= int(over["_cum"]) - int(over[size])
-        candidates = summed.where(~before & ~_equals(order_cols, first_over) & (F.col(size) <= F.lit(room))).select(*order_cols, size).checkpoint()
-        if candidates.isEmpty():
-            break
-    sent = sent_frames[0]
-    for f in sent_frames[1:]:
-        sent = sent.unionByName(f)
-    sent = sent.distinct().withColumn("sent", F.lit(True))
-    out = events.join(sent, order_cols, "left")
-    return out.withColumn("sent", F.coalesce(F.col("sent"), F.lit(False))).drop("_copy")
+        earlier = _before(order_cols, first_over)
+        sent = sent | (fits & earlier)
+        room -= before + int(over["_cum"]) - int(over[size])
+        open_to = ~earlier & ~_equals(order_cols, first_over)
+    return events.withColumn("sent", F.coalesce(sent, F.lit(False))).drop("_copy", "_slice")
+
+
+def _filling_slice(events: DataFrame, size: str, room: int) -> tuple[int | None, int]:
+    """The time slice in which the events' bytes exceed ``room``, None if they never do, and the bytes before it."""
+    before = 0
+    for row in events.groupBy("_slice").agg(F.sum(size).alias("bytes")).orderBy("_slice").collect():
+        if before + row.bytes > room:
+            return row["_slice"], before
+        before += row.bytes
+    return None, before
 
 
 def _before(cols: Sequence[str], point: tuple) -> Column:

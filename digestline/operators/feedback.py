@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from digestline import schemas
+from digestline.functions.keys import plain_id
 from digestline.functions.text import distinct_words, word_count
 from digestline.functions.times import parse_entry_time, utc_day
 
@@ -80,6 +81,16 @@ def image_times(log: DataFrame) -> DataFrame:
     return log.where(F.col("imageUrl").isNotNull()).groupBy("imageUrl").agg(F.min("generated_at").alias("generated_at"))
 
 
+def _newest_first(*last: str) -> Column:
+    """Struct ordering feedback by its image's time, latest first and undated last, then by its values and ``last``."""
+    return F.struct(
+        F.col("generated_at").isNull().alias("undated"),
+        (-F.unix_micros("generated_at")).alias("age"),
+        _pick_order("GeneratedText", "Customer", "imageUrl", *last).alias("row"),
+        "generated_at",
+    )
+
+
 def newest_feedback(feedback: DataFrame, log: DataFrame) -> DataFrame:
     """Each customer id's feedback row with the latest image, the table that by-id lookups read.
 
@@ -87,13 +98,7 @@ def newest_feedback(feedback: DataFrame, log: DataFrame) -> DataFrame:
     name and URL.
     """
     dated = feedback.where(F.col("customerId").isNotNull()).join(image_times(log), "imageUrl", "left")
-    latest = F.struct(
-        F.col("generated_at").isNull().alias("undated"),
-        (-F.unix_micros("generated_at")).alias("age"),
-        _pick_order("GeneratedText", "Customer", "imageUrl").alias("row"),
-        "generated_at",
-    )
-    picked = dated.groupBy("customerId").agg(F.min(latest).alias("p"))
+    picked = dated.groupBy("customerId").agg(F.min(_newest_first()).alias("p"))
     return picked.select("customerId", "p.row.Customer", "p.row.GeneratedText", "p.row.imageUrl", "p.generated_at")
 
 
@@ -167,6 +172,29 @@ def answer_requests(requests: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+def lookup_bucket(customer_id: Column, buckets: int) -> Column:
+    """Bucket of the stored lookup table that holds an id, in any spelling."""
+    return F.pmod(F.xxhash64(plain_id(customer_id)), F.lit(buckets)).cast("int")
+
+
+def match_requests(requests: DataFrame, stored: DataFrame) -> DataFrame:
+    """Answers by-id requests from stored rows with exactly the sent id, else with the same id in another spelling.
+
+    ``stored`` has one row per exact customer id. Of several spellings the
+    newest feedback answers. ``match`` is ``exact``, ``alike`` or ``none``.
+    """
+    table = stored.withColumnRenamed("customerId", "stored_id")
+    row = _newest_first("stored_id")
+    exact = table.select(F.col("stored_id").alias("_id"), row.alias("_exact"))
+    alike = table.groupBy(plain_id(F.col("stored_id")).alias("_plain")).agg(F.min(row).alias("_alike"))
+    asked = by_id_requests(requests).select("request_id", "customerId", plain_id(F.col("customerId")).alias("_asked"))
+    found = asked.join(exact, F.col("customerId") == F.col("_id"), "left").join(alike, F.col("_asked") == F.col("_plain"), "left")
+    match = F.when(F.col("_exact").isNotNull(), "exact").when(F.col("_alike").isNotNull(), "alike").otherwise("none")
+    return found.select("request_id", "customerId", match.alias("match"), F.coalesce("_exact", "_alike").alias("a")).select(
+        "request_id", "customerId", "match", "a.row.stored_id", "a.row.Customer", "a.row.GeneratedText", "a.row.imageUrl", "a.generated_at"
+    )
+
+
 def lookup_hit_rate(requests: DataFrame, feedback: DataFrame) -> DataFrame:
     """Requests per UTC day and route, with found and not-found counts for by-id."""
     ids = feedback.where(F.col("customerId").isNotNull()).select(F.col("customerId").alias("_cid")).distinct()

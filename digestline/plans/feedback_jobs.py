@@ -16,6 +16,9 @@ from digestline.sources import sinks
 from digestline.sources.tables import read_table
 from digestline.sources.workspace import run_folder
 
+#: Folders of the stored lookup table.
+LOOKUP_BUCKETS = 16
+
 
 def feedback_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "generated_text")
@@ -220,15 +223,37 @@ def image_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "feedback_log")
 
 
-def feedback_lookup_table(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+def write_lookup_table(rows: DataFrame, path: str, buckets: int = LOOKUP_BUCKETS, mode: str = "errorifexists") -> None:
+    """Writes one row per customer id in folders by the id's bucket, so that a lookup reads only the buckets it needs.
+
+    Choose ``buckets`` so that a task can write one of them; readers need the same number.
+    """
+    bucketed = rows.withColumn("bucket", fb.lookup_bucket(F.col("customerId"), buckets))
+    sinks.write_table(bucketed.repartition("bucket"), path, mode, partition_by=["bucket"])
+
+
+def read_lookup_table(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(schemas.LOOKUP_TABLE).parquet(path)
+
+
+def feedback_lookup_table(
+    spark: SparkSession, data_dir: str, table_path: str | None = None, buckets: int = LOOKUP_BUCKETS
+) -> DataFrame:
     """Writes the table that by-id lookups read, each customer id's newest feedback, and returns it."""
     newest = fb.newest_feedback(feedback_table(spark, data_dir), image_log(spark, data_dir))
-    return sinks.write_then_read(newest, table_path or run_folder(spark, "feedback_lookup"))
+    table_path = table_path or run_folder(spark, "feedback_lookup")
+    write_lookup_table(newest, table_path, buckets)
+    return read_lookup_table(spark, table_path).select(*newest.columns)
 
 
 def answer_requests(spark: SparkSession, data_dir: str, table_path: str) -> DataFrame:
     """Answers by-id requests from a table that ``feedback_lookup_table`` wrote, without reading the served feedback."""
-    return fb.answer_requests(requests_table(spark, data_dir), spark.read.parquet(table_path))
+    return fb.answer_requests(requests_table(spark, data_dir), read_lookup_table(spark, table_path))
+
+
+def answer_requests_from_lookup_table(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """Writes the lookup table and answers all by-id requests from it, also ids sent in capitals, braces or spaces."""
+    return fb.match_requests(requests_table(spark, data_dir), feedback_lookup_table(spark, data_dir, table_path))
 
 
 _SQL_IMAGE_TIMES = 'SELECT "imageUrl" AS url, min(generated_at) AS made FROM feedback_log GROUP BY 1'
@@ -241,6 +266,24 @@ QUALIFY row_number() OVER (PARTITION BY "customerId" ORDER BY made DESC NULLS LA
 """
 
 
+SQL_PLAIN_ID = (
+    "nullif(translate(regexp_replace(trim({0}, ' '), '^\\{{(.*)\\}}$', '\\1', 's'), "
+    "'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '')"
+)
+
+ANSWER_REQUESTS_FROM_LOOKUP_TABLE_SQL = f"""
+WITH t AS ({FEEDBACK_LOOKUP_TABLE_SQL}),
+c AS (SELECT r.request_id, r."customerId", t."customerId" AS stored_id, t."Customer", t."GeneratedText", t."imageUrl", t.generated_at
+      FROM feedback_requests r LEFT JOIN t
+        ON r."customerId" = t."customerId" OR {SQL_PLAIN_ID.format('r."customerId"')} = {SQL_PLAIN_ID.format('t."customerId"')}
+      WHERE r.route = 'feedback/{{id}}')
+SELECT request_id, "customerId", CASE WHEN stored_id IS NULL THEN 'none' WHEN stored_id = "customerId" THEN 'exact' ELSE 'alike' END AS match,
+       stored_id, "Customer", "GeneratedText", "imageUrl", generated_at
+FROM c QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY coalesce(stored_id = "customerId", false) DESC, generated_at DESC NULLS LAST,
+                                  "GeneratedText" NULLS LAST, "Customer" NULLS LAST, "imageUrl" NULLS LAST, stored_id) = 1
+"""
+
+
 def feedback_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each customer's served feedback lags behind the latest activity."""
     touchpoints = read_table(spark, data_dir, "activity_touchpoints")

@@ -519,3 +519,54 @@ SELECT cid AS "customerId", n::BIGINT AS episode_no, min(createdon) AS started_a
        count(*) FILTER (WHERE kind = 'phonecall')::BIGINT AS n_phonecall, count(*) FILTER (WHERE statecode = 0)::BIGINT AS n_open
 FROM e GROUP BY 1, 2
 """
+
+
+def customer_master(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """Writes the customer table, built from the activities that link to each customer, and returns it."""
+    exports = {kind: read_table(spark, data_dir, f"crm_{kind}") for kind in schemas.ACTIVITY_TYPES}
+    return sinks.write_then_read(act.customer_master(exports), table_path or run_folder(spark, "customer_master"))
+
+
+CUSTOMER_MASTER_SQL = """
+WITH a AS (
+  SELECT 'email' AS kind, activityid, modifiedon, createdon, regardingobjectid AS r,
+         CASE WHEN NOT directioncode THEN translate(trim(sender, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') END AS email,
+         NULL AS phone FROM crm_email
+  UNION ALL SELECT 'task', activityid, modifiedon, createdon, regardingobjectid, NULL, NULL FROM crm_task
+  UNION ALL SELECT 'phonecall', activityid, modifiedon, createdon, regardingobjectid, NULL, regexp_replace(phonenumber, '[^0-9]', '', 'g')
+  FROM crm_phonecall),
+l AS (SELECT *, r.Id AS id, r.Name AS name FROM a QUALIFY row_number() OVER (PARTITION BY kind, activityid ORDER BY modifiedon DESC) = 1),
+n AS (SELECT id, name FROM l WHERE id IS NOT NULL AND name IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY id ORDER BY modifiedon DESC, name) = 1)
+SELECT l.id AS "customerId", any_value(n.name) AS name,
+       coalesce(list_sort(list(DISTINCT l.name) FILTER (WHERE l.name <> '' AND l.name <> n.name)), []) AS other_names,
+       coalesce(list_sort(list(DISTINCT email) FILTER (WHERE email <> '')), []) AS emails,
+       coalesce(list_sort(list(DISTINCT phone) FILTER (WHERE phone <> '')), []) AS phones,
+       min(createdon) AS first_contact, max(createdon) AS last_contact
+FROM l LEFT JOIN n ON l.id = n.id WHERE l.id IS NOT NULL GROUP BY 1
+"""
+
+
+def activity_backlog_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Activities created on each day and those still open when it ended, by type."""
+    return act.activity_backlog_daily(read_exports(spark, data_dir))
+
+
+ACTIVITY_BACKLOG_DAILY_SQL = """
+WITH a AS (
+  SELECT 'email' AS kind, activityid, createdon, modifiedon, statecode FROM crm_email
+  UNION ALL SELECT 'task', activityid, createdon, modifiedon, statecode FROM crm_task
+  UNION ALL SELECT 'phonecall', activityid, createdon, modifiedon, statecode FROM crm_phonecall),
+d AS (SELECT unnest(generate_series(min(createdon)::TIMESTAMP::DATE, greatest(max(createdon), max(modifiedon))::TIMESTAMP::DATE, INTERVAL 1 DAY))::DATE AS day FROM a),
+k AS (SELECT unnest(['email', 'task', 'phonecall']) AS kind),
+c AS (SELECT kind, activityid, min(createdon)::TIMESTAMP AS made FROM a GROUP BY 1, 2),
+v AS (SELECT DISTINCT kind, activityid, modifiedon::TIMESTAMP AS since, statecode,
+             lead(modifiedon::TIMESTAMP) OVER (PARTITION BY kind, activityid ORDER BY modifiedon) AS until
+      FROM (SELECT DISTINCT kind, activityid, modifiedon, statecode FROM a)),
+shut AS (SELECT d.day, v.kind, count(*) AS n FROM d JOIN v ON v.since < d.day + INTERVAL 1 DAY AND (v.until IS NULL OR v.until >= d.day + INTERVAL 1 DAY)
+         JOIN c ON c.kind = v.kind AND c.activityid = v.activityid AND c.made < d.day + INTERVAL 1 DAY WHERE v.statecode <> 0 GROUP BY 1, 2),
+born AS (SELECT made::DATE AS day, kind, count(*) AS n FROM c GROUP BY 1, 2)
+SELECT k.kind AS activity_type, d.day, coalesce(born.n, 0)::BIGINT AS n_created,
+       (coalesce(sum(born.n) OVER (PARTITION BY k.kind ORDER BY d.day), 0) - coalesce(shut.n, 0))::BIGINT AS n_open
+FROM d CROSS JOIN k LEFT JOIN born ON born.day = d.day AND born.kind = k.kind LEFT JOIN shut ON shut.day = d.day AND shut.kind = k.kind
+"""

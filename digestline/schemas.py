@@ -86,6 +86,23 @@ FEEDBACK_REQUEST = T.StructType(
     ]
 )
 
+# Answers to by-id requests.
+FEEDBACK_ANSWER = T.StructType(
+    [
+        T.StructField("request_id", T.LongType()),
+        T.StructField("customerId", T.StringType()),
+        T.StructField("found", T.BooleanType()),
+        T.StructField("Customer", T.StringType()),
+        T.StructField("GeneratedText", T.StringType()),
+        T.StructField("imageUrl", T.StringType()),
+    ]
+)
+
+# The stored table behind by-id lookups; ``bucket`` is the folder.
+LOOKUP_TABLE = T.StructType(
+    [*FEEDBACK_TABLE.fields, T.StructField("generated_at", T.TimestampType()), T.StructField("bucket", T.IntegerType())]
+)
+
 # When each image of the served feedback was generated.
 IMAGE_LOG = T.StructType(
     [

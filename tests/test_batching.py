@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from digestline.operators import batching
 from digestline.operators.batching import assign_batches, greedy_single_batch
 
 
@@ -62,6 +63,22 @@ def test_greedy_single_batch_matches_sequential_scan(spark):
         assert got == _greedy(sizes, limit)
 
 
+def test_only_the_time_slice_in_which_the_batch_fills_is_sorted(spark, monkeypatch):
+    sorted_rows = []
+
+    def watched(frame, *args):
+        sorted_rows.append(frame.count())
+        return _running_sums(frame, *args)
+
+    _running_sums = batching._running_sums
+    monkeypatch.setattr(batching, "_running_sums", watched)
+    sizes = [10 + i % 7 for i in range(5000)]
+    df = spark.createDataFrame(list(enumerate(sizes)), "t long, bytes int")
+    out = greedy_single_batch(df, size="bytes", order=["t"], max_batch_bytes=20_005, parts=4, slices=100)
+    assert [r.sent for r in out.orderBy("t").collect()] == _greedy(sizes, 20_005)
+    assert sorted_rows and max(sorted_rows) <= 51
+
+
 def test_greedy_counts_identical_copies_separately(spark):
     rows = [(1, 0, 60), (1, 0, 60), (2, 0, 30)]
     df = spark.createDataFrame(rows, "t long, p int, bytes int")
