@@ -38,14 +38,17 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_path: str | N
 
 
 def encoded_documents(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
-    """Token count of each document and digests of its ids and of the text decoded from them."""
+    """Token count of each document and digests of its ids, of their character spans and of the text decoded from them."""
     path = tokenizer_path or tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    encoded = byte_bpe.encode_texts(read_table(spark, data_dir, "documents"), path, offsets=False)
+    encoded = byte_bpe.encode_texts(read_table(spark, data_dir, "documents"), path)
+    joined = lambda column: F.array_join(F.col(column).cast("array<string>"), ",")
+    encoded = encoded.select("doc_id", "ids", F.sha2(F.concat_ws(";", joined("starts"), joined("ends")), 256).alias("spans_sha256"))
     return byte_bpe.decode_ids(encoded, path).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(joined("ids"), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
+        "spans_sha256",
     )
 
 

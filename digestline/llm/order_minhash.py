@@ -4,7 +4,8 @@ Runs of PHRASE words are numbered by occurrence, so a repeated run counts again.
 Their hashes fall into BINS; the two least of each bin are put back in text order
 and hashed as a pair. Texts share a pair when they share both runs in the same
 order, so the share of equal pairs follows the edit distance and not only the
-common vocabulary.
+common vocabulary. Words of more than LONG_WORD characters count as one word per
+character, so texts written without spaces are compared by runs of characters.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from digestline.llm.columns import let, run_hashes, words
 
 PHRASE = 3
+LONG_WORD = 24
 #: A power of two.
 BINS = 64
 BIN_BITS = BINS.bit_length() - 1
@@ -25,13 +27,21 @@ PAIR_BITS = 16
 RANGE_ROWS, MAX_RANGES = 1_000, 10_000
 
 
+def _units(text_words: Column) -> Column:
+    """The words, with long ones taken apart into characters."""
+    is_long = lambda w: F.length(w) > LONG_WORD
+    apart = F.flatten(F.transform(text_words, lambda w: F.when(is_long(w), F.split(w, "")).otherwise(F.array(w))))
+    return F.when(F.exists(text_words, is_long), apart).otherwise(text_words)
+
+
 def _run(x: Column) -> Column:
     """A hashed run without its place."""
     return F.shiftright(x, PLACE_BITS)
 
 
 def _placed(hashed: Column, place: Column) -> Column:
-    return F.shiftleft(_run(hashed), PLACE_BITS).bitwiseOR(place.cast("long"))
+    last = F.lit((1 << PLACE_BITS) - 1)  # shared by all later places
+    return F.shiftleft(_run(hashed), PLACE_BITS).bitwiseOR(F.least(place.cast("long"), last))
 
 
 def _numbered(runs: Column) -> Column:
@@ -71,7 +81,7 @@ def signature(text: Column) -> Column:
 
         return F.array_compact(F.transform(s, pair))
 
-    return let(let(let(words(text), runs), _numbered), pairs)
+    return let(let(let(let(words(text), _units), runs), _numbered), pairs)
 
 
 def likeness(a: Column, b: Column) -> Column:
