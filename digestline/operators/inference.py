@@ -1,6 +1,6 @@
 """Distributed model calls with a caller-supplied client.
 
-Calls run inside ``mapInPandas``: one client per task, a bounded thread
+Calls run inside ``mapInArrow``: one client per task, a bounded thread
 pool per task, bounded retries with back-off, and a per-row ``error``
 instead of a failed job. Concurrency is running tasks x threads.
 
@@ -9,18 +9,24 @@ costs money, so each stage is written once (``persist_calls``) and later
 steps read the written rows. Results are keyed by a hash of model,
 parameters and prompt; a rerun calls only for keys without a stored
 success. Task retries can still repeat a call (at-least-once).
+
+A customer with very many messages has a very long prompt. It stays in the
+UTF-8 bytes that Spark sent and reaches the client as a ``LongText``, whose
+pieces are made one at a time.
 """
 
 from __future__ import annotations
 
+import codecs
 import json
 import time
 import urllib.request
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from typing import Protocol
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,9 +35,28 @@ from digestline.functions.keys import request_key
 from digestline.sources.sinks import read_or_empty
 
 NO_MESSAGES = "no_messages"
+#: Bytes up to which a text is handed to a client as a plain string, and of the pieces of a longer one.
+PIECE_BYTES = 1_000_000
+
+
+class LongText:
+    """A text too long to hold as a string: iterating gives its pieces in order, ``str`` the whole."""
+
+    def __init__(self, data: pa.Buffer):
+        self.data = data
+
+    def __iter__(self) -> Iterator[str]:
+        decode = codecs.getincrementaldecoder("utf-8")().decode  # a character may lie across two pieces
+        for at in range(0, self.data.size, PIECE_BYTES):
+            yield decode(self.data.slice(at, min(PIECE_BYTES, self.data.size - at)).to_pybytes())
+
+    def __str__(self) -> str:
+        return "".join(self)
 
 
 class ChatClient(Protocol):
+    """``content`` of a message is a string, or a ``LongText`` above ``PIECE_BYTES``."""
+
     def complete(self, messages: list[dict], max_tokens: int, model: str) -> str: ...
 
 
@@ -68,20 +93,38 @@ class HttpImageClient:
 
 
 def _post_json(url: str, payload: dict, headers: dict[str, str], timeout: float) -> dict:
-    req = urllib.request.Request(
-        url, data=json.dumps(payload).encode("utf-8"), headers={"Content-Type": "application/json", **headers}
-    )
+    req = urllib.request.Request(url, data=_json_body(payload), headers={"Content-Type": "application/json", **headers})
     with urllib.request.urlopen(req, timeout=timeout) as resp:
         return json.loads(resp.read().decode("utf-8"))
 
 
+def _json_body(payload: dict) -> bytes | Iterator[bytes]:
+    """``payload`` as JSON. With a ``LongText`` in it, which becomes an ordinary JSON string, it is sent as it is made."""
+    long_texts, mark = [], uuid.uuid4().hex
+
+    def hold_place(text: LongText) -> str:
+        long_texts.append(text)
+        return mark
+
+    first, *others = json.dumps(payload, default=hold_place).encode("utf-8").split(mark.encode())
+
+    def pieces() -> Iterator[bytes]:
+        yield first
+        for text, rest in zip(long_texts, others):
+            for piece in text:
+                yield json.dumps(piece)[1:-1].encode("utf-8")
+            yield rest
+
+    return pieces() if long_texts else first
+
+
 def call_rows(
     df: DataFrame,
     *,
     input_col: str,
     output_col: str,
     client_factory: Callable[[], object],
-    call: Callable[[object, str], str],
+    call: Callable[[object, str | LongText], str],
     threads: int = 4,
     retries: int = 3,
     backoff_seconds: float = 0.5,
@@ -112,38 +155,35 @@ def call_rows(
                     time.sleep(backoff_seconds * (2**attempt))
         return None, last
 
-    def run(batches):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         client = client_factory()
+
+        def answer(text: pa.Scalar, skip: pa.Scalar | None):
+            if skip is not None and skip.as_py():
+                return None, skip_reason
+            data = text.as_buffer()
+            return one(client, LongText(data) if data is not None and data.size > PIECE_BYTES else text.as_py())
+
         with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
-            for pdf in batches:
-                skip = pdf[skip_col].fillna(False).astype(bool) if skip_col else pd.Series(False, index=pdf.index)
-                texts = pdf[input_col].tolist()
-                todo = [i for i, s in enumerate(skip.tolist()) if not s]
-                results = dict(zip(todo, pool.map(lambda i: one(client, texts[i]), todo)))
-                outs, errs = [], []
-                for i, s in enumerate(skip.tolist()):
-                    if s:
-                        outs.append(None)
-                        errs.append(skip_reason)
-                    else:
-                        o, e = results[i]
-                        outs.append(o)
-                        errs.append(e)
-                yield pdf[kept].assign(**{output_col: outs, "error": errs})
-
-    return df.mapInPandas(run, schema)
-
-
-def chat_call(model: str, max_tokens: int, role: str = "system") -> Callable[[ChatClient, str], str]:
-    def call(client: ChatClient, prompt: str) -> str:
+            for batch in batches:
+                skips = batch.column(skip_col) if skip_col else [None] * batch.num_rows
+                answers = list(pool.map(answer, batch.column(input_col), skips))
+                found = [pa.array([a[i] for a in answers], pa.string()) for i in range(2)]
+                yield pa.RecordBatch.from_arrays([*map(batch.column, kept), *found], [*kept, output_col, "error"])
+
+    return df.mapInArrow(run, schema)
+
+
+def chat_call(model: str, max_tokens: int, role: str = "system") -> Callable[[ChatClient, str | LongText], str]:
+    def call(client: ChatClient, prompt: str | LongText) -> str:
         return client.complete([{"role": role, "content": prompt}], max_tokens, model)
 
     return call
 
 
-def image_call(model: str, size: str = "1024x1024") -> Callable[[ImageClient, str], str]:
-    def call(client: ImageClient, prompt: str) -> str:
-        return client.generate(prompt, size, model)
+def image_call(model: str, size: str = "1024x1024") -> Callable[[ImageClient, str | LongText], str]:
+    def call(client: ImageClient, prompt: str | LongText) -> str:
+        return client.generate(str(prompt), size, model)
 
     return call
 
@@ -156,7 +196,7 @@ def persist_calls(
     input_col: str,
     output_col: str,
     client_factory: Callable[[], object],
-    call: Callable[[object, str], str],
+    call: Callable[[object, str | LongText], str],
     partitions: int | None = None,
     threads: int = 4,
     retries: int = 3,

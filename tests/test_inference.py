@@ -1,7 +1,9 @@
+import json
 import os
 import sys
 import uuid
 
+import pyarrow as pa
 from pyspark import cloudpickle
 
 from digestline.operators import inference
@@ -58,3 +60,21 @@ def test_illustrate_skips_empty_text(spark, scratch):
     df = spark.createDataFrame([("A", "1", "abc", "old"), ("B", "2", "", None), ("C", "3", None, None)], "Customer string, customerId string, GeneratedText string, imageUrl string")
     out = inference.illustrate(df, store_path=os.path.join(scratch, "img"), client_factory=Img, model="m").collect()
     assert [(r.Customer, r.imageUrl, r.error) for r in out] == [("A", "https://images.invalid/3.png", None)]
+
+
+def test_long_prompts_reach_the_client_in_pieces(spark, scratch):
+    class Chat:
+        def complete(self, messages, max_tokens, model):
+            pieces = list(messages[0]["content"])
+            return f"{max(map(len, pieces))} {sum(map(len, pieces))} {pieces[-1][-1]}"
+
+    text = "a" + "\u20ac" * 1_000_000 + "z"  # three bytes each, so that pieces end inside characters
+    out = inference.summarize(_prompts(spark, [("A", "A", "1", 1, text)]), store_path=scratch + "/store", client_factory=Chat, model="m", retries=0).first()
+    longest, total, last = out.GeneratedText.split()
+    assert int(longest) <= inference.PIECE_BYTES and int(total) == len(text) and last == "z"
+
+
+def test_long_text_is_sent_as_one_json_string():
+    text = 'say "\u20ac"\n' * 200_000
+    body = inference._json_body({"messages": [{"content": inference.LongText(pa.py_buffer(text.encode()))}], "n": 1})
+    assert json.loads(b"".join(body)) == {"messages": [{"content": text}], "n": 1}
