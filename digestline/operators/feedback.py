@@ -129,17 +129,20 @@ def summary_support(feedback: DataFrame, touchpoints: DataFrame) -> DataFrame:
     """How many of each summary's distinct words the customer's own messages contain.
 
     Words are compared as pairs of customer id and word, so a customer with
-    very many messages is spread over tasks by word.
+    very many messages is spread over tasks by word. Each word of a summary
+    carries a digest of its text, not the text. Spark takes exploded words to be
+    as small as the texts they come from, so the join is told not to broadcast them.
     """
     ids = touchpoints.where(F.col("customerId").isNotNull())
     messages = ids.groupBy("customerId").agg(F.count(F.lit(1)).alias("n_messages"))
     used = ids.select("customerId", F.explode(distinct_words(F.col("description"))).alias("word")).distinct()
+    digest = F.unhex(F.sha2("GeneratedText", 256)).alias("digest")
     summaries = feedback.select("customerId", "GeneratedText").distinct()
-    said = summaries.select("*", F.explode(distinct_words(F.col("GeneratedText"))).alias("word"))
-    supported = said.join(used, ["customerId", "word"]).groupBy("customerId", "GeneratedText").agg(F.count(F.lit(1)).alias("n_supported"))
+    said = summaries.select("customerId", digest, F.explode(distinct_words(F.col("GeneratedText"))).alias("word"))
+    supported = said.join(used.hint("merge"), ["customerId", "word"]).groupBy("customerId", "digest").agg(F.count(F.lit(1)).alias("n_supported"))
     rows = feedback.withColumn("n_words", F.coalesce(F.size(distinct_words(F.col("GeneratedText"))), F.lit(0)).cast("long"))
     n_supported = F.coalesce("n_supported", F.lit(0).cast("long"))
-    return rows.join(messages, "customerId", "left").join(supported, ["customerId", "GeneratedText"], "left").select(
+    return rows.select("*", digest).join(messages, "customerId", "left").join(supported, ["customerId", "digest"], "left").select(
         "Customer",
         "customerId",
         "GeneratedText",

@@ -61,3 +61,9 @@ def test_route_filter_is_pushed_and_capped_prompts_limit_map_side(spark, sf0001)
 def test_prompt_assembly_scans_the_table_once(spark, sf0001):
     text = plan(tp.build_prompts(spark, sf0001))
     assert len(re.findall(r"^\(\d+\) Scan parquet", text, flags=re.M)) == 1
+
+
+def test_exploded_words_are_not_broadcast(spark, sf0001):
+    text = plan(fj.summary_support_audit(spark, sf0001))
+    joins = re.findall(r"^\(\d+\) (\w*Join).*\nLeft keys \[2\]: \[customerId#\d+, word#\d+\]", text, flags=re.M)
+    assert joins == ["SortMergeJoin"]
