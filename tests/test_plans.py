@@ -67,3 +67,12 @@ def test_exploded_words_are_not_broadcast(spark, sf0001):
     text = plan(fj.summary_support_audit(spark, sf0001))
     joins = re.findall(r"^\(\d+\) (\w*Join).*\nLeft keys \[2\]: \[customerId#\d+, word#\d+\]", text, flags=re.M)
     assert joins == ["SortMergeJoin"]
+
+
+def test_documents_are_not_shuffled_to_meet_few_hosts(spark):
+    from digestline.llm.host_rules import keep_good_documents
+
+    rows = [(i, f"h{i % 2}", " ".join(f"w{i}x{j}" for j in range(12))) for i in range(6)]
+    docs = spark.sparkContext.parallelize(rows).toDF("doc_id long, source string, text string")  # of unknown size
+    kept = keep_good_documents(docs)
+    assert "SortMergeJoin" not in plan(kept) and kept.count() == len(rows)
