@@ -10,21 +10,24 @@ steps read the written rows. Results are keyed by a hash of model,
 parameters and prompt; a rerun calls only for keys without a stored
 success. Task retries can still repeat a call (at-least-once).
 
-A customer with very many messages has a very long prompt. It stays in the
-UTF-8 bytes that Spark sent and reaches the client as a ``LongText``, whose
-pieces are made one at a time.
+A customer with very many messages has a very long prompt. Spark sends it to
+the task in pieces, which are kept in a temporary file until the last one has
+come. It reaches the client as a ``LongText``, which is read from that file, so
+a task's memory does not depend on the length of a prompt.
 """
 
 from __future__ import annotations
 
 import codecs
 import json
+import mmap
+import tempfile
 import time
 import urllib.request
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from typing import Protocol
+from typing import IO, Protocol
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -54,6 +57,13 @@ class LongText:
         return "".join(self)
 
 
+def _mapped(file: IO[bytes]) -> pa.Buffer:
+    """What was written to ``file``, which is closed; the buffer reads from disk."""
+    with file:
+        file.flush()
+        return pa.py_buffer(mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ))
+
+
 class ChatClient(Protocol):
     """``content`` of a message is a string, or a ``LongText`` above ``PIECE_BYTES``."""
 
@@ -118,6 +128,19 @@ def _json_body(payload: dict) -> bytes | Iterator[bytes]:
     return pieces() if long_texts else first
 
 
+def in_pieces(df: DataFrame, text_col: str) -> DataFrame:
+    """``df`` with a row for each ``PIECE_BYTES`` of ``text_col``, in order; ``_last`` marks the end of a text.
+
+    The pieces are bytes and may end inside a character: characters would have
+    to be counted from the start of the text for each of them.
+    """
+    last = F.floor((F.greatest(F.octet_length(text_col), F.lit(1)) - 1) / PIECE_BYTES)
+    rows = df.withColumns({text_col: F.col(text_col).cast("binary"), "_end": last})
+    rows = rows.withColumn("_piece", F.explode(F.sequence(F.lit(0).cast("long"), "_end")))
+    piece = F.substring(text_col, (F.col("_piece") * PIECE_BYTES + 1).cast("int"), F.lit(PIECE_BYTES))
+    return rows.withColumns({text_col: piece, "_last": F.col("_piece") == F.col("_end")}).drop("_piece", "_end")
+
+
 def call_rows(
     df: DataFrame,
     *,
@@ -134,7 +157,8 @@ def call_rows(
     """``output_col`` and ``error`` by calling ``call(client, text)`` per row, beside the other columns.
 
     Rows where ``skip_col`` is true are not sent and get ``skip_reason``. The
-    text itself is not returned, so that long prompts pass to Python only once.
+    text itself is not returned, so that long prompts pass to Python only once,
+    and there in pieces.
     """
     kept = [c for c in df.columns if c not in (input_col, skip_col)]
     schema = T.StructType(
@@ -158,20 +182,29 @@ def call_rows(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         client = client_factory()
 
-        def answer(text: pa.Scalar, skip: pa.Scalar | None):
+        def answer(text: pa.Scalar | LongText, skip: pa.Scalar | None):
             if skip is not None and skip.as_py():
                 return None, skip_reason
-            data = text.as_buffer()
-            return one(client, LongText(data) if data is not None and data.size > PIECE_BYTES else text.as_py())
+            return one(client, text if isinstance(text, LongText) else text.cast(pa.string()).as_py())
 
+        file = None  # of a long text whose last piece has not come yet
         with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
             for batch in batches:
-                skips = batch.column(skip_col) if skip_col else [None] * batch.num_rows
-                answers = list(pool.map(answer, batch.column(input_col), skips))
+                texts = []
+                for piece, last in zip(batch.column(input_col), batch.column("_last").to_pylist()):
+                    if file or not last:
+                        file = file or tempfile.TemporaryFile()
+                        file.write(piece.as_buffer())
+                    if last:
+                        texts.append(LongText(_mapped(file)) if file else piece)
+                        file = None
+                rows = batch.drop_columns([input_col]).filter(batch.column("_last"))
+                skips = rows.column(skip_col) if skip_col else [None] * rows.num_rows
+                answers = list(pool.map(answer, texts, skips))
                 found = [pa.array([a[i] for a in answers], pa.string()) for i in range(2)]
-                yield pa.RecordBatch.from_arrays([*map(batch.column, kept), *found], [*kept, output_col, "error"])
+                yield pa.RecordBatch.from_arrays([*map(rows.column, kept), *found], [*kept, output_col, "error"])
 
-    return df.mapInArrow(run, schema)
+    return in_pieces(df, input_col).mapInArrow(run, schema)
 
 
 def chat_call(model: str, max_tokens: int, role: str = "system") -> Callable[[ChatClient, str | LongText], str]:

@@ -5,6 +5,7 @@ import uuid
 
 import pyarrow as pa
 from pyspark import cloudpickle
+from pyspark.sql import functions as F
 
 from digestline.operators import inference
 
@@ -74,6 +75,24 @@ def test_long_prompts_reach_the_client_in_pieces(spark, scratch):
     assert int(longest) <= inference.PIECE_BYTES and int(total) == len(text) and last == "z"
 
 
+def test_a_task_never_holds_a_long_prompt_whole(spark, scratch):
+    def held():
+        with open("/proc/self/status") as status:
+            return next(int(line.split()[1]) * 1024 for line in status if line.startswith("RssAnon"))
+
+    class Chat:
+        def __init__(self):
+            self.before = held()
+
+        def complete(self, messages, max_tokens, model):
+            return f"{sum(map(len, messages[0]['content']))} {held() - self.before}"
+
+    rows = _prompts(spark, [("A", "A", "1", 1, "0123456789")]).withColumn("prompt", F.repeat("prompt", F.lit(20_000_000)))
+    out = inference.summarize(rows, store_path=scratch + "/store", client_factory=Chat, model="m", retries=0).first()
+    length, grown = map(int, out.GeneratedText.split())
+    assert length == 200_000_000 and grown < length
+
+
 def test_long_text_is_sent_as_one_json_string():
     text = 'say "\u20ac"\n' * 200_000
     body = inference._json_body({"messages": [{"content": inference.LongText(pa.py_buffer(text.encode()))}], "n": 1})
