@@ -13,14 +13,14 @@ success. Task retries can still repeat a call (at-least-once).
 A customer with very many messages has a very long prompt. Spark sends it to
 the task in pieces, which are kept in a temporary file until the last one has
 come. It reaches the client as a ``LongText``, which is read from that file, so
-a task's memory does not depend on the length of a prompt.
+a task's memory does not depend on the length of a prompt. The file is not
+mapped: pages of a mapped file count as memory of the process that reads them.
 """
 
 from __future__ import annotations
 
 import codecs
 import json
-import mmap
 import tempfile
 import time
 import urllib.request
@@ -45,25 +45,18 @@ PIECE_BYTES = 1_000_000
 class LongText:
     """A text too long to hold as a string: iterating gives its pieces in order, ``str`` the whole."""
 
-    def __init__(self, data: pa.Buffer):
-        self.data = data
+    def __init__(self, data: pa.Buffer | IO[bytes]):
+        self.data = pa.input_stream(data)
 
     def __iter__(self) -> Iterator[str]:
         decode = codecs.getincrementaldecoder("utf-8")().decode  # a character may lie across two pieces
-        for at in range(0, self.data.size, PIECE_BYTES):
-            yield decode(self.data.slice(at, min(PIECE_BYTES, self.data.size - at)).to_pybytes())
+        for at in range(0, self.data.size(), PIECE_BYTES):
+            yield decode(self.data.read_at(PIECE_BYTES, at))
 
     def __str__(self) -> str:
         return "".join(self)
 
 
-def _mapped(file: IO[bytes]) -> pa.Buffer:
-    """What was written to ``file``, which is closed; the buffer reads from disk."""
-    with file:
-        file.flush()
-        return pa.py_buffer(mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ))
-
-
 class ChatClient(Protocol):
     """``content`` of a message is a string, or a ``LongText`` above ``PIECE_BYTES``."""
 
@@ -196,7 +189,7 @@ def call_rows(
                         file = file or tempfile.TemporaryFile()
                         file.write(piece.as_buffer())
                     if last:
-                        texts.append(LongText(_mapped(file)) if file else piece)
+                        texts.append(LongText(file) if file else piece)
                         file = None
                 rows = batch.drop_columns([input_col]).filter(batch.column("_last"))
                 skips = rows.column(skip_col) if skip_col else [None] * rows.num_rows

@@ -93,6 +93,22 @@ def test_a_task_never_holds_a_long_prompt_whole(spark, scratch):
     assert length == 200_000_000 and grown < length
 
 
+def test_reading_a_long_prompt_takes_no_memory_for_its_whole_length(spark, scratch):
+    def resident():  # with the pages of mapped files
+        with open("/proc/self/status") as status:
+            return next(int(line.split()[1]) * 1024 for line in status if line.startswith("VmRSS"))
+
+    class Chat:
+        def complete(self, messages, max_tokens, model):
+            before = resident()
+            return f"{sum(map(len, messages[0]['content']))} {resident() - before}"
+
+    rows = _prompts(spark, [("A", "A", "1", 1, "0123456789")]).withColumn("prompt", F.repeat("prompt", F.lit(5_000_000)))
+    out = inference.summarize(rows, store_path=scratch + "/store", client_factory=Chat, model="m", retries=0).first()
+    length, grown = map(int, out.GeneratedText.split())
+    assert length == 50_000_000 and grown < length / 2
+
+
 def test_long_text_is_sent_as_one_json_string():
     text = 'say "\u20ac"\n' * 200_000
     body = inference._json_body({"messages": [{"content": inference.LongText(pa.py_buffer(text.encode()))}], "n": 1})
